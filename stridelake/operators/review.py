@@ -186,8 +186,8 @@ def fastest_long_ride(activities: DataFrame, min_km: float = 50.0) -> DataFrame:
     )
 
 
-def year_review(activities: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """One summary row per athlete-year: totals, consistency and highlights.
+def year_review_detail(activities: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Totals, consistency and the highlight records (as structs) per athlete-year.
 
     Totals and all four highlights come from a single aggregation; rest days
     and the active streak come from the per-day table. The two are joined on
@@ -196,8 +196,12 @@ def year_review(activities: DataFrame, days: DataFrame | None = None) -> DataFra
     if days is None:
         days = active_days(activities)
     summary = activities.groupBy(*KEY).agg(*total_columns(), *highlight_columns())
-    stats = day_stats(days)
-    joined = summary.join(stats, KEY, "inner")
+    return summary.join(day_stats(days), KEY, "inner")
+
+
+def year_review(activities: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """One summary row per athlete-year: totals, consistency and highlights."""
+    joined = year_review_detail(activities, days)
     farthest = F.when(F.col("farthest.neg") < 0, F.col("farthest.activity_id"))
     return joined.select(
         *KEY,

@@ -95,3 +95,23 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def stream_table(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read Parquet files arriving in folder ``path`` as a stream of table ``name``.
+
+    ``file_glob`` limits the files taken from the folder (for example one
+    table's file in a folder holding several tables).
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(path)
