@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
-_NTZ_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _ntz_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def ntz_micros(ts_ntz: Column) -> Column:
     """Microseconds of a wall-clock timestamp since 1970-01-01 00:00:00."""
-    return F.timestamp_diff("MICROSECOND", _NTZ_EPOCH, ts_ntz)
+    return F.timestamp_diff("MICROSECOND", _ntz_epoch(), ts_ntz)
 
 
 def ntz_from_micros(micros: Column) -> Column:
     """Wall-clock timestamp ``micros`` microseconds after 1970-01-01 00:00:00."""
-    return F.timestamp_add("MICROSECOND", micros, _NTZ_EPOCH)
+    return F.timestamp_add("MICROSECOND", micros, _ntz_epoch())
 
 
 def wall_clock(instant: Column, tz: str) -> Column:
