@@ -15,10 +15,10 @@ from stridelake.functions.sports import OTHER, RIDE_TYPE_KEYS
 from stridelake.operators.activities import KEY, select_years, sum0
 from stridelake.operators.review import (
     SHARE_THRESHOLD,
-    active_days,
-    annual_totals,
     daily_calories,
+    daily_summary,
     day_stats,
+    yearly_total_columns,
 )
 
 DEFAULT_YEARS = (2024, 2025)
@@ -104,9 +104,12 @@ def _unpivot(df: DataFrame, key: list[str], metrics: list[tuple[str, str]]) -> D
 
 
 def core_year_stats(activities: DataFrame, years) -> DataFrame:
-    """Totals, rest days and both streaks per athlete-year of ``years``."""
-    acts = select_years(activities, years)
-    return annual_totals(acts).join(day_stats(active_days(acts)), KEY)
+    """Totals, rest days and both streaks per athlete-year of ``years``.
+
+    Computed in one pass over per-day rows (see :func:`day_stats`).
+    """
+    daily = daily_summary(select_years(activities, years))
+    return day_stats(daily, yearly_total_columns())
 
 
 def year_comparison(activities: DataFrame, y1: int, y2: int) -> DataFrame:

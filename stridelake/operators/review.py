@@ -59,7 +59,7 @@ def active_days(activities: DataFrame) -> DataFrame:
     return activities.select(*KEY, "date").distinct()
 
 
-def day_stats(days: DataFrame) -> DataFrame:
+def day_stats(days: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Rest days and both streaks per athlete-year from its distinct active dates.
 
     Consecutive dates share ``date - row_number``, which labels each run of
@@ -67,7 +67,12 @@ def day_stats(days: DataFrame) -> DataFrame:
     inactive run it ends, and the year's edges close the first and last runs.
     Both windows run over one athlete-year's dates, at most 366 rows, and the
     second needs no new shuffle because it refines the first's partitioning.
+
+    ``extra`` are further aggregates over the day rows (for example yearly
+    totals of per-day sums); they are computed in the same final
+    aggregation, which reuses the windows' partitioning.
     """
+    extra = list(extra or [])
     w = Window.partitionBy(*KEY).orderBy("date")
     d = days.withColumn("rn", F.row_number().over(w)).withColumn(
         "prev", F.lag("date").over(w)
@@ -87,7 +92,9 @@ def day_stats(days: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("run_len")).alias("neg_len"), F.col("run_start"))).alias(
             "best"
         ),
+        *extra,
     )
+    extra_names = [c for c in stats.columns if c not in (*KEY, "active_days", "inner_gap", "last_date", "best")]
     diy = days_in_year(F.col("year"))
     return stats.select(
         *KEY,
@@ -101,6 +108,7 @@ def day_stats(days: DataFrame) -> DataFrame:
         )
         .cast("int")
         .alias("rest_streak"),
+        *extra_names,
     )
 
 
@@ -186,22 +194,51 @@ def fastest_long_ride(activities: DataFrame, min_km: float = 50.0) -> DataFrame:
     )
 
 
-def year_review_detail(activities: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def daily_summary(activities: DataFrame, highlights: bool = False) -> DataFrame:
+    """Per athlete and active day: count and summed raw measures (and records).
+
+    Day rows are the unit the yearly roll-ups and streak windows work on; the
+    highlight records are minima over structs, so per-day records roll up to
+    the year's records exactly.
+    """
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        sum0("duration_s").alias("seconds"),
+        sum0("distance_m").alias("metres"),
+        sum0("elevation_raw").alias("elevation"),
+        sum0("calories_raw").alias("kcal"),
+    ]
+    if highlights:
+        aggs += highlight_columns()
+    return activities.groupBy(*KEY, "date").agg(*aggs)
+
+
+def yearly_total_columns() -> list[Column]:
+    """Year totals rolled up from :func:`daily_summary` rows."""
+    return [
+        (F.sum("seconds") / 3600.0).alias("hours"),
+        F.sum("n").alias("activities"),
+        (F.sum("metres") / 1000.0).alias("km"),
+        F.sum("elevation").alias("elevation_m"),
+        F.sum("kcal").alias("calories"),
+    ]
+
+
+def year_review_detail(activities: DataFrame) -> DataFrame:
     """Totals, consistency and the highlight records (as structs) per athlete-year.
 
-    Totals and all four highlights come from a single aggregation; rest days
-    and the active streak come from the per-day table. The two are joined on
-    the athlete-year key.
+    One aggregation per athlete-day, then one pass over each athlete-year's
+    day rows computes the streaks, rest days, totals and records together,
+    so the whole summary needs no join.
     """
-    if days is None:
-        days = active_days(activities)
-    summary = activities.groupBy(*KEY).agg(*total_columns(), *highlight_columns())
-    return summary.join(day_stats(days), KEY, "inner")
+    daily = daily_summary(activities, highlights=True)
+    records = [F.min(c).alias(c) for c in ("longest", "farthest", "most_calories", "fastest_ride")]
+    return day_stats(daily, yearly_total_columns() + records)
 
 
-def year_review(activities: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def year_review(activities: DataFrame) -> DataFrame:
     """One summary row per athlete-year: totals, consistency and highlights."""
-    joined = year_review_detail(activities, days)
+    joined = year_review_detail(activities)
     farthest = F.when(F.col("farthest.neg") < 0, F.col("farthest.activity_id"))
     return joined.select(
         *KEY,

@@ -291,49 +291,68 @@ def _summarize(points: Column) -> list[Column]:
     ]
 
 
-def post_session_stress(
+def with_post_session_stress(
     sessions: DataFrame,
     stress_docs: DataFrame,
     window_ms: int = STRESS_WINDOW_MS,
     same_day_only: bool = True,
 ) -> DataFrame:
-    """Count and mean of stress readings from the session end to ``window_ms`` later.
+    """Add the count and mean of stress readings from the session end to
+    ``window_ms`` later.
 
     Only the document dated by the end string is searched unless
     ``same_day_only`` is False, in which case the next day's document is
-    searched too and a reading present in both counts once.
+    searched too and a reading present in both counts once. The sessions are
+    joined to their document(s) and the window is applied to the document's
+    points with array functions, in one pass over the session rows.
     """
-    keys = sessions.select("athlete_id", "event_id", "end_at", "stress_date")
     docs = stress_docs.select(
-        "athlete_id", F.col("calendarDate").alias("doc_date"), F.col("stressValuesArray").alias("points")
+        "athlete_id", F.col("calendarDate").alias("_doc_date"), F.col("stressValuesArray").alias("_points")
     )
     end_ms = F.unix_millis(F.col("end_at"))
     if same_day_only:
-        joined = keys.join(
-            docs.withColumnRenamed("doc_date", "stress_date"), ["athlete_id", "stress_date"], "left"
+        joined = sessions.join(
+            docs.withColumnRenamed("_doc_date", "stress_date"), ["athlete_id", "stress_date"], "left"
         )
-        pts = _window_points(F.col("points"), end_ms, window_ms)
-        return joined.select("athlete_id", "event_id", *_summarize(pts))
-    days = keys.select(
-        "athlete_id", "event_id", "end_at",
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("offset"),
+        pts = _window_points(F.col("_points"), end_ms, window_ms)
+        return joined.select(*sessions.columns, *_summarize(pts))
+    cols = [c for c in sessions.columns if c not in ("athlete_id", "event_id")]
+    days = sessions.select(
+        "athlete_id", "event_id", F.struct(*cols).alias("_s"), "end_at",
         "stress_date",
-    ).withColumn("doc_date", F.date_add("stress_date", F.col("offset")))
-    joined = days.join(docs, ["athlete_id", "doc_date"], "left").select(
-        "athlete_id", "event_id", "offset", _window_points(F.col("points"), end_ms, window_ms).alias("pts")
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("_offset"),
+    )
+    days = days.withColumn("_doc_date", F.date_add("stress_date", F.col("_offset")))
+    joined = days.join(docs, ["athlete_id", "_doc_date"], "left").select(
+        "athlete_id", "event_id", "_s", "_offset",
+        _window_points(F.col("_points"), end_ms, window_ms).alias("_pts"),
     )
     # At most two documents per session, so the gathered list is bounded.
     per_session = joined.groupBy("athlete_id", "event_id").agg(
-        F.collect_list(F.struct("offset", "pts")).alias("docs")
+        F.first("_s").alias("_s"), F.collect_list(F.struct("_offset", "_pts")).alias("_docs")
     )
     first = F.coalesce(
-        F.element_at(F.filter("docs", lambda d: d["offset"] == 0), 1)["pts"], F.array()
+        F.element_at(F.filter("_docs", lambda d: d["_offset"] == 0), 1)["_pts"], F.array()
     )
     second = F.coalesce(
-        F.element_at(F.filter("docs", lambda d: d["offset"] == 1), 1)["pts"], F.array()
+        F.element_at(F.filter("_docs", lambda d: d["_offset"] == 1), 1)["_pts"], F.array()
     )
     merged = F.concat(first, F.filter(second, lambda p: ~F.array_contains(first, p)))
-    return per_session.select("athlete_id", "event_id", *_summarize(merged))
+    return per_session.select(
+        "athlete_id", "event_id", *[F.col(f"_s.{c}").alias(c) for c in cols], *_summarize(merged)
+    ).select(*sessions.columns, "sample_count", "mean_stress")
+
+
+def post_session_stress(
+    sessions: DataFrame,
+    stress_docs: DataFrame,
+    window_ms: int = STRESS_WINDOW_MS,
+    same_day_only: bool = True,
+) -> DataFrame:
+    """Count and mean of post-session stress readings, one row per session."""
+    return with_post_session_stress(sessions, stress_docs, window_ms, same_day_only).select(
+        "athlete_id", "event_id", "sample_count", "mean_stress"
+    )
 
 
 def intensity(
@@ -409,9 +428,7 @@ def sync_sessions(
     s = session_times(unsynced_sessions(events, ledger, lo, hi, now), tz)
     weights = weight_by_day(weight_docs.where(F.col("calendarDate") <= F.lit(hi.date() + dt.timedelta(days=1))))
     docs = stress_docs.where(F.col("calendarDate") >= F.lit(lo.date() - dt.timedelta(days=1)))
-    s = attach_weight(s, weights)
-    stress = post_session_stress(s, docs, same_day_only=same_day_only)
-    s = s.join(stress, ["athlete_id", "event_id"], "left")
+    s = with_post_session_stress(attach_weight(s, weights), docs, same_day_only=same_day_only)
     mult, band = intensity(F.col("sample_count"), F.col("mean_stress"))
     s = s.withColumn("multiplier", mult).withColumn("band", band)
     s = s.withColumn("base_calories", base_calories(F.col("kind"), F.col("minutes"), F.col("weight_kg")))
