@@ -62,10 +62,12 @@ def sport_popularity(activities: DataFrame) -> DataFrame:
     )
 
 
-def population_heatmap(activities: DataFrame) -> DataFrame:
+def population_heatmap(activities: DataFrame, years: DataFrame | None = None) -> DataFrame:
     """Weekday-by-hour hours over all athletes per year, with contributing athletes.
 
     Every year with activities gets all 168 cells, 0 where nothing happened.
+    ``years`` (one ``year`` column) may come from a cheaper scan, since the
+    set of years does not depend on repeated rows.
     """
     pieces = split_by_hour(activities)
     per_athlete = pieces.groupBy("year", "weekday", "hour", "athlete_id").agg(
@@ -74,7 +76,7 @@ def population_heatmap(activities: DataFrame) -> DataFrame:
     cells = per_athlete.groupBy("year", "weekday", "hour").agg(
         F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("athletes")
     )
-    years = activities.select("year").distinct()
+    years = (activities if years is None else years).select("year").distinct()
     grid = years.select(
         "year", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("cell")
     ).select(

@@ -36,16 +36,23 @@ def ingest_activities(raw: DataFrame, out_path: str) -> None:
     """Write the canonical table partitioned by year, replacing those years.
 
     Start times are parsed with ANSI semantics, so an unparseable start time
-    fails the job instead of producing a null year.
+    fails the job instead of producing a null year. The stored table also
+    keeps the raw measures (with their nulls) and the type key, so every
+    report can run on it directly, without de-duplicating raw exports again.
     """
-    canonical = canonical_activities(raw).select(*CANONICAL_COLUMNS)
-    write_partitioned(canonical, out_path, ["year"])
+    write_partitioned(canonical_activities(raw), out_path, ["year"])
 
 
 def read_canonical(spark: SparkSession, path: str) -> DataFrame:
+    """The published columns of a canonical store."""
     return spark.read.parquet(path).select(*CANONICAL_COLUMNS)
 
 
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """A canonical store with every column the operators use."""
+    return spark.read.parquet(path)
+
+
 def activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest ``data_dir``'s activity exports into a fresh store and read it back."""
     path = f"{run_dir(spark, 'activity_ingest')}/activities"

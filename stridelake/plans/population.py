@@ -27,7 +27,7 @@ def sport_popularity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday-by-hour hours over all athletes per year."""
-    return ops.population_heatmap(activities(spark, data_dir))
+    return ops.population_heatmap(activities(spark, data_dir), years=activities(spark, data_dir, dedupe=False))
 
 
 def weekly_training_hours(spark: SparkSession, data_dir: str) -> DataFrame:
