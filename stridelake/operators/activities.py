@@ -21,9 +21,17 @@ def _clean(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def distinct_activities(raw: DataFrame) -> DataFrame:
-    """One raw row per activity id (repeated rows are identical copies)."""
-    return raw.dropDuplicates(["activity_id"])
+# Text columns of an activity row. Copies are identical, so grouping by them
+# together with the id changes nothing, and it keeps every aggregation buffer
+# fixed-width, which lets the de-duplication run as a hash aggregation.
+_TEXT_KEYS = ("activity_id", "startTimeLocal", "type_key")
+
+
+def distinct_activities(rows: DataFrame) -> DataFrame:
+    """One row per activity id of projected raw rows (repeats are identical copies)."""
+    keys = [c for c in _TEXT_KEYS if c in rows.columns]
+    others = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*rows.columns)
 
 
 def with_time_parts(df: DataFrame, start_col: str = "startTimeLocal") -> DataFrame:
@@ -38,7 +46,22 @@ def with_time_parts(df: DataFrame, start_col: str = "startTimeLocal") -> DataFra
     )
 
 
-def canonical_activities(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def raw_in_years(raw: DataFrame, years) -> DataFrame:
+    """Raw rows whose wall-clock start falls in ``years``.
+
+    The fixed ``yyyy-MM-dd HH:mm:ss`` text sorts chronologically, so a string
+    range on it reaches the Parquet scan (row groups outside it are skipped);
+    the exact test on the parsed year follows. Copies of an activity are
+    identical, so filtering before de-duplication keeps the result exact and
+    shuffles only the requested years.
+    """
+    years = sorted(int(y) for y in years)
+    text = F.col("startTimeLocal")
+    in_range = (text >= F.lit(f"{years[0]:04d}-01-01")) & (text < F.lit(f"{years[-1] + 1:04d}-01-01"))
+    return raw.where(in_range & F.year(parse_local_start(text)).isin(years))
+
+
+def canonical_activities(raw: DataFrame, dedupe: bool = True, years=None) -> DataFrame:
     """Normalise raw activity rows into the canonical activity table.
 
     Raw measures keep their nulls (``duration_s``, ``distance_m``, ...) so
@@ -47,8 +70,11 @@ def canonical_activities(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     else reads null as 0.
 
     ``dedupe=False`` skips the de-duplication for callers that only need the
-    set of active dates, which repeated rows cannot change.
+    set of active dates, which repeated rows cannot change. ``years`` keeps
+    only activities starting in those years, before the de-duplication.
     """
+    if years is not None:
+        raw = raw_in_years(raw, years)
     df = raw.select(
         "athlete_id",
         "activity_id",

@@ -18,14 +18,16 @@ def activity_quality_report(raw: DataFrame) -> DataFrame:
     shuffle on the id, which spreads heavy accounts), then counted per
     athlete-year on the de-duplicated rows.
     """
-    per_activity = raw.groupBy("activity_id").agg(
+    # Copies are identical, so the text columns can join the grouping key;
+    # that keeps the aggregation buffers fixed-width (hash aggregation).
+    per_activity = raw.groupBy(
+        "activity_id", "startTimeLocal", F.col("activityType.typeKey").alias("type_key")
+    ).agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("athlete_id").alias("athlete_id"),
-        F.first("startTimeLocal").alias("startTimeLocal"),
         F.first("duration").alias("duration"),
         F.first("calories").alias("calories"),
-        F.first("activityType.typeKey").alias("type_key"),
-        F.first(F.col("activityType").isNull()).alias("type_missing"),
+        F.max(F.col("activityType").isNull()).alias("type_missing"),
     )
     year = F.year(parse_local_start(F.col("startTimeLocal")))
     no_type = F.col("type_missing") | F.col("type_key").isNull()

@@ -59,6 +59,19 @@ def active_days(activities: DataFrame) -> DataFrame:
     return activities.select(*KEY, "date").distinct()
 
 
+# The longest run with the earliest start is the maximum of one long key,
+# ``length * scale + (scale - 1 - (start day number + offset))``, so the pick
+# is a plain numeric max (a hash aggregation) rather than a struct minimum.
+_RUN_KEY_SCALE = 1_000_000
+_RUN_KEY_OFFSET = 500_000
+
+
+def _run_key(length: Column, start: Column) -> Column:
+    return length.cast("long") * _RUN_KEY_SCALE + (
+        F.lit(_RUN_KEY_SCALE - 1 - _RUN_KEY_OFFSET) - F.unix_date(start)
+    )
+
+
 def day_stats(days: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Rest days and both streaks per athlete-year from its distinct active dates.
 
@@ -89,9 +102,7 @@ def day_stats(days: DataFrame, extra: list[Column] | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("active_days"),
         F.max(gap).alias("inner_gap"),
         F.max("date").alias("last_date"),
-        F.min(F.struct((-F.col("run_len")).alias("neg_len"), F.col("run_start"))).alias(
-            "best"
-        ),
+        F.max(_run_key(F.col("run_len"), F.col("run_start"))).alias("best"),
         *extra,
     )
     extra_names = [c for c in stats.columns if c not in (*KEY, "active_days", "inner_gap", "last_date", "best")]
@@ -101,8 +112,10 @@ def day_stats(days: DataFrame, extra: list[Column] | None = None) -> DataFrame:
         diy.cast("int").alias("days_in_year"),
         F.col("active_days").cast("int").alias("active_days"),
         (diy - F.col("active_days")).cast("int").alias("rest_days"),
-        (-F.col("best.neg_len")).cast("int").alias("active_streak"),
-        F.col("best.run_start").alias("streak_start"),
+        F.expr(f"best div {_RUN_KEY_SCALE}").cast("int").alias("active_streak"),
+        F.date_from_unix_date(
+            F.lit(_RUN_KEY_SCALE - 1 - _RUN_KEY_OFFSET) - F.expr(f"best % {_RUN_KEY_SCALE}")
+        ).alias("streak_start"),
         F.greatest(
             F.col("inner_gap"), F.datediff(year_end(F.col("year")), F.col("last_date"))
         )

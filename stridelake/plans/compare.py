@@ -19,12 +19,12 @@ Y1, Y2 = ops.DEFAULT_YEARS
 
 def athletes_with_both_years(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """The comparison population and each year's activity count."""
-    return ops.athletes_with_both_years(activities(spark, data_dir), y1, y2)
+    return ops.athletes_with_both_years(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2)
 
 
 def year_comparison(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """Eight core metrics side by side with change labels."""
-    return ops.year_comparison(activities(spark, data_dir), y1, y2)
+    return ops.year_comparison(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2)
 
 
 def sport_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,47 +34,47 @@ def sport_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_sports(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """The five sports with most combined hours per athlete."""
-    return ops.top_sports(activities(spark, data_dir), y1, y2)
+    return ops.top_sports(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2)
 
 
 def top_sport_comparison(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """Per-sport metric comparison of each athlete's top five sports."""
-    return ops.top_sport_comparison(activities(spark, data_dir), y1, y2)
+    return ops.top_sport_comparison(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2)
 
 
 def sport_mix_shift(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """Two-year sport mix, Other replaced by the minor sports' sum."""
-    return ops.sport_mix_shift(activities(spark, data_dir), y1, y2, other="replace")
+    return ops.sport_mix_shift(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2, other="replace")
 
 
 def sport_mix_shift_merge(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """Two-year sport mix, minor sports merged into Other's own hours."""
-    return ops.sport_mix_shift(activities(spark, data_dir), y1, y2, other="merge")
+    return ops.sport_mix_shift(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2, other="merge")
 
 
 def workout_day_calories(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """Calories of each workout day of the two years."""
-    return ops.workout_day_calories(activities(spark, data_dir), y1, y2)
+    return ops.workout_day_calories(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2)
 
 
 def calorie_box_stats(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """Box-plot statistics of workout-day calories per athlete and year."""
-    return ops.calorie_box_stats(activities(spark, data_dir), y1, y2)
+    return ops.calorie_box_stats(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2)
 
 
 def monthly_hours_two_years(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """Hours per month of the two years side by side."""
-    return ops.monthly_hours_two_years(activities(spark, data_dir), y1, y2)
+    return ops.monthly_hours_two_years(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2)
 
 
 def cumulative_hours(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2, last_day: int = 365) -> DataFrame:
     """Running hours by day of year for both years."""
-    return ops.cumulative_hours(activities(spark, data_dir), y1, y2, last_day)
+    return ops.cumulative_hours(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2, last_day)
 
 
 def ride_points(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """Distance and elevation of every ride of the two years."""
-    return ops.ride_points(activities(spark, data_dir), y1, y2)
+    return ops.ride_points(activities(spark, data_dir, years=ops.check_years(y1, y2)), y1, y2)
 
 
 def comparison_tables(acts: DataFrame, y1: int, y2: int) -> dict[str, DataFrame]:
@@ -92,7 +92,7 @@ def comparison_tables(acts: DataFrame, y1: int, y2: int) -> dict[str, DataFrame]
 def write_comparison(spark: SparkSession, data_dir: str, out_dir: str, y1: int = Y1, y2: int = Y2) -> dict[str, str]:
     """Store every comparison table partitioned by the year pair."""
     y1, y2 = ops.check_years(y1, y2)
-    acts = activities(spark, data_dir)
+    acts = activities(spark, data_dir, years=(y1, y2))
     paths = {}
     for name, df in comparison_tables(acts, y1, y2).items():
         path = f"{out_dir.rstrip('/')}/{name}"

@@ -25,7 +25,7 @@ def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparison_documents(spark: SparkSession, data_dir: str, y1: int = Y1, y2: int = Y2) -> DataFrame:
     """One two-year comparison Markdown document per athlete."""
     y1, y2 = check_years(y1, y2)
-    return reports.comparison_documents(activities(spark, data_dir), y1, y2)
+    return reports.comparison_documents(activities(spark, data_dir, years=(y1, y2)), y1, y2)
 
 
 def write_documents(docs: DataFrame, path: str, partition_by: list[str]) -> None:
