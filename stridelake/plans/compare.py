@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators import compare as ops
+from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
 from stridelake.sources.tables import write_partitioned
 
@@ -96,6 +97,6 @@ def write_comparison(spark: SparkSession, data_dir: str, out_dir: str, y1: int =
     paths = {}
     for name, df in comparison_tables(acts, y1, y2).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_partitioned(df.withColumn("years", F.lit(f"{y1}_{y2}")), path, ["years"])
+        write_partitioned(ordered(df).withColumn("years", F.lit(f"{y1}_{y2}")), path, ["years"])
         paths[name] = path
     return paths

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators import review as ops
+from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
 from stridelake.sources.tables import write_partitioned
 
@@ -119,6 +120,6 @@ def write_review(spark: SparkSession, data_dir: str, out_dir: str, years=None) -
     paths = {}
     for name, df in review_tables(acts).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_partitioned(df, path, ["year"])
+        write_partitioned(ordered(df), path, ["year"])
         paths[name] = path
     return paths
