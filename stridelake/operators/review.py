@@ -507,3 +507,19 @@ def monthly_sport_hours(activities: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at("m", key), F.lit(0.0)) / 3600.0,
     )
     return grid.select(*KEY, F.col("month").cast("int").alias("month"), "sport", hours.alias("hours"))
+
+
+def streak_history(days: DataFrame, min_days: int = 3) -> DataFrame:
+    """Every run of at least ``min_days`` consecutive active days per athlete-year.
+
+    Runs are labelled by ``date - row_number`` within the athlete-year's
+    dates, as in :func:`day_stats`; runs never continue across years.
+    """
+    w = Window.partitionBy(*KEY).orderBy("date")
+    d = days.select(*KEY, "date").withColumn("island", F.date_sub("date", F.row_number().over(w)))
+    runs = d.groupBy(*KEY, "island").agg(
+        F.min("date").alias("streak_start"), F.max("date").alias("streak_end"), F.count(F.lit(1)).alias("n")
+    )
+    return runs.where(F.col("n") >= min_days).select(
+        *KEY, "streak_start", "streak_end", F.col("n").cast("int").alias("days")
+    )

@@ -452,3 +452,27 @@ def flat_payload(sessions: DataFrame) -> DataFrame:
         p["summaryDTO"]["duration"].alias("duration"),
         p["summaryDTO"]["calories"].alias("calories"),
     )
+
+
+def calorie_check(sessions: DataFrame, activities: DataFrame, type_key: str = ACTIVITY_TYPE_KEY) -> DataFrame:
+    """Estimated calories of each session beside the recorded ones of that day.
+
+    Recorded activities of the same athlete with the session's type key that
+    start on the session's local date are summed per athlete-day first, so
+    the join adds at most one row per session.
+    """
+    recorded = (
+        activities.where(F.col("type_key") == type_key)
+        .groupBy("athlete_id", "date")
+        .agg(F.count(F.lit(1)).alias("recorded_activities"), F.sum("calories").alias("recorded_calories"))
+    )
+    s = sessions.select(
+        "athlete_id", "event_id", F.to_date("start_local").alias("date"), "final_calories"
+    )
+    joined = s.join(recorded, ["athlete_id", "date"], "left")
+    return joined.select(
+        "athlete_id", "event_id", "date", "final_calories",
+        F.coalesce(F.col("recorded_activities"), F.lit(0)).cast("bigint").alias("recorded_activities"),
+        "recorded_calories",
+        F.try_divide(F.col("final_calories").cast("double"), F.when(F.col("recorded_calories") > 0, F.col("recorded_calories"))).alias("ratio"),
+    )

@@ -40,6 +40,11 @@ def longest_rest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.day_stats(days).select("athlete_id", "year", "rest_streak")
 
 
+def streak_history(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """Every active run of at least ``min_days`` days per athlete-year."""
+    return ops.streak_history(ops.active_days(activities(spark, data_dir, dedupe=False)), min_days)
+
+
 def season_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record activities per athlete-year: longest, farthest, most calories."""
     return ops.season_highlights(activities(spark, data_dir))

@@ -168,3 +168,12 @@ SELECT s.athlete_id, s.year, CAST(m.month AS INTEGER) AS month, s.sport,
 FROM (SELECT DISTINCT athlete_id, year, sport FROM a) s,
      (SELECT range + 1 AS month FROM range(12)) m
 """)
+
+STREAK_HISTORY = with_ctes(ACTIVITIES_CTE, CALENDAR_CTE, """
+runs AS (
+  SELECT athlete_id, year, min(d) AS streak_start, max(d) AS streak_end, count(*) AS n FROM (
+    SELECT *, sum(CASE WHEN active THEN 0 ELSE 1 END) OVER (PARTITION BY athlete_id, year ORDER BY d) AS g
+    FROM flags) WHERE active GROUP BY athlete_id, year, g
+)""", body="""
+SELECT athlete_id, year, streak_start, streak_end, CAST(n AS INTEGER) AS days FROM runs WHERE n >= 3
+""")

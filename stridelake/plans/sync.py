@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from stridelake.operators import sync as ops
+from stridelake.plans.common import activities
 from stridelake.session import run_dir
 from stridelake.sources.tables import (
     read_calendar_pages,
@@ -154,6 +155,12 @@ def activity_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flat_payload(_all_sessions(spark, data_dir, read_sync_ledger(spark, data_dir)))
 
 
+def sync_calorie_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated calories of each new 2025 session beside that day's recorded basketball activities."""
+    sessions = _all_sessions(spark, data_dir, read_sync_ledger(spark, data_dir))
+    return ops.calorie_check(sessions, activities(spark, data_dir, years=[2025]))
+
+
 def sync_dry_run(
     spark: SparkSession, data_dir: str, now: dt.datetime = YEAR_NOW, start: str | None = YEAR_START, end: str | None = YEAR_END
 ) -> DataFrame:

@@ -206,3 +206,17 @@ SELECT DISTINCT athlete_id, event_id, false AS newly FROM sync_ledger
 UNION ALL
 SELECT athlete_id, event_id, true FROM s
 """)
+
+SYNC_CALORIE_CHECK = with_ctes(SESSIONS_CTE, """
+rec AS (
+  SELECT athlete_id, CAST(strptime(startTimeLocal, '%Y-%m-%d %H:%M:%S') AS DATE) AS date,
+         count(*) AS n, sum(coalesce(calories, 0)) AS kcal
+  FROM (SELECT DISTINCT ON (activity_id) * FROM activity_records)
+  WHERE activityType.typeKey = 'basketball' AND startTimeLocal >= '2025-01-01' AND startTimeLocal < '2026-01-01'
+  GROUP BY ALL
+)""", body="""
+SELECT s.athlete_id, s.event_id, CAST(s.start_local AS DATE) AS date, s.final_calories,
+       coalesce(rec.n, 0) AS recorded_activities, rec.kcal AS recorded_calories,
+       CASE WHEN rec.kcal > 0 THEN s.final_calories / rec.kcal END AS ratio
+FROM synced s LEFT JOIN rec ON rec.athlete_id = s.athlete_id AND rec.date = CAST(s.start_local AS DATE)
+""")
