@@ -1,14 +1,22 @@
 """Plan shape: no Python UDFs, no nested-loop joins, pruned and pushed-down scans."""
 
+import inspect
+
 import pytest
 
-from stridelake.plans import compare, population, review, sync
+from stridelake.plans import compare, documents, population, review, sync
 
+# Jobs that only build a plan (the stateful ones write when called).
+STATEFUL = {"session_sync", "ledger_update", "run_session_sync", "write_review", "write_comparison"}
 JOBS = [
-    review.annual_review, review.weekday_hour_heatmap, review.calorie_trend, review.monthly_sport_hours,
-    compare.year_comparison, compare.top_sport_comparison, compare.sport_mix_shift, compare.calorie_box_stats,
-    population.population_heatmap, population.population_hours_leaderboard, population.calorie_rate_fit,
-    sync.sync_dry_run, sync.post_session_stress_two_day, sync.calendar_event_versions,
+    getattr(m, n)
+    for m in (review, compare, population, sync, documents)
+    for n in sorted(dir(m))
+    if callable(getattr(m, n))
+    and getattr(getattr(m, n), "__module__", "") == m.__name__
+    and not n.startswith("_")
+    and n not in STATEFUL
+    and list(inspect.signature(getattr(m, n)).parameters)[:2] == ["spark", "data_dir"]
 ]
 
 
@@ -19,10 +27,17 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_or_nested_loops(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "BroadcastNestedLoopJoin", "CartesianProduct"):
+    for node in (
+        "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "BroadcastNestedLoopJoin",
+        "CartesianProduct", "SinglePartition",
+    ):
         assert node not in plan, node
 
 
+def test_all_jobs_checked():
+    assert len(JOBS) >= 55
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(review.annual_totals(spark, sf0001))
     assert "activityName" not in plan and "startTimeGMT" not in plan
