@@ -29,21 +29,26 @@ _TEXT_KEYS = ("activity_id", "startTimeLocal", "type_key")
 
 def distinct_activities(rows: DataFrame) -> DataFrame:
     """One row per activity id of projected raw rows (repeats are identical copies)."""
-    keys = [c for c in _TEXT_KEYS if c in rows.columns]
-    others = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*rows.columns)
+    columns = rows.columns
+    keys = [c for c in _TEXT_KEYS if c in columns]
+    others = [c for c in columns if c not in keys]
+    return rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+
+
+def time_part_columns(start: Column) -> list[Column]:
+    """Calendar parts of a wall-clock start."""
+    return [
+        F.to_date(start).alias("date"),
+        F.year(start).alias("year"),
+        F.month(start).alias("month"),
+        F.dayofyear(start).alias("day_of_year"),
+    ]
 
 
 def with_time_parts(df: DataFrame, start_col: str = "startTimeLocal") -> DataFrame:
     """Parse the wall-clock start and derive its calendar parts."""
     start = parse_local_start(F.col(start_col))
-    return (
-        df.withColumn("start_time", start)
-        .withColumn("date", F.to_date("start_time"))
-        .withColumn("year", F.year("start_time"))
-        .withColumn("month", F.month("start_time"))
-        .withColumn("day_of_year", F.dayofyear("start_time"))
-    )
+    return df.select("*", start.alias("start_time"), *time_part_columns(start))
 
 
 def raw_in_years(raw: DataFrame, years) -> DataFrame:
@@ -89,15 +94,18 @@ def canonical_activities(raw: DataFrame, dedupe: bool = True, years=None) -> Dat
     )
     if dedupe:
         df = distinct_activities(df)
-    df = with_time_parts(df)
+    # One projection for every derived column; the parse is a common
+    # subexpression that Spark evaluates once per row.
+    start = parse_local_start(F.col("startTimeLocal"))
+    date, year, month, day_of_year = time_part_columns(start)
     return df.select(
         "athlete_id",
         "activity_id",
-        "year",
-        "month",
-        "date",
-        "day_of_year",
-        "start_time",
+        year,
+        month,
+        date,
+        day_of_year,
+        start.alias("start_time"),
         sport_label(F.col("type_key")).alias("sport"),
         "type_key",
         "duration_s",

@@ -72,7 +72,7 @@ def _run_key(length: Column, start: Column) -> Column:
     )
 
 
-def day_stats(days: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+def day_stats(days: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Rest days and both streaks per athlete-year from its distinct active dates.
 
     Consecutive dates share ``date - row_number``, which labels each run of
@@ -81,20 +81,19 @@ def day_stats(days: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     Both windows run over one athlete-year's dates, at most 366 rows, and the
     second needs no new shuffle because it refines the first's partitioning.
 
-    ``extra`` are further aggregates over the day rows (for example yearly
-    totals of per-day sums); they are computed in the same final
+    ``extra`` maps names to further aggregates over the day rows (for example
+    yearly totals of per-day sums); they are computed in the same final
     aggregation, which reuses the windows' partitioning.
     """
-    extra = list(extra or [])
+    extra = extra or {}
     w = Window.partitionBy(*KEY).orderBy("date")
-    d = days.withColumn("rn", F.row_number().over(w)).withColumn(
-        "prev", F.lag("date").over(w)
+    d = days.select(
+        "*",
+        F.date_sub("date", F.row_number().over(w)).alias("island"),
+        F.lag("date").over(w).alias("prev"),
     )
-    d = d.withColumn("island", F.date_sub("date", F.col("rn")))
     run = Window.partitionBy(*KEY, "island")
-    d = d.withColumn("run_len", F.count(F.lit(1)).over(run)).withColumn(
-        "run_start", F.min("date").over(run)
-    )
+    d = d.select("*", F.count(F.lit(1)).over(run).alias("run_len"), F.min("date").over(run).alias("run_start"))
     gap = F.when(
         F.col("prev").isNull(), F.datediff("date", year_start(F.col("year")))
     ).otherwise(F.datediff("date", "prev") - 1)
@@ -103,9 +102,8 @@ def day_stats(days: DataFrame, extra: list[Column] | None = None) -> DataFrame:
         F.max(gap).alias("inner_gap"),
         F.max("date").alias("last_date"),
         F.max(_run_key(F.col("run_len"), F.col("run_start"))).alias("best"),
-        *extra,
+        *[c.alias(n) for n, c in extra.items()],
     )
-    extra_names = [c for c in stats.columns if c not in (*KEY, "active_days", "inner_gap", "last_date", "best")]
     diy = days_in_year(F.col("year"))
     return stats.select(
         *KEY,
@@ -121,7 +119,7 @@ def day_stats(days: DataFrame, extra: list[Column] | None = None) -> DataFrame:
         )
         .cast("int")
         .alias("rest_streak"),
-        *extra_names,
+        *extra,
     )
 
 
@@ -226,15 +224,15 @@ def daily_summary(activities: DataFrame, highlights: bool = False) -> DataFrame:
     return activities.groupBy(*KEY, "date").agg(*aggs)
 
 
-def yearly_total_columns() -> list[Column]:
+def yearly_total_columns() -> dict[str, Column]:
     """Year totals rolled up from :func:`daily_summary` rows."""
-    return [
-        (F.sum("seconds") / 3600.0).alias("hours"),
-        F.sum("n").alias("activities"),
-        (F.sum("metres") / 1000.0).alias("km"),
-        F.sum("elevation").alias("elevation_m"),
-        F.sum("kcal").alias("calories"),
-    ]
+    return {
+        "hours": F.sum("seconds") / 3600.0,
+        "activities": F.sum("n"),
+        "km": F.sum("metres") / 1000.0,
+        "elevation_m": F.sum("elevation"),
+        "calories": F.sum("kcal"),
+    }
 
 
 def year_review_detail(activities: DataFrame) -> DataFrame:
@@ -245,8 +243,8 @@ def year_review_detail(activities: DataFrame) -> DataFrame:
     so the whole summary needs no join.
     """
     daily = daily_summary(activities, highlights=True)
-    records = [F.min(c).alias(c) for c in ("longest", "farthest", "most_calories", "fastest_ride")]
-    return day_stats(daily, yearly_total_columns() + records)
+    records = {c: F.min(c) for c in ("longest", "farthest", "most_calories", "fastest_ride")}
+    return day_stats(daily, {**yearly_total_columns(), **records})
 
 
 def year_review(activities: DataFrame) -> DataFrame:
