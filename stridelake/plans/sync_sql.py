@@ -68,9 +68,9 @@ st AS (
 ),
 full_rows AS (
   SELECT tw.*, st.sample_count, st.mean_stress,
-         CASE WHEN st.sample_count < 10 THEN 1.0 WHEN st.mean_stress > 70 THEN 1.2
+         CAST(CASE WHEN st.sample_count < 10 THEN 1.0 WHEN st.mean_stress > 70 THEN 1.2
               WHEN st.mean_stress > 55 THEN 1.1 WHEN st.mean_stress > 40 THEN 1.0
-              WHEN st.mean_stress > 25 THEN 0.9 ELSE 0.8 END AS multiplier,
+              WHEN st.mean_stress > 25 THEN 0.9 ELSE 0.8 END AS DOUBLE) AS multiplier,
          CASE WHEN st.sample_count < 10 THEN 'few_samples' WHEN st.mean_stress > 70 THEN 'gt70'
               WHEN st.mean_stress > 55 THEN 'gt55' WHEN st.mean_stress > 40 THEN 'gt40'
               WHEN st.mean_stress > 25 THEN 'gt25' ELSE 'le25' END AS band,
@@ -167,9 +167,9 @@ agg AS (
   GROUP BY tw.athlete_id, tw.event_id
 )""", body="""
 SELECT athlete_id, event_id, sample_count, mean_stress,
-       CASE WHEN sample_count < 10 THEN 1.0 WHEN mean_stress > 70 THEN 1.2
+       CAST(CASE WHEN sample_count < 10 THEN 1.0 WHEN mean_stress > 70 THEN 1.2
             WHEN mean_stress > 55 THEN 1.1 WHEN mean_stress > 40 THEN 1.0
-            WHEN mean_stress > 25 THEN 0.9 ELSE 0.8 END AS multiplier
+            WHEN mean_stress > 25 THEN 0.9 ELSE 0.8 END AS DOUBLE) AS multiplier
 FROM agg
 """)
 

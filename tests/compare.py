@@ -13,12 +13,26 @@ RAW_TABLES = (
 )
 
 
-def duckdb_rows(data_dir: str, sql: str):
+DUCKDB_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz", "TIMESTAMP WITH TIME ZONE": "timestamp", "BOOLEAN": "boolean",
+}
+
+
+def _connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    cur = con.execute(sql)
+    return con
+
+
+def duckdb_types(data_dir: str, sql: str) -> list[str]:
+    return [DUCKDB_TO_SPARK.get(c[1], c[1]) for c in _connect(data_dir).execute(f"DESCRIBE {sql}").fetchall()]
+
+
+def duckdb_rows(data_dir: str, sql: str):
+    cur = _connect(data_dir).execute(sql)
     cols = [c[0] for c in cur.description]
     return cols, cur.fetchall()
 
@@ -56,6 +70,8 @@ def assert_same(spark_df, data_dir: str, sql: str):
     cols, expected = duckdb_rows(data_dir, sql)
     got_cols = spark_df.columns
     assert got_cols == cols, f"columns differ: {got_cols} vs {cols}"
+    got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert got_types == duckdb_types(data_dir, sql), f"types differ: {got_types}"
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
     exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(got) == len(exp), f"row counts differ: {len(got)} vs {len(exp)}"
