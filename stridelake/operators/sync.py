@@ -476,3 +476,8 @@ def calorie_check(sessions: DataFrame, activities: DataFrame, type_key: str = AC
         "recorded_calories",
         F.try_divide(F.col("final_calories").cast("double"), F.when(F.col("recorded_calories") > 0, F.col("recorded_calories"))).alias("ratio"),
     )
+
+
+def payload_json(outbox: DataFrame) -> DataFrame:
+    """The outbox payloads as the JSON documents the fitness service accepts."""
+    return outbox.select("athlete_id", "event_id", F.to_json("payload").alias("document"))
