@@ -1,81 +1,100 @@
 """Training totals maintained continuously from arriving activity exports.
 
-Repeated rows are re-exports: identical copies, ``fetched_at`` included. The
-stream drops them with ``dropDuplicatesWithinWatermark`` on the activity id,
-watermarked on ``fetched_at``: an id's state is kept for ``dedupe_window``
-and then evicted, so state stays bounded. A copy arriving after eviction
-carries its original, older ``fetched_at`` and is then behind the watermark,
-so it is dropped as well. Rows with a new ``fetched_at`` are never late, so
-activities uploaded months after they happened still count in their year.
-
-The totals are a stateful aggregation in update mode; each micro-batch writes
-the rows it changed into ``totals/batch_id=<n>`` (overwriting that partition
-on a replay), and the current table is the latest row of every key.
+Each micro-batch of raw rows is processed as a small batch job:
+
+1. copies inside the batch are removed by a hash aggregation, which
+   combines them map-side, so even a very large group of copies costs one
+   row per task before the shuffle;
+2. copies of earlier batches are removed by an anti join with the activity
+   ids already stored. Copies are identical, ``fetched_at`` included, so
+   only the stored partitions of the fetch days present in the batch are
+   read (``fetched_day`` is a partition column);
+3. the new rows are stored under ``activities/batch_id=<n>``, and the
+   totals they add are written as deltas under ``deltas/batch_id=<n>``.
+
+Nothing expires and nothing is dropped for lateness: an activity uploaded
+months late, or an old export that arrives last, still counts in its year.
+A batch overwrites only its own two partitions and ignores its own earlier
+output when it looks for stored ids, so a retried or replayed batch writes
+the same rows again. The current totals are the sums of all deltas per key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
-from stridelake.operators.activities import hours_sum, km_sum, sum0, with_time_parts
-
-DEDUPE_WINDOW = "30 days"
+from stridelake.operators.activities import canonical_activities, sum0
 
 ANNUAL = ["athlete_id", "year"]
 DAILY = ["athlete_id", "date"]
+MICROS_PER_DAY = 86_400_000_000
 
+# Rows kept in the activity store of the stream (partition column last).
+STORE_SCHEMA = T.StructType([
+    T.StructField("activity_id", T.LongType()),
+    T.StructField("athlete_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("duration_s", T.DoubleType()),
+    T.StructField("distance_m", T.DoubleType()),
+    T.StructField("calories_raw", T.DoubleType()),
+    T.StructField("fetched_day", T.LongType()),
+])
 
-def distinct_activity_stream(raw_stream: DataFrame, dedupe_window: str = DEDUPE_WINDOW) -> DataFrame:
-    """Streamed activity rows without repeats, with wall-clock calendar parts."""
-    deduped = raw_stream.withWatermark("fetched_at", dedupe_window).dropDuplicatesWithinWatermark(
-        ["activity_id"]
-    )
-    return with_time_parts(deduped).select(
-        "athlete_id", "activity_id", "year", "date",
-        F.col("duration").alias("duration_s"), F.col("distance").alias("distance_m"),
-        F.col("calories").alias("calories_raw"),
-    )
 
+def _fetched_day() -> F.Column:
+    """Whole days since 1970 of ``fetched_at`` in UTC (independent of the session zone)."""
+    return F.expr(f"unix_micros(fetched_at) div {MICROS_PER_DAY}")
 
-def annual_totals_stream(activities: DataFrame) -> DataFrame:
-    return activities.groupBy(*ANNUAL).agg(
-        hours_sum().alias("hours"),
+
+def _deltas(rows: DataFrame, daily: bool) -> DataFrame:
+    key = DAILY if daily else ANNUAL
+    if daily:
+        return rows.groupBy(*key).agg(sum0("calories_raw").alias("calories"), F.count(F.lit(1)).alias("activities"))
+    return rows.groupBy(*key).agg(
+        sum0("duration_s").alias("seconds"),
         F.count(F.lit(1)).alias("activities"),
-        km_sum().alias("km"),
+        sum0("distance_m").alias("metres"),
         sum0("calories_raw").alias("calories"),
     )
 
 
-def daily_calories_stream(activities: DataFrame) -> DataFrame:
-    return activities.groupBy(*DAILY).agg(
-        sum0("calories_raw").alias("calories"), F.count(F.lit(1)).alias("activities")
-    )
-
-
-def _write_changes(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={int(batch_id)}")
-
-    return write
+def process_batch(batch: DataFrame, batch_id: int, out_dir: str, daily: bool = False) -> None:
+    """Add one micro-batch of raw activity rows to the store and the deltas."""
+    spark = batch.sparkSession
+    rows = canonical_activities(batch).withColumn("fetched_day", _fetched_day())
+    days = [r[0] for r in rows.select("fetched_day").distinct().collect()]
+    if not days:
+        return
+    store = f"{out_dir}/activities"
+    try:
+        stored_schema = T.StructType(STORE_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])
+        stored = spark.read.schema(stored_schema).parquet(store).where(
+            F.col("fetched_day").isin(days) & (F.col("batch_id") != int(batch_id))
+        )
+        rows = rows.join(stored.select("activity_id", "fetched_day"), ["activity_id", "fetched_day"], "left_anti")
+    except AnalysisException:
+        pass
+    new_path = f"{store}/batch_id={int(batch_id)}"
+    rows.select(*STORE_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("fetched_day").parquet(new_path)
+    added = spark.read.schema(STORE_SCHEMA).parquet(new_path)
+    _deltas(added, daily).write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={int(batch_id)}")
 
 
 def start_totals_stream(
     raw_stream: DataFrame,
     out_dir: str,
     daily: bool = False,
-    dedupe_window: str = DEDUPE_WINDOW,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the totals stream; progress is checkpointed under ``out_dir``."""
-    acts = distinct_activity_stream(raw_stream, dedupe_window)
-    agg = daily_calories_stream(acts) if daily else annual_totals_stream(acts)
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(_write_changes(out_dir))
+    writer = raw_stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(
+        lambda batch, batch_id: process_batch(batch, batch_id, out_dir, daily)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -85,11 +104,15 @@ def start_totals_stream(
 
 
 def current_totals(spark: SparkSession, out_dir: str, daily: bool = False) -> DataFrame:
-    """The totals table now: the latest changed row of every key."""
-    key = DAILY if daily else ANNUAL
-    log = spark.read.parquet(f"{out_dir}/totals")
-    values = [c for c in log.columns if c not in key and c != "batch_id"]
-    latest = log.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+    """The totals now: every key's deltas summed over all batches."""
+    deltas = spark.read.parquet(f"{out_dir}/deltas")
+    if daily:
+        return deltas.groupBy(*DAILY).agg(
+            F.sum("calories").alias("calories"), F.sum("activities").alias("activities")
+        )
+    return deltas.groupBy(*ANNUAL).agg(
+        (F.sum("seconds") / 3600.0).alias("hours"),
+        F.sum("activities").alias("activities"),
+        (F.sum("metres") / 1000.0).alias("km"),
+        F.sum("calories").alias("calories"),
     )
-    return latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -26,6 +26,13 @@ def test_totals_across_batches_and_restart(spark, sf0001, scratch):
     for out, daily in ((out_a, False), (out_d, True)):
         start_totals_stream(_stream(spark, land + "/*"), out, daily=daily).awaitTermination()
     late.unionByName(early.limit(20)).coalesce(1).write.parquet(os.path.join(land, "part2"))
+    for out, daily in ((out_a, False), (out_d, True)):
+        start_totals_stream(_stream(spark, land + "/*"), out, daily=daily).awaitTermination()
+    # An old export arriving last: copies of early rows plus rows held back
+    # until now must still count exactly once.
+    held = early.where(F.col("activity_id") % 5 == 0)
+    raw = raw.exceptAll(held).unionByName(held)
+    early.limit(50).unionByName(early.limit(50)).coalesce(1).write.parquet(os.path.join(land, "part3"))
     for out, daily in ((out_a, False), (out_d, True)):
         start_totals_stream(_stream(spark, land + "/*"), out, daily=daily).awaitTermination()
 
@@ -41,3 +48,15 @@ def test_totals_across_batches_and_restart(spark, sf0001, scratch):
     got_d = current_totals(spark, out_d, daily=True)
     assert got_d.count() == want_d.count()
     assert got_d.join(want_d, ["athlete_id", "date"]).where(F.abs(F.col("calories") - F.col("c")) > 1e-6).count() == 0
+
+
+def test_replayed_batch_adds_nothing(spark, sf0001, scratch):
+    from stridelake.streaming.activity_totals import process_batch
+
+    raw = read_activity_records(spark, sf0001)
+    out = os.path.join(scratch, "replay")
+    process_batch(raw, 0, out)
+    first = sorted(current_totals(spark, out).collect())
+    process_batch(raw, 0, out)
+    process_batch(raw.limit(100), 1, out)
+    assert sorted(current_totals(spark, out).collect()) == first
