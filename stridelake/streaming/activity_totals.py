@@ -7,8 +7,9 @@ Each micro-batch of raw rows is processed as a small batch job:
    row per task before the shuffle;
 2. copies of earlier batches are removed by an anti join with the activity
    ids already stored. Copies are identical, ``fetched_at`` included, so
-   only the stored partitions of the fetch days present in the batch are
-   read (``fetched_day`` is a partition column);
+   only stored rows of the fetch days present in the batch can match; the
+   store is written sorted by fetch day, so Parquet row-group statistics
+   let the scan skip the other days;
 3. the new rows are stored under ``activities/batch_id=<n>``, and the
    totals they add are written as deltas under ``deltas/batch_id=<n>``.
 
@@ -33,7 +34,7 @@ ANNUAL = ["athlete_id", "year"]
 DAILY = ["athlete_id", "date"]
 MICROS_PER_DAY = 86_400_000_000
 
-# Rows kept in the activity store of the stream (partition column last).
+# Rows kept in the activity store of the stream.
 STORE_SCHEMA = T.StructType([
     T.StructField("activity_id", T.LongType()),
     T.StructField("athlete_id", T.LongType()),
@@ -80,7 +81,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, daily: bool = F
     except AnalysisException:
         pass
     new_path = f"{store}/batch_id={int(batch_id)}"
-    rows.select(*STORE_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("fetched_day").parquet(new_path)
+    rows.select(*STORE_SCHEMA.fieldNames()).sortWithinPartitions("fetched_day", "activity_id").write.mode(
+        "overwrite"
+    ).parquet(new_path)
     added = spark.read.schema(STORE_SCHEMA).parquet(new_path)
     _deltas(added, daily).write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={int(batch_id)}")
 
