@@ -37,3 +37,9 @@ def sport_label(type_key: Column, mapping: dict[str, str] = SPORT_LABELS) -> Col
 
 def known_type(type_key: Column, mapping: dict[str, str] = SPORT_LABELS) -> Column:
     return type_key.isin(list(mapping))
+
+
+def sport_label_sql(type_key: str, mapping: dict[str, str] = SPORT_LABELS) -> str:
+    """The same lookup as :func:`sport_label`, as one SQL expression."""
+    pairs = ", ".join(f"'{k}', '{v}'" for k, v in mapping.items())
+    return f"coalesce(try_element_at(map({pairs}), {type_key}), '{OTHER}')"

@@ -10,17 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.sports import sport_label
+from stridelake.functions.sports import sport_label_sql
 from stridelake.functions.timeparts import parse_local_start
 
 KEY = ["athlete_id", "year"]
 
 
-def _clean(c: Column) -> Column:
-    """NaN compares above every number in Spark; treat it as missing."""
-    return F.when(~F.isnan(c), c)
-
-
 # Text columns of an activity row. Copies are identical, so grouping by them
 # together with the id changes nothing, and it keeps every aggregation buffer
 # fixed-width, which lets the de-duplication run as a hash aggregation.
@@ -32,7 +27,54 @@ def distinct_activities(rows: DataFrame) -> DataFrame:
     columns = rows.columns
     keys = [c for c in _TEXT_KEYS if c in columns]
     others = [c for c in columns if c not in keys]
-    return rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+    return rows.groupBy(*keys).agg(*[F.expr(f"first({c}) AS {c}") for c in others])
+
+
+def _clean_sql(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+# Raw columns the canonical table is built from, as SQL expressions; NaN
+# compares above every number in Spark, so it is read as missing.
+_RAW_PROJECTION = [
+    "athlete_id",
+    "activity_id",
+    "startTimeLocal",
+    "activityType.typeKey AS type_key",
+    f"{_clean_sql('duration')} AS duration_s",
+    f"{_clean_sql('distance')} AS distance_m",
+    f"{_clean_sql('calories')} AS calories_raw",
+    f"{_clean_sql('elevationGain')} AS elevation_raw",
+    f"{_clean_sql('averageSpeed')} AS speed_ms",
+    "fetched_at",
+]
+
+_START_SQL = "to_timestamp_ntz(startTimeLocal, 'yyyy-MM-dd HH:mm:ss')"
+
+# Derived columns of the canonical table; the start-time parse is a common
+# subexpression that Spark evaluates once per row.
+_CANONICAL_PROJECTION = [
+    "athlete_id",
+    "activity_id",
+    f"year({_START_SQL}) AS year",
+    f"month({_START_SQL}) AS month",
+    f"to_date({_START_SQL}) AS date",
+    f"dayofyear({_START_SQL}) AS day_of_year",
+    f"{_START_SQL} AS start_time",
+    f"{sport_label_sql('type_key')} AS sport",
+    "type_key",
+    "duration_s",
+    "distance_m",
+    "calories_raw",
+    "elevation_raw",
+    "speed_ms",
+    "duration_s / 3600.0D AS duration_hours",
+    "coalesce(distance_m, 0.0D) / 1000.0D AS distance_km",
+    "coalesce(calories_raw, 0.0D) AS calories",
+    "coalesce(elevation_raw, 0.0D) AS elevation_gain",
+    "coalesce(speed_ms, 0.0D) * 3.6D AS speed_kmh",
+    "fetched_at",
+]
 
 
 def time_part_columns(start: Column) -> list[Column]:
@@ -80,46 +122,10 @@ def canonical_activities(raw: DataFrame, dedupe: bool = True, years=None) -> Dat
     """
     if years is not None:
         raw = raw_in_years(raw, years)
-    df = raw.select(
-        "athlete_id",
-        "activity_id",
-        "startTimeLocal",
-        F.col("activityType.typeKey").alias("type_key"),
-        _clean(F.col("duration")).alias("duration_s"),
-        _clean(F.col("distance")).alias("distance_m"),
-        _clean(F.col("calories")).alias("calories_raw"),
-        _clean(F.col("elevationGain")).alias("elevation_raw"),
-        _clean(F.col("averageSpeed")).alias("speed_ms"),
-        "fetched_at",
-    )
+    df = raw.selectExpr(*_RAW_PROJECTION)
     if dedupe:
         df = distinct_activities(df)
-    # One projection for every derived column; the parse is a common
-    # subexpression that Spark evaluates once per row.
-    start = parse_local_start(F.col("startTimeLocal"))
-    date, year, month, day_of_year = time_part_columns(start)
-    return df.select(
-        "athlete_id",
-        "activity_id",
-        year,
-        month,
-        date,
-        day_of_year,
-        start.alias("start_time"),
-        sport_label(F.col("type_key")).alias("sport"),
-        "type_key",
-        "duration_s",
-        "distance_m",
-        "calories_raw",
-        "elevation_raw",
-        "speed_ms",
-        (F.col("duration_s") / 3600.0).alias("duration_hours"),
-        (F.coalesce(F.col("distance_m"), F.lit(0.0)) / 1000.0).alias("distance_km"),
-        F.coalesce(F.col("calories_raw"), F.lit(0.0)).alias("calories"),
-        F.coalesce(F.col("elevation_raw"), F.lit(0.0)).alias("elevation_gain"),
-        (F.coalesce(F.col("speed_ms"), F.lit(0.0)) * 3.6).alias("speed_kmh"),
-        "fetched_at",
-    )
+    return df.selectExpr(*_CANONICAL_PROJECTION)
 
 
 def select_years(activities: DataFrame, years) -> DataFrame:
