@@ -29,10 +29,15 @@ def ntz_from_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _ntz_epoch())
 
 
-def wall_clock(instant: Column, tz: str) -> Column:
-    """Wall-clock time in zone ``tz`` of an instant."""
-    utc_wall = ntz_from_micros(F.unix_micros(instant))
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+def wall_clock_sql(instant: str, tz: str) -> str:
+    """Wall-clock time in zone ``tz`` of the instant column ``instant`` (SQL)."""
+    utc_wall = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return f"convert_timezone('UTC', '{tz}', {utc_wall})"
+
+
+def wall_clock(instant: str, tz: str) -> Column:
+    """Wall-clock time in zone ``tz`` of the instant column ``instant``."""
+    return F.expr(wall_clock_sql(instant, tz))
 
 
 def year_start(year: Column) -> Column:

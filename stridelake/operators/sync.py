@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.timeparts import wall_clock
+from stridelake.functions.timeparts import wall_clock_sql
 
 # Title fragments that mark a calendar entry as a basketball session; the
 # test is a case-sensitive substring match.
@@ -164,11 +164,19 @@ def _instant(value: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def has_keyword(title: Column, keywords=KEYWORDS) -> Column:
-    test = F.lit(False)
-    for k in keywords:
-        test = test | title.contains(k)
-    return F.coalesce(test, F.lit(False))
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def has_keyword_sql(title: str, keywords=KEYWORDS) -> str:
+    """Case-sensitive substring test for any keyword; null or empty titles fail."""
+    tests = " OR ".join(f"contains({title}, {_sql_text(k)})" for k in keywords)
+    return f"coalesce({tests}, false)"
+
+
+def has_keyword(title: str = "summary", keywords=KEYWORDS) -> Column:
+    return F.expr(has_keyword_sql(title, keywords))
 
 
 def is_timed() -> Column:
@@ -183,8 +191,10 @@ def listed_by(events: DataFrame, now: dt.datetime | None) -> DataFrame:
 
 def in_range(events: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Parse event times and keep events overlapping ``[lo, hi]``."""
-    e = events.withColumn("start_at", parse_instant(F.col("start_raw"))).withColumn(
-        "end_at", parse_instant(F.col("end_raw"))
+    e = events.selectExpr(
+        "*",
+        "CASE WHEN length(start_raw) > 0 THEN to_timestamp(start_raw) END AS start_at",
+        "CASE WHEN length(end_raw) > 0 THEN to_timestamp(end_raw) END AS end_at",
     )
     return e.where((F.col("end_at") > _instant(lo)) & (F.col("start_at") < _instant(hi)))
 
@@ -193,15 +203,14 @@ _VERSION_FIELDS = ("summary", "start_raw", "end_raw", "start_at", "end_at", "fet
 
 
 def _pick_version(events: DataFrame, earliest: bool) -> DataFrame:
-    order = F.struct(
-        F.col("fetched_at").alias("f"), F.col("page_id").alias("p"),
-        F.col("start_at").alias("s"), F.col("summary").alias("t"),
-        F.col("end_at").alias("e"), F.col("item_pos").alias("i"),
-        *[F.col(c).alias(c) for c in _VERSION_FIELDS],
+    fields = ", ".join(f"'{c}', {c}" for c in _VERSION_FIELDS)
+    order = (
+        "named_struct('f', fetched_at, 'p', page_id, 's', start_at, 't', summary, "
+        f"'e', end_at, 'i', item_pos, {fields})"
     )
-    agg = F.min(order) if earliest else F.max(order)
-    picked = events.groupBy("athlete_id", "event_id").agg(agg.alias("v"))
-    return picked.select("athlete_id", "event_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS])
+    agg = f"{'min' if earliest else 'max'}({order}) AS v"
+    picked = events.groupBy("athlete_id", "event_id").agg(F.expr(agg))
+    return picked.selectExpr("athlete_id", "event_id", *[f"v.{c} AS {c}" for c in _VERSION_FIELDS])
 
 
 def exclude_synced(events: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -224,7 +233,7 @@ def unsynced_sessions(
     then page id), then the earliest start and the smallest title.
     """
     e = listed_by(events, now)
-    e = e.where(has_keyword(F.col("summary"), keywords) & is_timed())
+    e = e.where(F.expr(f"{has_keyword_sql('summary', keywords)} AND length(start_raw) > 0 AND length(end_raw) > 0"))
     e = in_range(e, lo, hi)
     return exclude_synced(_pick_version(e, earliest=True), ledger)
 
@@ -241,21 +250,23 @@ def window_events(events: DataFrame, lo: dt.datetime, hi: dt.datetime, now: dt.d
 # --------------------------------------------------------------------------
 
 
-def is_game(title: Column, markers=GAME_MARKERS) -> Column:
+def is_game(title: str = "summary", markers=GAME_MARKERS) -> Column:
     return has_keyword(title, markers)
 
 
 def session_times(sessions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Local start, whole elapsed seconds, minutes, kind and both lookup dates."""
-    seconds = F.expr("(unix_micros(end_at) - unix_micros(start_at)) div 1000000")
-    local = wall_clock(F.col("start_at"), tz)
-    return (
-        sessions.withColumn("kind", F.when(is_game(F.col("summary")), F.lit(GAME_KIND)).otherwise(F.lit(TRAINING_KIND)))
-        .withColumn("start_local", local)
-        .withColumn("duration_s", seconds.cast("long"))
-        .withColumn("minutes", F.col("duration_s") / 60.0)
-        .withColumn("weight_date", F.to_date("start_local"))
-        .withColumn("stress_date", F.to_date(F.substring("end_raw", 1, 10)))
+    local = wall_clock_sql("start_at", tz)
+    seconds = "CAST((unix_micros(end_at) - unix_micros(start_at)) div 1000000 AS BIGINT)"
+    kind = f"CASE WHEN {has_keyword_sql('summary', GAME_MARKERS)} THEN '{GAME_KIND}' ELSE '{TRAINING_KIND}' END"
+    return sessions.selectExpr(
+        "*",
+        f"{kind} AS kind",
+        f"{local} AS start_local",
+        f"{seconds} AS duration_s",
+        f"{seconds} / 60.0D AS minutes",
+        f"to_date({local}) AS weight_date",
+        "to_date(substring(end_raw, 1, 10)) AS stress_date",
     )
 
 
@@ -269,25 +280,22 @@ def attach_weight(sessions: DataFrame, weights: DataFrame, fallback_kg: float =
     return joined.withColumn("weight_kg", F.coalesce(F.col("_kg"), F.lit(fallback_kg))).drop("_kg")
 
 
-def _window_points(points: Column, end_ms: Column, window_ms: int) -> Column:
-    """Points ``[ts, level]`` with a positive level between end and end + window."""
-    hi = end_ms + F.lit(window_ms)
-    return F.filter(
-        points,
-        lambda p: (F.size(p) >= 2)
-        & F.get(p, 1).isNotNull()
-        & (F.get(p, 1) > 0)
-        & (F.get(p, 0) >= end_ms)
-        & (F.get(p, 0) <= hi),
+def _window_points(points: str, window_ms: int) -> str:
+    """Points ``[ts, level]`` with a positive level from the session end to
+    ``window_ms`` later, both bounds inclusive (SQL over ``end_at``)."""
+    end_ms = "unix_millis(end_at)"
+    return (
+        f"filter({points}, p -> size(p) >= 2 AND get(p, 1) IS NOT NULL AND get(p, 1) > 0 "
+        f"AND get(p, 0) >= {end_ms} AND get(p, 0) <= {end_ms} + {int(window_ms)})"
     )
 
 
-def _summarize(points: Column) -> list[Column]:
-    n = F.coalesce(F.size(points), F.lit(0)).cast("long")
-    total = F.aggregate(points, F.lit(0).cast("long"), lambda acc, p: acc + F.get(p, 1))
+def _summarize(points: str) -> list[Column]:
+    n = f"CAST(coalesce(size({points}), 0) AS BIGINT)"
+    total = f"aggregate({points}, CAST(0 AS BIGINT), (acc, p) -> acc + get(p, 1))"
     return [
-        n.alias("sample_count"),
-        F.when(n > 0, total.cast("double") / n).alias("mean_stress"),
+        F.expr(f"{n} AS sample_count"),
+        F.expr(f"CASE WHEN {n} > 0 THEN CAST({total} AS DOUBLE) / {n} END AS mean_stress"),
     ]
 
 
@@ -309,13 +317,11 @@ def with_post_session_stress(
     docs = stress_docs.select(
         "athlete_id", F.col("calendarDate").alias("_doc_date"), F.col("stressValuesArray").alias("_points")
     )
-    end_ms = F.unix_millis(F.col("end_at"))
     if same_day_only:
         joined = sessions.join(
             docs.withColumnRenamed("_doc_date", "stress_date"), ["athlete_id", "stress_date"], "left"
         )
-        pts = _window_points(F.col("_points"), end_ms, window_ms)
-        return joined.select(*sessions.columns, *_summarize(pts))
+        return joined.select(*sessions.columns, *_summarize(_window_points("_points", window_ms)))
     cols = [c for c in sessions.columns if c not in ("athlete_id", "event_id")]
     days = sessions.select(
         "athlete_id", "event_id", F.struct(*cols).alias("_s"), "end_at",
@@ -325,19 +331,15 @@ def with_post_session_stress(
     days = days.withColumn("_doc_date", F.date_add("stress_date", F.col("_offset")))
     joined = days.join(docs, ["athlete_id", "_doc_date"], "left").select(
         "athlete_id", "event_id", "_s", "_offset",
-        _window_points(F.col("_points"), end_ms, window_ms).alias("_pts"),
+        F.expr(f"{_window_points('_points', window_ms)} AS _pts"),
     )
     # At most two documents per session, so the gathered list is bounded.
     per_session = joined.groupBy("athlete_id", "event_id").agg(
         F.first("_s").alias("_s"), F.collect_list(F.struct("_offset", "_pts")).alias("_docs")
     )
-    first = F.coalesce(
-        F.element_at(F.filter("_docs", lambda d: d["_offset"] == 0), 1)["_pts"], F.array()
-    )
-    second = F.coalesce(
-        F.element_at(F.filter("_docs", lambda d: d["_offset"] == 1), 1)["_pts"], F.array()
-    )
-    merged = F.concat(first, F.filter(second, lambda p: ~F.array_contains(first, p)))
+    first = "coalesce(element_at(filter(_docs, d -> d._offset = 0), 1)._pts, array())"
+    second = "coalesce(element_at(filter(_docs, d -> d._offset = 1), 1)._pts, array())"
+    merged = f"concat({first}, filter({second}, p -> NOT array_contains({first}, p)))"
     return per_session.select(
         "athlete_id", "event_id", *[F.col(f"_s.{c}").alias(c) for c in cols], *_summarize(merged)
     ).select(*sessions.columns, "sample_count", "mean_stress")
@@ -355,50 +357,58 @@ def post_session_stress(
     )
 
 
-def intensity(
-    sample_count: Column,
-    mean_stress: Column,
-    min_samples: int = MIN_STRESS_SAMPLES,
-    bands=STRESS_BANDS,
-) -> tuple[Column, Column]:
-    """Multiplier and band name from the post-session stress summary."""
-    mult = F.when(sample_count < min_samples, F.lit(FEW_SAMPLES[0]))
-    band = F.when(sample_count < min_samples, F.lit(FEW_SAMPLES[1]))
+def intensity(sample_count: str, mean_stress: str, min_samples: int = MIN_STRESS_SAMPLES, bands=STRESS_BANDS) -> tuple[Column, Column]:
+    """Multiplier and band name from the post-session stress summary columns.
+
+    Under ``min_samples`` readings the multiplier is neutral; otherwise the
+    first band whose bound the mean exceeds (strictly) applies.
+    """
+    mult, band = intensity_sql(sample_count, mean_stress, min_samples, bands)
+    return F.expr(mult), F.expr(band)
+
+
+def intensity_sql(count: str, mean: str, min_samples: int = MIN_STRESS_SAMPLES, bands=STRESS_BANDS) -> tuple[str, str]:
+    """:func:`intensity` as SQL expressions (multiplier, band)."""
+    mult = [f"WHEN {count} < {int(min_samples)} THEN {float(FEW_SAMPLES[0])!r}D"]
+    band = [f"WHEN {count} < {int(min_samples)} THEN '{FEW_SAMPLES[1]}'"]
     for bound, m, name in bands:
-        mult = mult.when(mean_stress > bound, F.lit(m))
-        band = band.when(mean_stress > bound, F.lit(name))
-    return mult.otherwise(F.lit(LOW_BAND[0])), band.otherwise(F.lit(LOW_BAND[1]))
+        mult.append(f"WHEN {mean} > {bound} THEN {float(m)!r}D")
+        band.append(f"WHEN {mean} > {bound} THEN '{name}'")
+    return (
+        f"CASE {' '.join(mult)} ELSE {float(LOW_BAND[0])!r}D END",
+        f"CASE {' '.join(band)} ELSE '{LOW_BAND[1]}' END",
+    )
 
 
-def base_calories(
-    kind: Column, minutes: Column, kg: Column, phases=GAME_PHASES, training_met: float = TRAINING_MET
-) -> Column:
+def base_calories_sql(kind: str, minutes: str, kg: str, phases=GAME_PHASES, training_met: float = TRAINING_MET) -> str:
+    """:func:`base_calories` as a SQL expression, summing phases in order."""
+    game = " + ".join(f"({minutes} * {share!r}D / 60.0D) * {met!r}D * {kg}" for share, met in phases)
+    training = f"({minutes} / 60.0D) * {float(training_met)!r}D * {kg}"
+    return f"CASE WHEN {kind} = '{GAME_KIND}' THEN {game} ELSE {training} END"
+
+
+def base_calories(kind: str, minutes: str, kg: str, phases=GAME_PHASES, training_met: float = TRAINING_MET) -> Column:
     """MET estimate: games sum their phases in order, practice is one phase."""
-    game = None
-    for share, met in phases:
-        part = (minutes * share / 60.0) * met * kg
-        game = part if game is None else game + part
-    training = (minutes / 60.0) * training_met * kg
-    return F.when(kind == GAME_KIND, game).otherwise(training)
+    return F.expr(base_calories_sql(kind, minutes, kg, phases, training_met))
+
+
+def payload_sql(tz: str = DEFAULT_TZ, type_key: str = ACTIVITY_TYPE_KEY) -> str:
+    """The manual-activity document sent for a session, as a SQL nested struct."""
+    fmt = _sql_text(PAYLOAD_TIME_FORMAT)
+    return (
+        f"named_struct('activityTypeDTO', named_struct('typeKey', {_sql_text(type_key)}), "
+        f"'accessControlRuleDTO', named_struct('typeId', {int(ACCESS_TYPE_ID)}, 'typeKey', {_sql_text(ACCESS_TYPE_KEY)}), "
+        f"'timeZoneUnitDTO', named_struct('unitKey', {_sql_text(tz)}), "
+        "'activityName', summary, "
+        "'metadataDTO', named_struct('autoCalcCalories', false), "
+        f"'summaryDTO', named_struct('startTimeLocal', date_format(start_local, {fmt}), "
+        "'distance', 0.0D, 'duration', CAST(duration_s AS DOUBLE), 'calories', CAST(final_calories AS DOUBLE)))"
+    )
 
 
 def payload(tz: str = DEFAULT_TZ, type_key: str = ACTIVITY_TYPE_KEY) -> Column:
     """The manual-activity document sent for a session, as a nested struct."""
-    return F.struct(
-        F.struct(F.lit(type_key).alias("typeKey")).alias("activityTypeDTO"),
-        F.struct(
-            F.lit(ACCESS_TYPE_ID).cast("int").alias("typeId"), F.lit(ACCESS_TYPE_KEY).alias("typeKey")
-        ).alias("accessControlRuleDTO"),
-        F.struct(F.lit(tz).alias("unitKey")).alias("timeZoneUnitDTO"),
-        F.col("summary").alias("activityName"),
-        F.struct(F.lit(False).alias("autoCalcCalories")).alias("metadataDTO"),
-        F.struct(
-            F.date_format("start_local", PAYLOAD_TIME_FORMAT).alias("startTimeLocal"),
-            F.lit(0.0).alias("distance"),
-            F.col("duration_s").cast("double").alias("duration"),
-            F.col("final_calories").cast("double").alias("calories"),
-        ).alias("summaryDTO"),
-    )
+    return F.expr(payload_sql(tz, type_key))
 
 
 SESSION_COLUMNS = [
@@ -429,11 +439,13 @@ def sync_sessions(
     weights = weight_by_day(weight_docs.where(F.col("calendarDate") <= F.lit(hi.date() + dt.timedelta(days=1))))
     docs = stress_docs.where(F.col("calendarDate") >= F.lit(lo.date() - dt.timedelta(days=1)))
     s = with_post_session_stress(attach_weight(s, weights), docs, same_day_only=same_day_only)
-    mult, band = intensity(F.col("sample_count"), F.col("mean_stress"))
-    s = s.withColumn("multiplier", mult).withColumn("band", band)
-    s = s.withColumn("base_calories", base_calories(F.col("kind"), F.col("minutes"), F.col("weight_kg")))
-    s = s.withColumn("final_calories", (F.col("base_calories") * F.col("multiplier")).cast("long"))
-    return s.withColumn("payload", payload(tz))
+    mult, band = intensity_sql("sample_count", "mean_stress")
+    s = s.selectExpr(
+        "*", f"{mult} AS multiplier", f"{band} AS band",
+        f"{base_calories_sql('kind', 'minutes', 'weight_kg')} AS base_calories",
+    )
+    s = s.selectExpr("*", "CAST(base_calories * multiplier AS BIGINT) AS final_calories")
+    return s.selectExpr("*", f"{payload_sql(tz)} AS payload")
 
 
 def flat_payload(sessions: DataFrame) -> DataFrame:

@@ -116,14 +116,14 @@ def post_session_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_session_stress_two_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-session stress when the window may cross into the next day."""
     s = ops.post_session_stress(_sessions(spark, data_dir), read_stress_docs(spark, data_dir), same_day_only=False)
-    mult, _ = ops.intensity(F.col("sample_count"), F.col("mean_stress"))
+    mult, _ = ops.intensity("sample_count", "mean_stress")
     return s.withColumn("multiplier", mult)
 
 
 def stress_intensity_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intensity band and multiplier per session."""
     s = ops.post_session_stress(_sessions(spark, data_dir), read_stress_docs(spark, data_dir))
-    mult, band = ops.intensity(F.col("sample_count"), F.col("mean_stress"))
+    mult, band = ops.intensity("sample_count", "mean_stress")
     return s.select("athlete_id", "event_id", band.alias("band"), mult.alias("multiplier"))
 
 
@@ -138,7 +138,7 @@ def session_base_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ops.attach_weight(_sessions(spark, data_dir), ops.weight_by_day(read_weight_docs(spark, data_dir)))
     return s.select(
         "athlete_id", "event_id", "kind", "minutes", "weight_kg",
-        ops.base_calories(F.col("kind"), F.col("minutes"), F.col("weight_kg")).alias("base_calories"),
+        ops.base_calories("kind", "minutes", "weight_kg").alias("base_calories"),
     )
 
 
