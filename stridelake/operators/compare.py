@@ -86,21 +86,16 @@ def with_delta(pairs: DataFrame) -> DataFrame:
 
 
 def _align(long: DataFrame, key: list[str], y1: int, y2: int) -> DataFrame:
-    """Put both years' values of each (key, metric) side by side (J7)."""
+    """Put both years' values of each (key, metric) side by side."""
     return long.groupBy(*key, "metric").agg(
-        F.max(F.when(F.col("year") == y1, F.col("value"))).alias("value1"),
-        F.max(F.when(F.col("year") == y2, F.col("value"))).alias("value2"),
+        F.expr(f"max(CASE WHEN year = {int(y1)} THEN value END) AS value1"),
+        F.expr(f"max(CASE WHEN year = {int(y2)} THEN value END) AS value2"),
     )
 
 
 def _unpivot(df: DataFrame, key: list[str], metrics: list[tuple[str, str]]) -> DataFrame:
-    rows = F.array(
-        *[
-            F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value"))
-            for name, col in metrics
-        ]
-    )
-    return df.select(*key, F.inline(rows))
+    rows = ", ".join(f"named_struct('metric', '{name}', 'value', CAST({col} AS DOUBLE))" for name, col in metrics)
+    return df.selectExpr(*key, f"inline(array({rows}))")
 
 
 def core_year_stats(activities: DataFrame, years) -> DataFrame:

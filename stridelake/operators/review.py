@@ -66,13 +66,7 @@ _RUN_KEY_SCALE = 1_000_000
 _RUN_KEY_OFFSET = 500_000
 
 
-def _run_key(length: Column, start: Column) -> Column:
-    return length.cast("long") * _RUN_KEY_SCALE + (
-        F.lit(_RUN_KEY_SCALE - 1 - _RUN_KEY_OFFSET) - F.unix_date(start)
-    )
-
-
-def day_stats(days: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def day_stats(days: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """Rest days and both streaks per athlete-year from its distinct active dates.
 
     Consecutive dates share ``date - row_number``, which labels each run of
@@ -81,44 +75,39 @@ def day_stats(days: DataFrame, extra: dict[str, Column] | None = None) -> DataFr
     Both windows run over one athlete-year's dates, at most 366 rows, and the
     second needs no new shuffle because it refines the first's partitioning.
 
-    ``extra`` maps names to further aggregates over the day rows (for example
-    yearly totals of per-day sums); they are computed in the same final
-    aggregation, which reuses the windows' partitioning.
+    ``extra`` maps names to further SQL aggregates over the day rows (for
+    example yearly totals of per-day sums); they are computed in the same
+    final aggregation, which reuses the windows' partitioning.
     """
     extra = extra or {}
-    w = Window.partitionBy(*KEY).orderBy("date")
-    d = days.select(
-        "*",
-        F.date_sub("date", F.row_number().over(w)).alias("island"),
-        F.lag("date").over(w).alias("prev"),
+    w = "OVER (PARTITION BY athlete_id, year ORDER BY date)"
+    d = days.selectExpr(
+        "*", f"date_sub(date, row_number() {w}) AS island", f"lag(date) {w} AS prev"
+    )
+    run = "OVER (PARTITION BY athlete_id, year, island)"
+    d = d.selectExpr("*", f"count(1) {run} AS run_len", f"min(date) {run} AS run_start")
+    run_key = (
+        f"CAST(run_len AS BIGINT) * {_RUN_KEY_SCALE} + ({_RUN_KEY_SCALE - 1 - _RUN_KEY_OFFSET} - unix_date(run_start))"
     )
-    run = Window.partitionBy(*KEY, "island")
-    d = d.select("*", F.count(F.lit(1)).over(run).alias("run_len"), F.min("date").over(run).alias("run_start"))
-    gap = F.when(
-        F.col("prev").isNull(), F.datediff("date", year_start(F.col("year")))
-    ).otherwise(F.datediff("date", "prev") - 1)
     stats = d.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("active_days"),
-        F.max(gap).alias("inner_gap"),
-        F.max("date").alias("last_date"),
-        F.max(_run_key(F.col("run_len"), F.col("run_start"))).alias("best"),
-        *[c.alias(n) for n, c in extra.items()],
+        F.expr("count(1) AS active_days"),
+        F.expr(
+            "max(CASE WHEN prev IS NULL THEN datediff(date, make_date(year, 1, 1)) "
+            "ELSE datediff(date, prev) - 1 END) AS inner_gap"
+        ),
+        F.expr("max(date) AS last_date"),
+        F.expr(f"max({run_key}) AS best"),
+        *[F.expr(f"{c} AS {n}") for n, c in extra.items()],
     )
-    diy = days_in_year(F.col("year"))
-    return stats.select(
+    diy = "dayofyear(make_date(year, 12, 31))"
+    return stats.selectExpr(
         *KEY,
-        diy.cast("int").alias("days_in_year"),
-        F.col("active_days").cast("int").alias("active_days"),
-        (diy - F.col("active_days")).cast("int").alias("rest_days"),
-        F.expr(f"best div {_RUN_KEY_SCALE}").cast("int").alias("active_streak"),
-        F.date_from_unix_date(
-            F.lit(_RUN_KEY_SCALE - 1 - _RUN_KEY_OFFSET) - F.expr(f"best % {_RUN_KEY_SCALE}")
-        ).alias("streak_start"),
-        F.greatest(
-            F.col("inner_gap"), F.datediff(year_end(F.col("year")), F.col("last_date"))
-        )
-        .cast("int")
-        .alias("rest_streak"),
+        f"CAST({diy} AS INT) AS days_in_year",
+        "CAST(active_days AS INT) AS active_days",
+        f"CAST({diy} - active_days AS INT) AS rest_days",
+        f"CAST(best div {_RUN_KEY_SCALE} AS INT) AS active_streak",
+        f"date_from_unix_date({_RUN_KEY_SCALE - 1 - _RUN_KEY_OFFSET} - best % {_RUN_KEY_SCALE}) AS streak_start",
+        "CAST(greatest(inner_gap, datediff(make_date(year, 12, 31), last_date)) AS INT) AS rest_streak",
         *extra,
     )
 
@@ -128,42 +117,37 @@ def day_stats(days: DataFrame, extra: dict[str, Column] | None = None) -> DataFr
 # --------------------------------------------------------------------------
 
 
-def _record(value: Column, when: Column | None = None, *extra: Column) -> Column:
-    """Aggregate picking the row with the greatest ``value``.
+def _record(value: str, when: str | None = None, extra: str = "") -> str:
+    """SQL aggregate picking the row with the greatest ``value``.
 
     Ties go to the earliest start, then the lowest activity id. It is a plain
     ``min`` over a struct, so it combines map-side like any other aggregate.
     """
-    s = F.struct(
-        (-value).alias("neg"),
-        F.col("start_time").alias("start_time"),
-        F.col("activity_id").alias("activity_id"),
-        F.col("date").alias("date"),
-        F.col("sport").alias("sport"),
-        *extra,
+    s = (
+        f"named_struct('neg', -({value}), 'start_time', start_time, 'activity_id', activity_id, "
+        f"'date', date, 'sport', sport{extra})"
     )
-    return F.min(F.when(when, s)) if when is not None else F.min(s)
+    return f"min(CASE WHEN {when} THEN {s} END)" if when else f"min({s})"
+
+
+def long_ride_sql(min_km: float = 50.0) -> str:
+    keys = ", ".join(f"'{k}'" for k in RIDE_TYPE_KEYS)
+    return f"type_key IN ({keys}) AND distance_m >= {float(min_km) * 1000.0!r}D"
 
 
 def is_long_ride(min_km: float = 50.0) -> Column:
-    return F.col("type_key").isin(list(RIDE_TYPE_KEYS)) & (
-        F.col("distance_m") >= F.lit(min_km * 1000.0)
-    )
+    return F.expr(long_ride_sql(min_km))
 
 
 def highlight_columns(min_km: float = 50.0) -> list[Column]:
     return [
-        _record(F.col("duration_hours"), F.col("duration_hours").isNotNull()).alias(
-            "longest"
+        F.expr(_record("duration_hours", "duration_hours IS NOT NULL") + " AS longest"),
+        F.expr(_record("distance_km") + " AS farthest"),
+        F.expr(_record("calories") + " AS most_calories"),
+        F.expr(
+            _record("coalesce(speed_ms, 0.0D)", long_ride_sql(min_km), ", 'km', distance_km, 'speed_kmh', speed_kmh")
+            + " AS fastest_ride"
         ),
-        _record(F.col("distance_km")).alias("farthest"),
-        _record(F.col("calories")).alias("most_calories"),
-        _record(
-            F.coalesce(F.col("speed_ms"), F.lit(0.0)),
-            is_long_ride(min_km),
-            F.col("distance_km").alias("km"),
-            F.col("speed_kmh").alias("speed_kmh"),
-        ).alias("fastest_ride"),
     ]
 
 
@@ -213,25 +197,25 @@ def daily_summary(activities: DataFrame, highlights: bool = False) -> DataFrame:
     the year's records exactly.
     """
     aggs = [
-        F.count(F.lit(1)).alias("n"),
-        sum0("duration_s").alias("seconds"),
-        sum0("distance_m").alias("metres"),
-        sum0("elevation_raw").alias("elevation"),
-        sum0("calories_raw").alias("kcal"),
+        F.expr("count(1) AS n"),
+        F.expr("coalesce(sum(duration_s), 0.0D) AS seconds"),
+        F.expr("coalesce(sum(distance_m), 0.0D) AS metres"),
+        F.expr("coalesce(sum(elevation_raw), 0.0D) AS elevation"),
+        F.expr("coalesce(sum(calories_raw), 0.0D) AS kcal"),
     ]
     if highlights:
         aggs += highlight_columns()
     return activities.groupBy(*KEY, "date").agg(*aggs)
 
 
-def yearly_total_columns() -> dict[str, Column]:
+def yearly_total_columns() -> dict[str, str]:
     """Year totals rolled up from :func:`daily_summary` rows."""
     return {
-        "hours": F.sum("seconds") / 3600.0,
-        "activities": F.sum("n"),
-        "km": F.sum("metres") / 1000.0,
-        "elevation_m": F.sum("elevation"),
-        "calories": F.sum("kcal"),
+        "hours": "sum(seconds) / 3600.0D",
+        "activities": "sum(n)",
+        "km": "sum(metres) / 1000.0D",
+        "elevation_m": "sum(elevation)",
+        "calories": "sum(kcal)",
     }
 
 
@@ -243,7 +227,7 @@ def year_review_detail(activities: DataFrame) -> DataFrame:
     so the whole summary needs no join.
     """
     daily = daily_summary(activities, highlights=True)
-    records = {c: F.min(c) for c in ("longest", "farthest", "most_calories", "fastest_ride")}
+    records = {c: f"min({c})" for c in ("longest", "farthest", "most_calories", "fastest_ride")}
     return day_stats(daily, {**yearly_total_columns(), **records})
 
 
