@@ -8,9 +8,24 @@ from pyspark.sql import functions as F
 INFINITE_CHANGE = "+∞%"
 
 
-def delta_pct(value1: Column, value2: Column) -> Column:
-    """``(value2 - value1) / value1 * 100``; null for a zero or null base."""
-    return F.try_divide(value2 - value1, F.when(value1 != 0, value1)) * F.lit(100.0)
+def delta_pct_sql(value1: str, value2: str) -> str:
+    """``(value2 - value1) / value1 * 100``; null for a zero or null base (SQL)."""
+    return f"try_divide({value2} - {value1}, CASE WHEN {value1} != 0 THEN {value1} END) * 100.0D"
+
+
+def fixed_sql(value: str, decimals: int, thousands: bool = False) -> str:
+    text = f"format_number({value}, {int(decimals)})"
+    return text if thousands else f"replace({text}, ',', '')"
+
+
+def delta_label_sql(value1: str, value2: str) -> str:
+    """One-decimal change label with ``+`` only for a rise; ``+∞%`` for a zero base (SQL)."""
+    pct = delta_pct_sql(value1, value2)
+    return (
+        f"CASE WHEN {value1} = 0 THEN '{INFINITE_CHANGE}' "
+        f"WHEN {pct} > 0 THEN concat('+', {fixed_sql(pct, 1)}, '%') "
+        f"ELSE concat({fixed_sql(pct, 1)}, '%') END"
+    )
 
 
 def fixed(value: Column, decimals: int, thousands: bool = False) -> Column:
@@ -21,13 +36,3 @@ def fixed(value: Column, decimals: int, thousands: bool = False) -> Column:
     """
     text = F.format_number(value, decimals)
     return text if thousands else F.regexp_replace(text, ",", "")
-
-
-def delta_label(value1: Column, value2: Column) -> Column:
-    """One-decimal change label with ``+`` only for a rise; ``+∞%`` for a zero base."""
-    pct = delta_pct(value1, value2)
-    return (
-        F.when(value1 == 0, F.lit(INFINITE_CHANGE))
-        .when(pct > 0, F.concat(F.lit("+"), fixed(pct, 1), F.lit("%")))
-        .otherwise(F.concat(fixed(pct, 1), F.lit("%")))
-    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.functions.labels import delta_label, delta_pct
+from stridelake.functions.labels import delta_label_sql, delta_pct_sql
 from stridelake.functions.sports import OTHER, RIDE_TYPE_KEYS
 from stridelake.operators.activities import KEY, select_years, sum0
 from stridelake.operators.review import (
@@ -68,8 +68,8 @@ def _in_both_years(per_year: DataFrame) -> DataFrame:
     ``per_year`` is already aggregated (a few rows per athlete), so the window
     over each athlete is small whatever the athlete's raw volume.
     """
-    present = F.size(F.collect_set("year").over(Window.partitionBy("athlete_id")))
-    return per_year.withColumn("_years", present).where(F.col("_years") == 2).drop("_years")
+    marked = per_year.selectExpr("*", "size(collect_set(year) OVER (PARTITION BY athlete_id)) AS _years")
+    return marked.where("_years = 2").drop("_years")
 
 
 def require_both_years(df: DataFrame, athletes: DataFrame) -> DataFrame:
@@ -79,9 +79,10 @@ def require_both_years(df: DataFrame, athletes: DataFrame) -> DataFrame:
 
 def with_delta(pairs: DataFrame) -> DataFrame:
     """Add the percent change and its label to ``value1``/``value2`` rows."""
-    v1, v2 = F.col("value1"), F.col("value2")
-    return pairs.withColumn("delta_pct", delta_pct(v1, v2)).withColumn(
-        "label", delta_label(v1, v2)
+    return pairs.selectExpr(
+        "*",
+        f"{delta_pct_sql('value1', 'value2')} AS delta_pct",
+        f"{delta_label_sql('value1', 'value2')} AS label",
     )
 
 
@@ -121,20 +122,19 @@ def year_comparison(activities: DataFrame, y1: int, y2: int) -> DataFrame:
 def sport_year_metrics(activities: DataFrame) -> DataFrame:
     """Hours, count, mean hours, km, elevation and calories per sport and year."""
     g = activities.groupBy(*KEY, "sport").agg(
-        sum0("duration_s").alias("seconds"),
-        F.count(F.lit(1)).alias("activities"),
-        sum0("distance_m").alias("metres"),
-        sum0("elevation_raw").alias("elevation_m"),
-        sum0("calories_raw").alias("calories"),
+        F.expr("coalesce(sum(duration_s), 0.0D) AS seconds"),
+        F.expr("count(1) AS activities"),
+        F.expr("coalesce(sum(distance_m), 0.0D) AS metres"),
+        F.expr("coalesce(sum(elevation_raw), 0.0D) AS elevation_m"),
+        F.expr("coalesce(sum(calories_raw), 0.0D) AS calories"),
     )
-    hours = F.col("seconds") / 3600.0
-    return g.select(
+    return g.selectExpr(
         *KEY,
         "sport",
-        hours.alias("hours"),
+        "seconds / 3600.0D AS hours",
         "activities",
-        F.coalesce(F.try_divide(hours, F.col("activities")), F.lit(0.0)).alias("avg_hours"),
-        (F.col("metres") / 1000.0).alias("km"),
+        "coalesce(try_divide(seconds / 3600.0D, activities), 0.0D) AS avg_hours",
+        "metres / 1000.0D AS km",
         "elevation_m",
         "calories",
         "seconds",
@@ -147,20 +147,16 @@ def _both_year_sport_metrics(activities: DataFrame, y1: int, y2: int) -> DataFra
     return _in_both_years(metrics)
 
 
+_RANK = "row_number() OVER (PARTITION BY athlete_id ORDER BY hours DESC, sport ASC)"
+
+
 def top_sports(activities: DataFrame, y1: int, y2: int, k: int = 5) -> DataFrame:
     """Up to ``k`` sports with most hours over both years; ties by label."""
     y1, y2 = check_years(y1, y2)
     m = _both_year_sport_metrics(activities, y1, y2)
-    combined = m.groupBy("athlete_id", "sport").agg(
-        (F.sum("seconds") / 3600.0).alias("hours")
-    )
-    w = Window.partitionBy("athlete_id").orderBy(F.desc("hours"), F.asc("sport"))
-    ranked = combined.withColumn("rank", F.row_number().over(w)).where(
-        F.col("rank") <= k
-    )
-    return ranked.select(
-        "athlete_id", F.col("rank").cast("int").alias("rank"), "sport", "hours"
-    )
+    combined = m.groupBy("athlete_id", "sport").agg(F.expr("sum(seconds) / 3600.0D AS hours"))
+    ranked = combined.selectExpr("*", f"{_RANK} AS rank").where(f"rank <= {int(k)}")
+    return ranked.selectExpr("athlete_id", "CAST(rank AS INT) AS rank", "sport", "hours")
 
 
 def top_sport_comparison(activities: DataFrame, y1: int, y2: int, k: int = 5) -> DataFrame:
@@ -171,27 +167,18 @@ def top_sport_comparison(activities: DataFrame, y1: int, y2: int, k: int = 5) ->
     """
     y1, y2 = check_years(y1, y2)
     m = _both_year_sport_metrics(activities, y1, y2)
+    fields = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for _, c in SPORT_METRICS)
     combined = m.groupBy("athlete_id", "sport").agg(
-        (F.sum("seconds") / 3600.0).alias("hours"),
-        *[
-            F.max(F.when(F.col("year") == y, F.struct(*[F.col(c).cast("double").alias(c) for _, c in SPORT_METRICS]))).alias(f"y{i}")
-            for i, y in ((1, y1), (2, y2))
-        ],
+        F.expr("sum(seconds) / 3600.0D AS hours"),
+        *[F.expr(f"max(CASE WHEN year = {y} THEN named_struct({fields}) END) AS y{i}") for i, y in ((1, y1), (2, y2))],
     )
-    w = Window.partitionBy("athlete_id").orderBy(F.desc("hours"), F.asc("sport"))
-    ranked = combined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("metric"),
-                F.coalesce(F.col(f"y1.{c}"), F.lit(0.0)).alias("value1"),
-                F.coalesce(F.col(f"y2.{c}"), F.lit(0.0)).alias("value2"),
-            )
-            for name, c in SPORT_METRICS
-        ]
+    ranked = combined.selectExpr("*", f"{_RANK} AS rank").where(f"rank <= {int(k)}")
+    rows = ", ".join(
+        f"named_struct('metric', '{name}', 'value1', coalesce(y1.{c}, 0.0D), 'value2', coalesce(y2.{c}, 0.0D))"
+        for name, c in SPORT_METRICS
     )
-    long = ranked.select("athlete_id", "sport", F.col("rank").cast("int").alias("rank"), F.inline(rows))
-    kept = long.where(F.col("value1") + F.col("value2") > 0)
+    long = ranked.selectExpr("athlete_id", "sport", "CAST(rank AS INT) AS rank", f"inline(array({rows}))")
+    kept = long.where("value1 + value2 > 0")
     return with_delta(kept).select(
         "athlete_id", "sport", "rank", "metric", "value1", "value2", "delta_pct", "label"
     )
