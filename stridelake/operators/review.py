@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.sports import OTHER, RIDE_TYPE_KEYS
-from stridelake.functions.timeparts import (
-    MICROS_PER_HOUR,
-    days_in_year,
-    ntz_from_micros,
-    ntz_micros,
-    year_end,
-    year_start,
-)
+from stridelake.functions.timeparts import MICROS_PER_HOUR
 from stridelake.operators.activities import KEY, hours_sum, km_sum, sum0
 
 RESTING_KCAL = 2450.0
@@ -315,20 +308,10 @@ def dense_days(daily: DataFrame, value: str, key: list[str] = KEY) -> DataFrame:
     the result stays partitioned by the athlete-year.
     """
     per_year = daily.groupBy(*key).agg(
-        F.map_from_entries(F.collect_list(F.struct("date", value))).alias("m")
-    )
-    d = per_year.select(
-        *key,
-        "m",
-        F.explode(F.sequence(year_start(F.col("year")), year_end(F.col("year")))).alias(
-            "date"
-        ),
-    )
-    return d.select(
-        *key,
-        "date",
-        F.coalesce(F.try_element_at("m", F.col("date")), F.lit(0.0)).alias(value),
+        F.expr(f"map_from_entries(collect_list(named_struct('date', date, 'v', {value}))) AS m")
     )
+    d = per_year.selectExpr(*key, "m", "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date")
+    return d.selectExpr(*key, "date", f"coalesce(try_element_at(m, date), 0.0D) AS {value}")
 
 
 def calorie_trend(
@@ -341,11 +324,9 @@ def calorie_trend(
     """
     daily = daily_calories(activities).withColumnRenamed("calories", "active")
     dense = dense_days(daily, "active")
-    w = Window.partitionBy(*KEY).orderBy("date").rowsBetween(-(days - 1), 0)
-    total = F.col("active") + F.lit(resting)
-    return dense.select(
-        *KEY, "date", "active", total.alias("total")
-    ).withColumn("trend_14d", F.avg("total").over(w))
+    totals = dense.selectExpr(*KEY, "date", "active", f"active + {float(resting)!r}D AS total")
+    w = f"OVER (PARTITION BY athlete_id, year ORDER BY date ROWS BETWEEN {int(days) - 1} PRECEDING AND CURRENT ROW)"
+    return totals.selectExpr("*", f"avg(total) {w} AS trend_14d")
 
 
 # --------------------------------------------------------------------------
@@ -362,32 +343,26 @@ def split_by_hour(activities: DataFrame) -> DataFrame:
     1970, hour 0, was a Thursday). The year stays the start's year. Null or
     non-positive durations give no pieces.
     """
-    h = F.lit(MICROS_PER_HOUR)
-    s = ntz_micros(F.col("start_time"))
-    e = s + F.round(F.col("duration_s") * F.lit(1e6)).cast("long")
-    spans = activities.where(F.col("duration_s") > 0).select(
-        "athlete_id", "activity_id", "year", s.alias("s"), e.alias("e")
-    ).where(F.col("e") > F.col("s"))
-    first_hour = F.expr(f"s div {MICROS_PER_HOUR}")
-    last_hour = F.expr(f"(e - 1) div {MICROS_PER_HOUR}")
-    pieces = spans.select(
-        "athlete_id",
-        "activity_id",
-        "year",
-        "s",
-        "e",
-        F.explode(F.sequence(first_hour, last_hour)).alias("h"),
+    h = MICROS_PER_HOUR
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    spans = activities.where("duration_s > 0").selectExpr(
+        "athlete_id", "activity_id", "year",
+        f"timestampdiff(MICROSECOND, {epoch}, start_time) AS s",
+        f"timestampdiff(MICROSECOND, {epoch}, start_time) + CAST(round(duration_s * 1000000.0D) AS BIGINT) AS e",
+    ).where("e > s")
+    pieces = spans.selectExpr(
+        "athlete_id", "activity_id", "year", "s", "e", f"explode(sequence(s div {h}, (e - 1) div {h})) AS h"
     )
-    lo = F.greatest(F.col("s"), F.col("h") * h)
-    hi = F.least(F.col("e"), (F.col("h") + 1) * h)
-    return pieces.select(
+    lo = f"greatest(s, h * {h})"
+    hi = f"least(e, (h + 1) * {h})"
+    return pieces.selectExpr(
         "athlete_id",
         "activity_id",
         "year",
-        ntz_from_micros(lo).alias("piece_start"),
-        F.expr("pmod(h div 24 + 3, 7)").cast("int").alias("weekday"),
-        F.expr("pmod(h, 24)").cast("int").alias("hour"),
-        ((hi - lo) / F.lit(float(MICROS_PER_HOUR))).alias("hours"),
+        f"timestampadd(MICROSECOND, {lo}, {epoch}) AS piece_start",
+        "CAST(pmod(h div 24 + 3, 7) AS INT) AS weekday",
+        "CAST(pmod(h, 24) AS INT) AS hour",
+        f"({hi} - {lo}) / {float(h)!r}D AS hours",
     )
 
 
@@ -397,18 +372,14 @@ def _cell_maps(pieces: DataFrame) -> DataFrame:
     Pieces are first summed per cell (partial aggregation bounds the shuffle),
     then each athlete-year's at most 168 cells are gathered into one map.
     """
-    cells = pieces.groupBy(*KEY, "weekday", "hour").agg(F.sum("hours").alias("hours"))
+    cells = pieces.groupBy(*KEY, "weekday", "hour").agg(F.expr("sum(hours) AS hours"))
     return cells.groupBy(*KEY).agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct((F.col("weekday") * 24 + F.col("hour")).alias("cell"), "hours")
-            )
-        ).alias("m")
+        F.expr("map_from_entries(collect_list(named_struct('cell', weekday * 24 + hour, 'hours', hours))) AS m")
     )
 
 
-def _weekday_present(weekday: Column) -> Column:
-    return F.exists(F.map_keys("m"), lambda k: F.floor(k / 24) == weekday)
+def _present_sql(weekday: str) -> str:
+    return f"exists(map_keys(m), k -> k div 24 = {weekday})"
 
 
 def weekday_hour_heatmap(activities: DataFrame) -> DataFrame:
@@ -418,35 +389,25 @@ def weekday_hour_heatmap(activities: DataFrame) -> DataFrame:
     without any.
     """
     m = _cell_maps(split_by_hour(activities))
-    grid = m.select(*KEY, "m", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("cell"))
-    weekday = F.floor(F.col("cell") / 24).cast("int")
-    value = F.when(
-        _weekday_present(weekday),
-        F.coalesce(F.try_element_at("m", F.col("cell")), F.lit(0.0)),
-    )
-    return grid.select(
+    grid = m.selectExpr(*KEY, "m", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS cell")
+    return grid.selectExpr(
         *KEY,
-        weekday.alias("weekday"),
-        (F.col("cell") % 24).cast("int").alias("hour"),
-        value.alias("hours"),
+        "CAST(cell div 24 AS INT) AS weekday",
+        "CAST(cell % 24 AS INT) AS hour",
+        f"CASE WHEN {_present_sql('cell div 24')} THEN coalesce(try_element_at(m, cell), 0.0D) END AS hours",
     )
 
 
 def weekday_hour_heatmap_wide(activities: DataFrame) -> DataFrame:
     """The heat map with one row per athlete-year and weekday, hours as columns."""
     m = _cell_maps(split_by_hour(activities))
-    rows = m.select(*KEY, "m", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
-    present = _weekday_present(F.col("weekday"))
+    rows = m.selectExpr(*KEY, "m", "explode(sequence(0, 6)) AS weekday")
+    present = _present_sql("weekday")
     hours = [
-        F.when(
-            present,
-            F.coalesce(
-                F.try_element_at("m", F.col("weekday") * 24 + F.lit(hh)), F.lit(0.0)
-            ),
-        ).alias(f"h{hh:02d}")
+        f"CASE WHEN {present} THEN coalesce(try_element_at(m, weekday * 24 + {hh}), 0.0D) END AS h{hh:02d}"
         for hh in range(24)
     ]
-    return rows.select(*KEY, F.col("weekday").cast("int").alias("weekday"), *hours)
+    return rows.selectExpr(*KEY, "CAST(weekday AS INT) AS weekday", *hours)
 
 
 # --------------------------------------------------------------------------
