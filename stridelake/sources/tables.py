@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from stridelake.sources import schemas
 
@@ -83,6 +84,14 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.SYNC_LEDGER)
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet ledger at ``path``; a ledger not written yet is empty."""
+    try:
+        return spark.read.schema(schemas.SYNC_LEDGER).parquet(path).select(*schemas.SYNC_LEDGER.fieldNames())
+    except AnalysisException:
+        return empty_ledger(spark)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` replacing only the partitions it contains.
 

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.plans import documents, ingest
-from stridelake.sources.tables import read_activity_exports, read_activity_records, read_ledger_json, write_partitioned
+from stridelake.sources.tables import (
+    read_activity_exports,
+    read_activity_records,
+    read_ledger,
+    read_ledger_json,
+    read_sync_ledger,
+    write_partitioned,
+)
 
 
 def test_json_exports_round_trip(spark, sf0001, scratch):
@@ -65,3 +72,10 @@ def test_documents_written_per_year(spark, sf0001, scratch):
     back = spark.read.text(os.path.join(scratch, "docs"), wholetext=True)
     assert back.count() >= 1
     assert back.where(F.col("value").contains("Year in Review")).count() == back.count()
+
+
+def test_absent_ledger_is_empty(spark, sf0001, scratch):
+    assert read_ledger(spark, os.path.join(scratch, "none")).count() == 0
+    path = os.path.join(scratch, "ledger")
+    read_sync_ledger(spark, sf0001).write.parquet(path)
+    assert read_ledger(spark, path).count() == read_sync_ledger(spark, sf0001).count()
