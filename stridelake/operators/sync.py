@@ -80,9 +80,13 @@ def calendar_events(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_instant(text: Column) -> Column:
-    """ISO-8601 instant with offset or ``Z``; empty or null text gives null."""
-    return F.when(F.length(text) > 0, F.to_timestamp(text))
+def instant_sql(text: str) -> str:
+    """ISO-8601 instant with offset or ``Z``; empty or null text gives null (SQL)."""
+    return f"CASE WHEN length({text}) > 0 THEN to_timestamp({text}) END"
+
+
+def parse_instant(text: str) -> Column:
+    return F.expr(instant_sql(text))
 
 
 def event_versions(events: DataFrame) -> DataFrame:
@@ -102,8 +106,8 @@ def event_versions(events: DataFrame) -> DataFrame:
         "athlete_id",
         "event_id",
         F.col("v.summary").alias("summary"),
-        parse_instant(F.col("v.start_raw")).alias("start_at"),
-        parse_instant(F.col("v.end_raw")).alias("end_at"),
+        parse_instant("v.start_raw").alias("start_at"),
+        parse_instant("v.end_raw").alias("end_at"),
         "first_seen",
         "listings",
     )
@@ -192,9 +196,7 @@ def listed_by(events: DataFrame, now: dt.datetime | None) -> DataFrame:
 def in_range(events: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Parse event times and keep events overlapping ``[lo, hi]``."""
     e = events.selectExpr(
-        "*",
-        "CASE WHEN length(start_raw) > 0 THEN to_timestamp(start_raw) END AS start_at",
-        "CASE WHEN length(end_raw) > 0 THEN to_timestamp(end_raw) END AS end_at",
+        "*", f"{instant_sql('start_raw')} AS start_at", f"{instant_sql('end_raw')} AS end_at"
     )
     return e.where((F.col("end_at") > _instant(lo)) & (F.col("start_at") < _instant(hi)))
 
@@ -233,7 +235,7 @@ def unsynced_sessions(
     then page id), then the earliest start and the smallest title.
     """
     e = listed_by(events, now)
-    e = e.where(F.expr(f"{has_keyword_sql('summary', keywords)} AND length(start_raw) > 0 AND length(end_raw) > 0"))
+    e = e.where(has_keyword("summary", keywords) & is_timed())
     e = in_range(e, lo, hi)
     return exclude_synced(_pick_version(e, earliest=True), ledger)
 
@@ -291,6 +293,7 @@ def _window_points(points: str, window_ms: int) -> str:
 
 
 def _summarize(points: str) -> list[Column]:
+    """Count and unweighted mean level of an array column of window points."""
     n = f"CAST(coalesce(size({points}), 0) AS BIGINT)"
     total = f"aggregate({points}, CAST(0 AS BIGINT), (acc, p) -> acc + get(p, 1))"
     return [
@@ -321,7 +324,9 @@ def with_post_session_stress(
         joined = sessions.join(
             docs.withColumnRenamed("_doc_date", "stress_date"), ["athlete_id", "stress_date"], "left"
         )
-        return joined.select(*sessions.columns, *_summarize(_window_points("_points", window_ms)))
+        # The window filter runs once per session; the summary reads its result.
+        pts = joined.select(*sessions.columns, F.expr(f"{_window_points('_points', window_ms)} AS _pts"))
+        return pts.select(*sessions.columns, *_summarize("_pts"))
     cols = [c for c in sessions.columns if c not in ("athlete_id", "event_id")]
     days = sessions.select(
         "athlete_id", "event_id", F.struct(*cols).alias("_s"), "end_at",
@@ -340,9 +345,8 @@ def with_post_session_stress(
     first = "coalesce(element_at(filter(_docs, d -> d._offset = 0), 1)._pts, array())"
     second = "coalesce(element_at(filter(_docs, d -> d._offset = 1), 1)._pts, array())"
     merged = f"concat({first}, filter({second}, p -> NOT array_contains({first}, p)))"
-    return per_session.select(
-        "athlete_id", "event_id", *[F.col(f"_s.{c}").alias(c) for c in cols], *_summarize(merged)
-    ).select(*sessions.columns, "sample_count", "mean_stress")
+    pts = per_session.select("athlete_id", "event_id", *[F.col(f"_s.{c}").alias(c) for c in cols], F.expr(f"{merged} AS _pts"))
+    return pts.select(*sessions.columns, *_summarize("_pts"))
 
 
 def post_session_stress(
