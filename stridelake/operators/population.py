@@ -67,29 +67,26 @@ def population_heatmap(activities: DataFrame, years: DataFrame | None = None) ->
 
     Every year with activities gets all 168 cells, 0 where nothing happened.
     ``years`` (one ``year`` column) may come from a cheaper scan, since the
-    set of years does not depend on repeated rows.
+    set of years does not depend on repeated rows. The zero grid is fed into
+    the same final aggregation as the per-athlete cells (a union, no join).
     """
     pieces = split_by_hour(activities)
     per_athlete = pieces.groupBy("year", "weekday", "hour", "athlete_id").agg(
-        F.sum("hours").alias("hours")
+        F.expr("sum(hours) AS hours")
     )
-    cells = per_athlete.groupBy("year", "weekday", "hour").agg(
-        F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("athletes")
-    )
-    years = (activities if years is None else years).select("year").distinct()
-    grid = years.select(
-        "year", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("cell")
-    ).select(
+    grid = (activities if years is None else years).select("year").distinct().selectExpr(
+        "year", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS cell"
+    ).selectExpr(
         "year",
-        F.floor(F.col("cell") / 24).cast("int").alias("weekday"),
-        (F.col("cell") % 24).cast("int").alias("hour"),
+        "CAST(cell div 24 AS INT) AS weekday",
+        "CAST(cell % 24 AS INT) AS hour",
+        "CAST(NULL AS BIGINT) AS athlete_id",
+        "0.0D AS hours",
     )
-    out = grid.join(cells, ["year", "weekday", "hour"], "left")
-    return out.select(
-        "year", "weekday", "hour",
-        F.coalesce(F.col("hours"), F.lit(0.0)).alias("hours"),
-        F.coalesce(F.col("athletes"), F.lit(0)).cast("bigint").alias("athletes"),
+    cells = per_athlete.unionByName(grid).groupBy("year", "weekday", "hour").agg(
+        F.expr("sum(hours) AS hours"), F.expr("count(athlete_id) AS athletes")
     )
+    return cells.select("year", "weekday", "hour", "hours", "athletes")
 
 
 def weekly_training_hours(activities: DataFrame) -> DataFrame:
