@@ -148,7 +148,7 @@ def synced_ids(ledger: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def sync_range(now: dt.datetime, start: str | None = None, end: str | None = None):
+def sync_range(now: dt.datetime | None, start: str | None = None, end: str | None = None):
     """Time range of a sync run as UTC instants.
 
     With both dates: ``start`` 00:00:00 to ``end`` 23:59:59 UTC. Otherwise,
@@ -159,6 +159,8 @@ def sync_range(now: dt.datetime, start: str | None = None, end: str | None = Non
         lo = dt.datetime.strptime(start, "%Y-%m-%d").replace(tzinfo=utc)
         hi = dt.datetime.strptime(end, "%Y-%m-%d").replace(hour=23, minute=59, second=59, tzinfo=utc)
         return lo, hi
+    if now is None:
+        raise ValueError("a sync run without both dates needs 'now'")
     now = now if now.tzinfo else now.replace(tzinfo=utc)
     return now - dt.timedelta(days=LOOKBACK_DAYS), now
 

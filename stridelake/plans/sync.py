@@ -249,7 +249,7 @@ def run_session_sync(
     lo, hi = ops.sync_range(now, start, end)
     return sync_batch(
         SyncStore(spark, store_dir),
-        ops.calendar_events(read_calendar_pages(spark, data_dir)).transform(lambda e: ops.listed_by(e, now)),
+        ops.calendar_events(read_calendar_pages(spark, data_dir)),
         read_weight_docs(spark, data_dir),
         read_stress_docs(spark, data_dir),
         read_sync_ledger(spark, data_dir),

@@ -101,6 +101,11 @@ def test_earliest_qualifying_version(spark):
     assert got == {"v": "Basketball neu", "u": "Basketball alt"}
 
 
+def test_range_needs_now_without_dates():
+    with pytest.raises(ValueError):
+        ops.sync_range(None, "2025-01-01", None)
+
+
 def test_seven_day_default_range():
     now = dt.datetime(2025, 3, 10, 12, tzinfo=UTC)
     assert ops.sync_range(now, "2025-01-01", None) == (now - dt.timedelta(days=7), now)
