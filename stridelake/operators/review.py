@@ -334,24 +334,26 @@ def calorie_trend(
 # --------------------------------------------------------------------------
 
 
-def split_by_hour(activities: DataFrame) -> DataFrame:
+def split_by_hour(activities: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut each activity's wall-clock span at full clock hours.
 
     Works in integer microseconds of wall-clock time: the span
     ``[s, e)`` is exploded over the clock hours it touches, and each piece is
     the overlap of the span with its hour. Weekday 0 is Monday (1 January
     1970, hour 0, was a Thursday). The year stays the start's year. Null or
-    non-positive durations give no pieces.
+    non-positive durations give no pieces. ``keep`` names further activity
+    columns carried onto each piece.
     """
     h = MICROS_PER_HOUR
+    keep = list(keep)
     epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
     spans = activities.where("duration_s > 0").selectExpr(
-        "athlete_id", "activity_id", "year",
+        "athlete_id", "activity_id", "year", *keep,
         f"timestampdiff(MICROSECOND, {epoch}, start_time) AS s",
         f"timestampdiff(MICROSECOND, {epoch}, start_time) + CAST(round(duration_s * 1000000.0D) AS BIGINT) AS e",
     ).where("e > s")
     pieces = spans.selectExpr(
-        "athlete_id", "activity_id", "year", "s", "e", f"explode(sequence(s div {h}, (e - 1) div {h})) AS h"
+        "athlete_id", "activity_id", "year", *keep, "s", "e", f"explode(sequence(s div {h}, (e - 1) div {h})) AS h"
     )
     lo = f"greatest(s, h * {h})"
     hi = f"least(e, (h + 1) * {h})"
@@ -359,6 +361,7 @@ def split_by_hour(activities: DataFrame) -> DataFrame:
         "athlete_id",
         "activity_id",
         "year",
+        *keep,
         f"timestampadd(MICROSECOND, {lo}, {epoch}) AS piece_start",
         "CAST(pmod(h div 24 + 3, 7) AS INT) AS weekday",
         "CAST(pmod(h, 24) AS INT) AS hour",
@@ -398,6 +401,16 @@ def weekday_hour_heatmap(activities: DataFrame) -> DataFrame:
     )
 
 
+def sport_heatmap(activities: DataFrame) -> DataFrame:
+    """Hours per athlete-year, sport, weekday and hour, for cells with training.
+
+    The time-of-day heat map split by sport; pieces are summed per cell with
+    partial aggregation, and empty cells have no row.
+    """
+    pieces = split_by_hour(activities, keep=("sport",))
+    return pieces.groupBy(*KEY, "sport", "weekday", "hour").agg(F.expr("sum(hours) AS hours"))
+
+
 def weekday_hour_heatmap_wide(activities: DataFrame) -> DataFrame:
     """The heat map with one row per athlete-year and weekday, hours as columns."""
     m = _cell_maps(split_by_hour(activities))

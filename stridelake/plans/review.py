@@ -90,6 +90,11 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.weekday_hour_heatmap(activities(spark, data_dir))
 
 
+def sport_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per sport on the weekday-by-hour grid (cells with training only)."""
+    return ops.sport_heatmap(activities(spark, data_dir))
+
+
 def weekday_hour_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours on the weekday-by-hour grid, one row per weekday."""
     return ops.weekday_hour_heatmap_wide(activities(spark, data_dir))

@@ -177,3 +177,8 @@ runs AS (
 )""", body="""
 SELECT athlete_id, year, streak_start, streak_end, CAST(n AS INTEGER) AS days FROM runs WHERE n >= 3
 """)
+
+SPORT_HEATMAP = with_ctes(ACTIVITIES_CTE, PIECES_CTE, body="""
+SELECT athlete_id, year, sport, weekday, hour, sum(hours) AS hours
+FROM pieces GROUP BY athlete_id, year, sport, weekday, hour
+""")

@@ -78,18 +78,18 @@ day_counts AS (
 # Pieces of each activity cut at clock hours, in wall-clock microseconds.
 PIECES_CTE = """
 spans AS (
-  SELECT athlete_id, activity_id, year,
+  SELECT athlete_id, activity_id, year, sport,
          epoch_us(start_time) AS s,
          epoch_us(start_time) + CAST(round(duration * 1e6) AS BIGINT) AS e
   FROM a WHERE duration > 0
 ),
 hrs AS (
-  SELECT athlete_id, activity_id, year, s, e,
+  SELECT athlete_id, activity_id, year, sport, s, e,
          unnest(range(s // 3600000000, (e - 1) // 3600000000 + 1)) AS h
   FROM spans WHERE e > s
 ),
 pieces AS (
-  SELECT athlete_id, activity_id, year,
+  SELECT athlete_id, activity_id, year, sport,
          make_timestamp(greatest(s, h * 3600000000)) AS piece_start,
          CAST(isodow(make_timestamp(greatest(s, h * 3600000000))) - 1 AS INTEGER) AS weekday,
          CAST(hour(make_timestamp(greatest(s, h * 3600000000))) AS INTEGER) AS hour,
