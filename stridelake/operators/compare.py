@@ -201,45 +201,34 @@ def sport_mix_shift(
     if other not in ("replace", "merge"):
         raise ValueError("other must be 'replace' or 'merge'")
     y1, y2 = check_years(y1, y2)
-    m = _both_year_sport_metrics(activities, y1, y2).select(*KEY, "sport", "hours")
-    share = F.try_divide(F.col("hours"), F.sum("hours").over(Window.partitionBy(*KEY)))
-    m = m.withColumn("share", share)
-    m = m.withColumn(
-        "kept",
-        F.coalesce(
-            F.max(F.col("share") >= threshold).over(Window.partitionBy("athlete_id", "sport")),
-            F.lit(False),
-        ),
+    m = _both_year_sport_metrics(activities, y1, y2).selectExpr(
+        *KEY, "sport", "hours",
+        "try_divide(hours, sum(hours) OVER (PARTITION BY athlete_id, year)) AS share",
+    )
+    m = m.selectExpr(
+        "*", f"coalesce(max(share >= {float(threshold)!r}D) OVER (PARTITION BY athlete_id, sport), false) AS kept"
     )
-    is_other = F.col("sport") == OTHER
     if other == "replace":
-        m = m.where(~(is_other & F.col("kept")))
-        label = F.when(F.col("kept"), F.col("sport")).otherwise(F.lit(OTHER))
+        m = m.where(f"NOT (sport = '{OTHER}' AND kept)")
+        label = f"CASE WHEN kept THEN sport ELSE '{OTHER}' END"
     else:
-        label = F.when(F.col("kept") & ~is_other, F.col("sport")).otherwise(F.lit(OTHER))
-    cells = m.groupBy(*KEY, label.alias("label")).agg(F.sum("hours").alias("hours"))
+        label = f"CASE WHEN kept AND sport != '{OTHER}' THEN sport ELSE '{OTHER}' END"
+    cells = m.groupBy(*KEY, F.expr(f"{label} AS label")).agg(F.expr("sum(hours) AS hours"))
     # Labels of an athlete are few (one per sport label at most), so they are
     # gathered per athlete and crossed with the two years by generators.
     per_athlete = cells.groupBy("athlete_id").agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(F.concat_ws("|", F.col("year").cast("string"), "label").alias("k"), "hours")
-            )
-        ).alias("m"),
-        F.array_union(F.collect_set("label"), F.array(F.lit(OTHER))).alias("labels"),
-    )
-    grid = per_athlete.select(
-        "athlete_id", "m", "labels", F.explode(F.array(F.lit(y1), F.lit(y2))).alias("year")
-    ).select("athlete_id", "year", "m", F.explode("labels").alias("sport"))
-    hours = F.coalesce(
-        F.try_element_at("m", F.concat_ws("|", F.col("year").cast("string"), F.col("sport"))),
-        F.lit(0.0),
+        F.expr("map_from_entries(collect_list(named_struct('k', concat_ws('|', CAST(year AS STRING), label), 'hours', hours))) AS m"),
+        F.expr(f"array_union(collect_set(label), array('{OTHER}')) AS labels"),
     )
-    out = grid.select("athlete_id", F.col("year").cast("int").alias("year"), "sport", hours.alias("hours"))
-    total = F.sum("hours").over(Window.partitionBy("athlete_id", "year"))
-    return out.withColumn(
-        "percent", F.try_divide(F.lit(100.0) * F.col("hours"), F.when(total != 0, total))
+    grid = per_athlete.selectExpr(
+        "athlete_id", "m", "labels", f"explode(array({int(y1)}, {int(y2)})) AS year"
+    ).selectExpr("athlete_id", "year", "m", "explode(labels) AS sport")
+    out = grid.selectExpr(
+        "athlete_id", "CAST(year AS INT) AS year", "sport",
+        "coalesce(try_element_at(m, concat_ws('|', CAST(year AS STRING), sport)), 0.0D) AS hours",
     )
+    total = "sum(hours) OVER (PARTITION BY athlete_id, year)"
+    return out.selectExpr("*", f"try_divide(100.0D * hours, CASE WHEN {total} != 0 THEN {total} END) AS percent")
 
 
 def workout_day_calories(activities: DataFrame, y1: int, y2: int) -> DataFrame:

@@ -251,17 +251,14 @@ def year_review(activities: DataFrame) -> DataFrame:
 
 def sport_hours(activities: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Summed seconds and hours per key and sport."""
-    return activities.groupBy(*key, "sport").agg(
-        sum0("duration_s").alias("seconds"),
-    ).withColumn("hours", F.col("seconds") / 3600.0)
+    g = activities.groupBy(*key, "sport").agg(F.expr("coalesce(sum(duration_s), 0.0D) AS seconds"))
+    return g.selectExpr("*", "seconds / 3600.0D AS hours")
 
 
 def sport_share(activities: DataFrame) -> DataFrame:
     """Hours per sport and their fraction of the athlete-year's hours."""
-    s = sport_hours(activities)
-    total = F.sum("hours").over(Window.partitionBy(*KEY))
-    return s.select(
-        *KEY, "sport", "hours", F.try_divide(F.col("hours"), total).alias("share")
+    return sport_hours(activities).selectExpr(
+        *KEY, "sport", "hours", "try_divide(hours, sum(hours) OVER (PARTITION BY athlete_id, year)) AS share"
     )
 
 
@@ -274,16 +271,11 @@ def sport_distribution(
     all no share reaches the threshold and everything is reported as Other.
     """
     shares = sport_share(activities)
-    label = F.when(F.col("share") >= threshold, F.col("sport")).otherwise(F.lit(OTHER))
-    merged = shares.groupBy(*KEY, label.alias("sport")).agg(
-        F.sum("hours").alias("hours")
-    )
-    total = F.sum("hours").over(Window.partitionBy(*KEY))
-    return merged.select(
-        *KEY,
-        "sport",
-        "hours",
-        F.try_divide(F.lit(100.0) * F.col("hours"), total).alias("percent"),
+    label = f"CASE WHEN share >= {float(threshold)!r}D THEN sport ELSE '{OTHER}' END AS sport"
+    merged = shares.groupBy(*KEY, F.expr(label)).agg(F.expr("sum(hours) AS hours"))
+    return merged.selectExpr(
+        *KEY, "sport", "hours",
+        "try_divide(100.0D * hours, sum(hours) OVER (PARTITION BY athlete_id, year)) AS percent",
     )
 
 
