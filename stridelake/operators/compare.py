@@ -102,9 +102,13 @@ def _unpivot(df: DataFrame, key: list[str], metrics: list[tuple[str, str]]) -> D
 def core_year_stats(activities: DataFrame, years) -> DataFrame:
     """Totals, rest days and both streaks per athlete-year of ``years``.
 
-    Computed in one pass over per-day rows (see :func:`day_stats`).
+    Computed in one pass over per-day rows (see :func:`day_stats`). The day
+    rows (at most 366 per athlete and year, however many activities) are
+    hash-partitioned by athlete alone, which serves the per-athlete-year
+    windows and the later per-athlete alignment of the two years with a
+    single shuffle.
     """
-    daily = daily_summary(select_years(activities, years))
+    daily = daily_summary(select_years(activities, years)).repartition("athlete_id")
     return day_stats(daily, yearly_total_columns())
 
 
