@@ -123,6 +123,9 @@ def comparison_documents(activities: DataFrame, y1: int, y2: int) -> DataFrame:
     Lines are produced as ``(position, text)`` rows from the core and
     per-sport comparisons and gathered per athlete; an athlete has a bounded
     number of lines (8 core metrics, 5 sports of at most 6 metrics, headers).
+    Headers are added to that bounded array in the final projection, and each
+    sport's heading is emitted with its metric rows and de-duplicated there,
+    so each comparison is computed once.
     """
     header = f"| Metric | {y1} | {y2} | Delta |"
     rule = "| :--- | :--- | :--- | :--- |"
@@ -135,29 +138,16 @@ def comparison_documents(activities: DataFrame, y1: int, y2: int) -> DataFrame:
         F.when(i < 5, F.lit(10) + i).otherwise(F.lit(25) + i).alias("pos"),
         F.concat(F.lit("| **"), label, F.lit("** | "), v1, F.lit(" | "), v2, F.lit(" | "), F.col("label"), F.lit(" |")).alias("line"),
     )
-    athletes = core.select("athlete_id").distinct()
-    fixed_lines = athletes.select(
-        "athlete_id",
-        F.inline(F.array(*[
-            F.struct(F.lit(p).alias("pos"), F.lit(t).alias("line")) for p, t in [
-                (0, f"# Year over Year Comparison: {y1} vs {y2}"), (1, ""), (2, "## YoY Core Metrics"), (3, ""),
-                (4, header), (5, rule), (20, ""), (21, "## Consistency & Recovery"), (22, ""),
-                (23, header), (24, rule), (40, ""), (41, "## YoY Metrics by Top 5 Disciplines"), (42, ""),
-            ]
-        ])),
-    )
     sports = top_sport_comparison(activities, y1, y2)
     slabel, s1 = _display(F.col("metric"), F.col("value1"), SPORT_DISPLAY)
     _, s2 = _display(F.col("metric"), F.col("value2"), SPORT_DISPLAY)
     base = F.lit(1000) + F.col("rank") * 100
-    sport_rows = sports.select(
-        "athlete_id",
-        (base + 10 + _order(F.col("metric"), SPORT_ORDER)).alias("pos"),
-        F.concat(F.lit("| **"), slabel, F.lit("** | "), s1, F.lit(" | "), s2, F.lit(" | "), F.col("label"), F.lit(" |")).alias("line"),
-    )
-    sport_heads = sports.select("athlete_id", "rank", "sport").distinct().select(
+    sport_lines = sports.select(
         "athlete_id",
         F.inline(F.array(
+            F.struct((base + 10 + _order(F.col("metric"), SPORT_ORDER)).alias("pos"), F.concat(
+                F.lit("| **"), slabel, F.lit("** | "), s1, F.lit(" | "), s2, F.lit(" | "), F.col("label"), F.lit(" |")
+            ).alias("line")),
             F.struct((base + 0).alias("pos"), F.concat(F.lit("### "), F.col("sport")).alias("line")),
             F.struct((base + 1).alias("pos"), F.lit("").alias("line")),
             F.struct((base + 2).alias("pos"), F.lit(header).alias("line")),
@@ -165,6 +155,14 @@ def comparison_documents(activities: DataFrame, y1: int, y2: int) -> DataFrame:
             F.struct((base + 50).alias("pos"), F.lit("").alias("line")),
         )),
     )
-    lines = fixed_lines.unionByName(core_lines).unionByName(sport_heads).unionByName(sport_rows)
-    docs = lines.groupBy("athlete_id").agg(F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("ls"))
-    return docs.select("athlete_id", F.array_join(F.transform("ls", lambda x: x["line"]), "\n").alias("markdown"))
+    fixed_lines = F.array(*[
+        F.struct(F.lit(p).alias("pos"), F.lit(t).alias("line")) for p, t in [
+            (0, f"# Year over Year Comparison: {y1} vs {y2}"), (1, ""), (2, "## YoY Core Metrics"), (3, ""),
+            (4, header), (5, rule), (20, ""), (21, "## Consistency & Recovery"), (22, ""),
+            (23, header), (24, rule), (40, ""), (41, "## YoY Metrics by Top 5 Disciplines"), (42, ""),
+        ]
+    ])
+    lines = core_lines.unionByName(sport_lines)
+    docs = lines.groupBy("athlete_id").agg(F.collect_list(F.struct("pos", "line")).alias("ls"))
+    ordered_lines = F.array_sort(F.array_distinct(F.concat(F.col("ls"), fixed_lines)))
+    return docs.select("athlete_id", F.array_join(F.transform(ordered_lines, lambda x: x["line"]), "\n").alias("markdown"))
