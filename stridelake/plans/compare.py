@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stridelake.operators import compare as ops
 from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
+from stridelake.session import materialize
 from stridelake.sources.tables import write_partitioned
 
 Y1, Y2 = ops.DEFAULT_YEARS
@@ -91,9 +92,13 @@ def comparison_tables(acts: DataFrame, y1: int, y2: int) -> dict[str, DataFrame]
 
 
 def write_comparison(spark: SparkSession, data_dir: str, out_dir: str, y1: int = Y1, y2: int = Y2) -> dict[str, str]:
-    """Store every comparison table partitioned by the year pair."""
+    """Store every comparison table partitioned by the year pair.
+
+    The de-duplicated activities of the two years are written once and every
+    table is built from that copy.
+    """
     y1, y2 = ops.check_years(y1, y2)
-    acts = activities(spark, data_dir, years=(y1, y2))
+    acts = materialize(activities(spark, data_dir, years=(y1, y2)), "comparison_activities")
     paths = {}
     for name, df in comparison_tables(acts, y1, y2).items():
         path = f"{out_dir.rstrip('/')}/{name}"

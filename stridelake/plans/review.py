@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stridelake.operators import review as ops
 from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
+from stridelake.session import materialize
 from stridelake.sources.tables import write_partitioned
 
 
@@ -122,11 +123,11 @@ def write_review(spark: SparkSession, data_dir: str, out_dir: str, years=None) -
 
     Each table goes to ``out_dir/<table>`` partitioned by year; dynamic
     partition overwrite replaces exactly the years computed, so earlier
-    output for other years survives. Returns the written paths.
+    output for other years survives. The de-duplicated activities are
+    written once and every table is built from that copy. Returns the
+    written paths.
     """
-    acts = activities(spark, data_dir)
-    if years is not None:
-        acts = acts.where(F.col("year").isin([int(y) for y in years]))
+    acts = materialize(activities(spark, data_dir, years=years), "review_activities")
     paths = {}
     for name, df in review_tables(acts).items():
         path = f"{out_dir.rstrip('/')}/{name}"
