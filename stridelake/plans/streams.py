@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.plans.sync import _range
+from stridelake.plans.sync import year_range
 from stridelake.session import run_dir
 from stridelake.sources.tables import read_stress_docs, read_sync_ledger, read_weight_docs, stream_table
 from stridelake.streaming import activity_totals, session_sync
@@ -18,7 +18,7 @@ from stridelake.streaming import activity_totals, session_sync
 def session_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync 2025 continuously over the calendar listings; every session once."""
     store = run_dir(spark, "session_sync_stream")
-    lo, hi = _range()
+    lo, hi = year_range()
     pages = stream_table(spark, data_dir, "calendar_pages", file_glob="calendar_pages.parquet")
     q = session_sync.start_sync_stream(
         pages, read_weight_docs(spark, data_dir), read_stress_docs(spark, data_dir),

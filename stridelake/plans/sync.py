@@ -38,7 +38,8 @@ YEAR_END = "2025-12-31"
 YEAR_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _range(now=YEAR_NOW, start=YEAR_START, end=YEAR_END):
+def year_range(now=YEAR_NOW, start=YEAR_START, end=YEAR_END):
+    """The sync range of the whole-year jobs (all of 2025) as UTC instants."""
     return ops.sync_range(now, start, end)
 
 
@@ -88,14 +89,14 @@ def sync_window_events(
 
 def unsynced_basketball_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basketball sessions of 2025 not sent yet."""
-    lo, hi = _range()
+    lo, hi = year_range()
     return ops.unsynced_sessions(_events(spark, data_dir), read_sync_ledger(spark, data_dir), lo, hi).select(
         "athlete_id", "event_id", "summary", "start_at", "end_at"
     )
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    lo, hi = _range()
+    lo, hi = year_range()
     return ops.session_times(
         ops.unsynced_sessions(_events(spark, data_dir), read_sync_ledger(spark, data_dir), lo, hi)
     )

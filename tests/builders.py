@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from stridelake.operators import sync as sync_ops
 from stridelake.sources import schemas
 
 UTC = dt.timezone.utc
@@ -64,3 +65,52 @@ def ledger(spark, rows):
 
 def ms(text: str) -> int:
     return int(dt.datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1000)
+
+
+
+# Hand-worked sync sessions (made up for the tests): the sync range, the
+# listing time, the sessions and their expected weight, base calories,
+# multiplier and final calories.
+SYNC_RANGE = sync_ops.sync_range(None, "2025-01-01", "2025-12-31")
+
+F1 = dt.datetime(2025, 6, 1, tzinfo=UTC)
+
+SESSIONS = [
+    # (id, title, start, end, stored weight, samples: (count, level))
+    ("a", "Basketballtraining", "2025-03-03T18:00:00Z", "2025-03-03T19:30:00Z", None, (10, 60)),
+    ("b", "Falken (Heim)", "2025-03-04T18:00:00Z", "2025-03-04T20:00:00Z", 80000.0, (10, 71)),
+    ("c", "🏀 Halle", "2025-03-05T18:00:00Z", "2025-03-05T19:00:00Z", 300.0, (9, 90)),
+    ("d", "Training", "2025-03-06T18:00:00Z", "2025-03-06T19:00:00Z", 75.0, (10, 25)),
+    ("e", "Adler (Auswärts)", "2025-03-07T18:00:00Z", "2025-03-07T20:00:00Z", None, (10, 70)),
+]
+EXPECTED_SESSIONS = {  # kg, base, multiplier, final
+    "a": (100.0, 1200.0, 1.1, 1320),
+    "b": (80.0, 836.0, 1.2, 1003),
+    "c": (300.0, 2400.0, 1.0, 2400),
+    "d": (75.0, 600.0, 0.8, 480),
+    "e": (100.0, 1045.0, 1.1, 1149),
+}
+
+
+def sync_inputs(spark):
+    """Calendar, weight, stress and ledger rows for the hand-worked sessions."""
+    items = [(i, t, s, e) for i, t, s, e, _, _ in SESSIONS]
+    items += [
+        ("m", "Training", "2025-03-20T22:30:00Z", "2025-03-20T23:30:00Z"),  # crosses midnight
+        ("x1", "Krafttraining", "2025-03-08T18:00:00Z", "2025-03-08T19:00:00Z"),
+        ("x2", None, "2025-03-08T18:00:00Z", "2025-03-08T19:00:00Z"),
+        ("x3", "Basketball", None, None),  # all-day entry
+        ("x4", "Basketball", "2025-03-09T18:00:00Z", "2025-03-09T19:00:00Z"),  # already sent
+        ("x5", "TRAINING", "2025-03-09T18:00:00Z", "2025-03-09T19:00:00Z"),
+        ("x6", "Basketball", "2024-03-09T18:00:00Z", "2024-03-09T19:00:00Z"),  # before the range
+    ]
+    pages = calendar_page(spark, [(1, 7, F1, items)])
+    weights = weight_docs(spark, [(7, dt.date.fromisoformat(e[:10]), w) for _, _, _, e, w, _ in SESSIONS if w is not None])
+    docs = []
+    for _, _, _, end, _, (n, level) in SESSIONS:
+        t0 = ms(end)
+        docs.append((7, dt.date.fromisoformat(end[:10]), [[t0 + k * 180_000, level] for k in range(n)]))
+    end_m = ms("2025-03-20T23:30:00Z")
+    docs.append((7, dt.date(2025, 3, 20), [[end_m + k * 300_000, 80] for k in range(5)]))
+    docs.append((7, dt.date(2025, 3, 21), [[end_m + 1_800_000 + k * 300_000, 80] for k in range(10)]))
+    return pages, weights, stress_docs(spark, docs), ledger(spark, [(7, "x4")])

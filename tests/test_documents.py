@@ -63,9 +63,11 @@ def test_comparison_document(acts):
 
 
 def test_payload_document(spark):
-    from tests.test_sync import LO, HI, _inputs
+    from tests.builders import SYNC_RANGE, sync_inputs
 
-    pages, weights, docs, led = _inputs(spark)
+    LO, HI = SYNC_RANGE
+
+    pages, weights, docs, led = sync_inputs(spark)
     s = sync_ops.sync_sessions(sync_ops.calendar_events(pages), weights, docs, led, LO, HI)
     doc = json.loads(sync_ops.payload_json(s.where("event_id = 'b'")).first()["document"])
     assert doc == {

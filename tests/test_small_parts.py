@@ -8,7 +8,9 @@ from stridelake.operators import sync as sync_ops
 from stridelake.operators.activities import canonical_activities, select_years, union_years
 from stridelake.plans.sync import SyncStore, export_ledger, sync_batch
 from tests.builders import activity_rows, ledger
-from tests.test_sync import HI, LO, _inputs
+from tests.builders import SYNC_RANGE, sync_inputs
+
+LO, HI = SYNC_RANGE
 
 
 def test_union_years_keeps_repeats_and_fills_missing_columns(spark):
@@ -34,7 +36,7 @@ def test_select_years(spark):
 
 
 def test_export_ledger_compacts_seed_and_batches(spark, scratch):
-    pages, weights, docs, seed = _inputs(spark)
+    pages, weights, docs, seed = sync_inputs(spark)
     store = SyncStore(spark, os.path.join(scratch, "store"))
     events = sync_ops.calendar_events(pages)
     sync_batch(store, events, weights, docs, seed, 0, LO, HI)
