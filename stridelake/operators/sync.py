@@ -499,3 +499,36 @@ def calorie_check(sessions: DataFrame, activities: DataFrame, type_key: str = AC
 def payload_json(outbox: DataFrame) -> DataFrame:
     """The outbox payloads as the JSON documents the fitness service accepts."""
     return outbox.select("athlete_id", "event_id", F.to_json("payload").alias("document"))
+
+
+def session_load_by_week(sessions: DataFrame) -> DataFrame:
+    """Sessions, minutes and final calories per athlete and Monday-starting week
+    of the session's local start date."""
+    s = sessions.selectExpr(
+        "athlete_id", "to_date(start_local) AS day", "minutes", "final_calories"
+    ).selectExpr("athlete_id", "date_sub(day, weekday(day)) AS week_start", "minutes", "final_calories")
+    return s.groupBy("athlete_id", "week_start").agg(
+        F.expr("count(1) AS sessions"),
+        F.expr("sum(minutes) AS minutes"),
+        F.expr("sum(final_calories) AS final_calories"),
+    )
+
+
+def weight_trend(weights: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing ``days``-day mean of body weight per athlete and document day.
+
+    The window is a calendar range (``days`` days ending on the row's day)
+    over one athlete's daily documents, at most one row per day, so its
+    partitions are bounded by the calendar. Days without a weight are kept
+    and counted as the sync's fallback days.
+    """
+    w = (
+        "OVER (PARTITION BY athlete_id ORDER BY day_number "
+        f"RANGE BETWEEN {int(days) - 1} PRECEDING AND CURRENT ROW)"
+    )
+    d = weights.selectExpr("athlete_id", "date", "weight_kg", "unix_date(date) AS day_number")
+    return d.selectExpr(
+        "athlete_id", "date", "weight_kg",
+        f"avg(weight_kg) {w} AS trend_kg",
+        f"CAST(count(weight_kg) {w} AS BIGINT) AS weighed_days",
+    )

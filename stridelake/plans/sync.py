@@ -162,6 +162,17 @@ def sync_calorie_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.calorie_check(sessions, activities(spark, data_dir, years=[2025]))
 
 
+def session_load_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly basketball load from the new 2025 sessions: count, minutes, calories."""
+    sessions = _all_sessions(spark, data_dir, read_sync_ledger(spark, data_dir))
+    return ops.session_load_by_week(sessions)
+
+
+def weight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day mean of the body weight per athlete and document day."""
+    return ops.weight_trend(ops.weight_by_day(read_weight_docs(spark, data_dir)))
+
+
 def sync_dry_run(
     spark: SparkSession, data_dir: str, now: dt.datetime = YEAR_NOW, start: str | None = YEAR_START, end: str | None = YEAR_END
 ) -> DataFrame:

@@ -220,3 +220,20 @@ SELECT s.athlete_id, s.event_id, CAST(s.start_local AS DATE) AS date, s.final_ca
        CASE WHEN rec.kcal > 0 THEN s.final_calories / rec.kcal END AS ratio
 FROM synced s LEFT JOIN rec ON rec.athlete_id = s.athlete_id AND rec.date = CAST(s.start_local AS DATE)
 """)
+
+SESSION_LOAD_BY_WEEK = with_ctes(SESSIONS_CTE, body="""
+SELECT athlete_id, CAST(date_trunc('week', CAST(start_local AS DATE)) AS DATE) AS week_start,
+       count(*) AS sessions, sum(minutes) AS minutes, CAST(sum(final_calories) AS BIGINT) AS final_calories
+FROM synced GROUP BY ALL
+""")
+
+WEIGHT_TREND = """
+WITH w AS (
+  SELECT DISTINCT athlete_id, calendarDate AS date,
+         CASE WHEN totalAverage.weight > 300 THEN totalAverage.weight / 1000 ELSE totalAverage.weight END AS weight_kg
+  FROM weight_docs
+)
+SELECT a.athlete_id, a.date, a.weight_kg, avg(b.weight_kg) AS trend_kg, count(b.weight_kg) AS weighed_days
+FROM w a JOIN w b ON a.athlete_id = b.athlete_id AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY a.athlete_id, a.date, a.weight_kg
+"""
