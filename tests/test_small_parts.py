@@ -47,3 +47,23 @@ def test_export_ledger_compacts_seed_and_batches(spark, scratch):
     ids = sorted(r["event_id"] for r in rows)
     assert ids == sorted(["x4", "a", "b", "c", "d", "e", "m"])
     assert len(ids) == len(set(ids))
+
+
+def test_weight_trend_uses_a_calendar_range(spark):
+    import datetime as dt
+
+    from tests.builders import weight_docs
+
+    docs = weight_docs(spark, [(7, dt.date(2025, 1, 1), 80000.0), (7, dt.date(2025, 1, 2), 82.0),
+                               (7, dt.date(2025, 1, 3), None), (7, dt.date(2025, 1, 10), 90.0)])
+    rows = {r["date"].day: r for r in sync_ops.weight_trend(sync_ops.weight_by_day(docs)).collect()}
+    assert rows[2]["trend_kg"] == 81.0 and rows[2]["weighed_days"] == 2
+    assert rows[3]["weight_kg"] is None and rows[3]["trend_kg"] == 81.0
+    assert rows[10]["trend_kg"] == 90.0 and rows[10]["weighed_days"] == 1
+
+
+def test_session_load_by_week(spark):
+    pages, weights, docs, seed = sync_inputs(spark)
+    s = sync_ops.sync_sessions(sync_ops.calendar_events(pages), weights, docs, seed, LO, HI)
+    weeks = {r["week_start"].isoformat(): (r["sessions"], r["minutes"]) for r in sync_ops.session_load_by_week(s).collect()}
+    assert weeks == {"2025-03-03": (5, 90.0 + 120 + 60 + 60 + 120), "2025-03-17": (1, 60.0)}
