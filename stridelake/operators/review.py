@@ -59,38 +59,44 @@ _RUN_KEY_SCALE = 1_000_000
 _RUN_KEY_OFFSET = 500_000
 
 
-def day_stats(days: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+def day_stats(days: DataFrame, extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Rest days and both streaks per athlete-year from its distinct active dates.
 
     Consecutive dates share ``date - row_number``, which labels each run of
     active days (gaps and islands); the gap before each date measures the
     inactive run it ends, and the year's edges close the first and last runs.
-    Both windows run over one athlete-year's dates, at most 366 rows, and the
-    second needs no new shuffle because it refines the first's partitioning.
+    One window over each athlete-year's dates (at most 366 rows) labels the
+    runs; the runs and then the athlete-years are hash aggregations that
+    reuse the window's partitioning, so no further shuffle or sort follows.
 
-    ``extra`` maps names to further SQL aggregates over the day rows (for
-    example yearly totals of per-day sums); they are computed in the same
-    final aggregation, which reuses the windows' partitioning.
+    ``extra`` maps names to ``(per_run, per_year)`` SQL aggregates: the first
+    runs over the day rows of a run, the second over the runs' results under
+    the same name (for example ``("sum(seconds)", "sum(hours) / 3600.0D")``).
     """
     extra = extra or {}
     w = "OVER (PARTITION BY athlete_id, year ORDER BY date)"
     d = days.selectExpr(
         "*", f"date_sub(date, row_number() {w}) AS island", f"lag(date) {w} AS prev"
     )
-    run = "OVER (PARTITION BY athlete_id, year, island)"
-    d = d.selectExpr("*", f"count(1) {run} AS run_len", f"min(date) {run} AS run_start")
-    run_key = (
-        f"CAST(run_len AS BIGINT) * {_RUN_KEY_SCALE} + ({_RUN_KEY_SCALE - 1 - _RUN_KEY_OFFSET} - unix_date(run_start))"
-    )
-    stats = d.groupBy(*KEY).agg(
-        F.expr("count(1) AS active_days"),
+    runs = d.groupBy(*KEY, "island").agg(
+        F.expr("count(1) AS run_len"),
+        F.expr("min(date) AS run_start"),
+        F.expr("max(date) AS run_end"),
         F.expr(
             "max(CASE WHEN prev IS NULL THEN datediff(date, make_date(year, 1, 1)) "
             "ELSE datediff(date, prev) - 1 END) AS inner_gap"
         ),
-        F.expr("max(date) AS last_date"),
+        *[F.expr(f"{per_run} AS {n}") for n, (per_run, _) in extra.items()],
+    )
+    run_key = (
+        f"CAST(run_len AS BIGINT) * {_RUN_KEY_SCALE} + ({_RUN_KEY_SCALE - 1 - _RUN_KEY_OFFSET} - unix_date(run_start))"
+    )
+    stats = runs.groupBy(*KEY).agg(
+        F.expr("sum(run_len) AS active_days"),
+        F.expr("max(inner_gap) AS inner_gap"),
+        F.expr("max(run_end) AS last_date"),
         F.expr(f"max({run_key}) AS best"),
-        *[F.expr(f"{c} AS {n}") for n, c in extra.items()],
+        *[F.expr(f"{per_year} AS {n}") for n, (_, per_year) in extra.items()],
     )
     diy = "dayofyear(make_date(year, 12, 31))"
     return stats.selectExpr(
@@ -201,14 +207,14 @@ def daily_summary(activities: DataFrame, highlights: bool = False) -> DataFrame:
     return activities.groupBy(*KEY, "date").agg(*aggs)
 
 
-def yearly_total_columns() -> dict[str, str]:
-    """Year totals rolled up from :func:`daily_summary` rows."""
+def yearly_total_columns() -> dict[str, tuple[str, str]]:
+    """Year totals rolled up from :func:`daily_summary` rows, per run then per year."""
     return {
-        "hours": "sum(seconds) / 3600.0D",
-        "activities": "sum(n)",
-        "km": "sum(metres) / 1000.0D",
-        "elevation_m": "sum(elevation)",
-        "calories": "sum(kcal)",
+        "hours": ("sum(seconds)", "sum(hours) / 3600.0D"),
+        "activities": ("sum(n)", "sum(activities)"),
+        "km": ("sum(metres)", "sum(km) / 1000.0D"),
+        "elevation_m": ("sum(elevation)", "sum(elevation_m)"),
+        "calories": ("sum(kcal)", "sum(calories)"),
     }
 
 
@@ -220,7 +226,7 @@ def year_review_detail(activities: DataFrame) -> DataFrame:
     so the whole summary needs no join.
     """
     daily = daily_summary(activities, highlights=True)
-    records = {c: f"min({c})" for c in ("longest", "farthest", "most_calories", "fastest_ride")}
+    records = {c: (f"min({c})", f"min({c})") for c in ("longest", "farthest", "most_calories", "fastest_ride")}
     return day_stats(daily, {**yearly_total_columns(), **records})
 
 
