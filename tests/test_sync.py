@@ -116,3 +116,18 @@ def test_stream_emits_each_session_once_across_restarts(spark, scratch):
     start_sync_stream(spark.readStream.schema(schemas.CALENDAR_PAGES).parquet(land), weights, docs, led, store, LO, HI).awaitTermination()
     out = sorted(r["event_id"] for r in emitted(spark, store).collect())
     assert out == ["a", "b", "c", "d", "e", "m"]
+
+
+def test_batch_retried_after_crash_between_outbox_and_ledger(spark, scratch):
+    pages, weights, docs, led = sync_inputs(spark)
+    events = ops.calendar_events(pages)
+    store = SyncStore(spark, os.path.join(scratch, "store"))
+    # The first attempt wrote its outbox partition and stopped before the ledger.
+    partial = ops.sync_sessions(events, weights, docs, led, LO, HI).select(*ops.SESSION_COLUMNS, "payload")
+    partial.write.parquet(f"{store.outbox}/batch_id=0")
+    assert store.ledger_rows() is None
+    retried = sorted(r["event_id"] for r in sync_batch(store, events, weights, docs, led, 0, LO, HI).collect())
+    assert retried == ["a", "b", "c", "d", "e", "m"]
+    assert store.outbox_rows().count() == 6
+    assert sorted(r["event_id"] for r in store.ledger_rows().collect()) == retried
+    assert sync_batch(store, events, weights, docs, led, 1, LO, HI).count() == 0
