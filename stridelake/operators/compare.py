@@ -221,7 +221,10 @@ def sport_mix_shift(
     # Labels of an athlete are few (one per sport label at most), so they are
     # gathered per athlete and crossed with the two years by generators.
     per_athlete = cells.groupBy("athlete_id").agg(
-        F.expr("map_from_entries(collect_list(named_struct('k', concat_ws('|', CAST(year AS STRING), label), 'hours', hours))) AS m"),
+        F.expr(
+            "map_from_entries(collect_list(named_struct("
+            "'k', concat_ws('|', CAST(year AS STRING), label), 'hours', hours))) AS m"
+        ),
         F.expr(f"array_union(collect_set(label), array('{OTHER}')) AS labels"),
     )
     grid = per_athlete.selectExpr(
@@ -335,5 +338,6 @@ def ride_points(activities: DataFrame, y1: int, y2: int) -> DataFrame:
     both = athletes_with_both_years(acts, y1, y2)
     rides = acts.where(F.col("type_key").isin(list(RIDE_TYPE_KEYS)))
     return require_both_years(rides, both).select(
-        "athlete_id", "activity_id", "year", F.col("distance_km").alias("km"), F.col("elevation_gain").alias("elevation_m")
+        "athlete_id", "activity_id", "year",
+        F.col("distance_km").alias("km"), F.col("elevation_gain").alias("elevation_m"),
     )

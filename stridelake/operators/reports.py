@@ -136,7 +136,9 @@ def comparison_documents(activities: DataFrame, y1: int, y2: int) -> DataFrame:
     core_lines = core.select(
         "athlete_id",
         F.when(i < 5, F.lit(10) + i).otherwise(F.lit(25) + i).alias("pos"),
-        F.concat(F.lit("| **"), label, F.lit("** | "), v1, F.lit(" | "), v2, F.lit(" | "), F.col("label"), F.lit(" |")).alias("line"),
+        F.concat(
+            F.lit("| **"), label, F.lit("** | "), v1, F.lit(" | "), v2, F.lit(" | "), F.col("label"), F.lit(" |")
+        ).alias("line"),
     )
     sports = top_sport_comparison(activities, y1, y2)
     slabel, s1 = _display(F.col("metric"), F.col("value1"), SPORT_DISPLAY)
@@ -165,4 +167,5 @@ def comparison_documents(activities: DataFrame, y1: int, y2: int) -> DataFrame:
     lines = core_lines.unionByName(sport_lines)
     docs = lines.groupBy("athlete_id").agg(F.collect_list(F.struct("pos", "line")).alias("ls"))
     ordered_lines = F.array_sort(F.array_distinct(F.concat(F.col("ls"), fixed_lines)))
-    return docs.select("athlete_id", F.array_join(F.transform(ordered_lines, lambda x: x["line"]), "\n").alias("markdown"))
+    text = F.array_join(F.transform(ordered_lines, lambda x: x["line"]), "\n")
+    return docs.select("athlete_id", text.alias("markdown"))

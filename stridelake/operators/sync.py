@@ -347,7 +347,9 @@ def with_post_session_stress(
     first = "coalesce(element_at(filter(_docs, d -> d._offset = 0), 1)._pts, array())"
     second = "coalesce(element_at(filter(_docs, d -> d._offset = 1), 1)._pts, array())"
     merged = f"concat({first}, filter({second}, p -> NOT array_contains({first}, p)))"
-    pts = per_session.select("athlete_id", "event_id", *[F.col(f"_s.{c}").alias(c) for c in cols], F.expr(f"{merged} AS _pts"))
+    pts = per_session.select(
+        "athlete_id", "event_id", *[F.col(f"_s.{c}").alias(c) for c in cols], F.expr(f"{merged} AS _pts")
+    )
     return pts.select(*sessions.columns, *_summarize("_pts"))
 
 
@@ -363,7 +365,9 @@ def post_session_stress(
     )
 
 
-def intensity(sample_count: str, mean_stress: str, min_samples: int = MIN_STRESS_SAMPLES, bands=STRESS_BANDS) -> tuple[Column, Column]:
+def intensity(
+    sample_count: str, mean_stress: str, min_samples: int = MIN_STRESS_SAMPLES, bands=STRESS_BANDS
+) -> tuple[Column, Column]:
     """Multiplier and band name from the post-session stress summary columns.
 
     Under ``min_samples`` readings the multiplier is neutral; otherwise the
@@ -403,7 +407,8 @@ def payload_sql(tz: str = DEFAULT_TZ, type_key: str = ACTIVITY_TYPE_KEY) -> str:
     fmt = _sql_text(PAYLOAD_TIME_FORMAT)
     return (
         f"named_struct('activityTypeDTO', named_struct('typeKey', {_sql_text(type_key)}), "
-        f"'accessControlRuleDTO', named_struct('typeId', {int(ACCESS_TYPE_ID)}, 'typeKey', {_sql_text(ACCESS_TYPE_KEY)}), "
+        "'accessControlRuleDTO', named_struct("
+        f"'typeId', {int(ACCESS_TYPE_ID)}, 'typeKey', {_sql_text(ACCESS_TYPE_KEY)}), "
         f"'timeZoneUnitDTO', named_struct('unitKey', {_sql_text(tz)}), "
         "'activityName', summary, "
         "'metadataDTO', named_struct('autoCalcCalories', false), "
@@ -492,7 +497,9 @@ def calorie_check(sessions: DataFrame, activities: DataFrame, type_key: str = AC
         "athlete_id", "event_id", "date", "final_calories",
         F.coalesce(F.col("recorded_activities"), F.lit(0)).cast("bigint").alias("recorded_activities"),
         "recorded_calories",
-        F.try_divide(F.col("final_calories").cast("double"), F.when(F.col("recorded_calories") > 0, F.col("recorded_calories"))).alias("ratio"),
+        F.expr(
+            "try_divide(CAST(final_calories AS DOUBLE), CASE WHEN recorded_calories > 0 THEN recorded_calories END)"
+        ).alias("ratio"),
     )
 
 

@@ -281,7 +281,8 @@ def ledger_state(store: SyncStore, seed_ledger: DataFrame) -> DataFrame:
     stored = store.ledger_rows()
     if stored is None:
         return seed
-    added = stored.select("athlete_id", "event_id").distinct().join(seed.select("athlete_id", "event_id"), ["athlete_id", "event_id"], "left_anti")
+    keys = ["athlete_id", "event_id"]
+    added = stored.select(*keys).distinct().join(seed.select(*keys), keys, "left_anti")
     return seed.unionByName(added.withColumn("newly", F.lit(True)))
 
 
