@@ -90,3 +90,15 @@ def test_repeated_rows_count_once(spark):
     a = acts(spark, [row, row, row])
     t = review.annual_totals(a).first()
     assert (t["activities"], t["hours"], t["calories"]) == (1, 1.0, 100.0)
+
+
+def test_forgotten_stop_spans_days_and_the_year_end(spark):
+    # A three-day activity started late on 30 December: every clock hour gets
+    # a piece, the year stays the start's year, and the pieces sum exactly.
+    a = acts(spark, [(1, "walking", "2024-12-30 22:15:00", 3 * 86400.0, 1.0, 1.0, None, 1.0)])
+    pieces = review.split_by_hour(a).collect()
+    assert len(pieces) == 73
+    assert {p["year"] for p in pieces} == {2024}
+    assert sum(p["hours"] for p in pieces) == pytest.approx(72.0)
+    heat = review.weekday_hour_heatmap(a).where("hours IS NOT NULL").collect()
+    assert sum(r["hours"] for r in heat) == pytest.approx(72.0)
