@@ -131,3 +131,16 @@ def test_batch_retried_after_crash_between_outbox_and_ledger(spark, scratch):
     assert store.outbox_rows().count() == 6
     assert sorted(r["event_id"] for r in store.ledger_rows().collect()) == retried
     assert sync_batch(store, events, weights, docs, led, 1, LO, HI).count() == 0
+
+
+def test_window_events_default_week(spark):
+    now = dt.datetime(2025, 5, 10, 12, tzinfo=UTC)
+    pages = calendar_page(spark, [
+        (1, 7, now - dt.timedelta(days=2), [("w", "Training", "2025-05-08T18:00:00Z", "2025-05-08T19:00:00Z"),
+                                          ("old", "Training", "2025-04-20T18:00:00Z", "2025-04-20T19:00:00Z")]),
+        (2, 7, now - dt.timedelta(days=1), [("w", "Training neu", "2025-05-08T18:00:00Z", "2025-05-08T19:30:00Z")]),
+        (3, 7, now + dt.timedelta(days=1), [("w", "Training später", "2025-05-08T18:00:00Z", "2025-05-08T20:00:00Z")]),
+    ])
+    lo, hi = ops.sync_range(now)
+    got = {r["event_id"]: r["summary"] for r in ops.window_events(ops.calendar_events(pages), lo, hi, now).collect()}
+    assert got == {"w": "Training neu"}
