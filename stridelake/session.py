@@ -1,14 +1,13 @@
-"""Session-level settings the jobs rely on.
+"""Job state and intermediate tables in the cluster's shared folder.
 
 Jobs that keep state (the sync outbox and ledger, the activity store, stream
-checkpoints) write below the shared folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; a private
-folder is created only for local sessions that leave it unset.
+checkpoints) or cut their lineage write below the folder that
+``spark.checkpoint.dir`` names. Set it when the session is built: every
+executor and the driver must be able to read it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for job state and lineage cuts."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a shared folder is required on a cluster"
-        )
-    configured = tempfile.mkdtemp(prefix="stridelake-")
-    spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder when building the Spark session")
+    return configured.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -37,13 +26,34 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/stridelake/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder below the shared folder and read it back.
+class Scratch:
+    """Intermediate tables of one run.
 
-    Jobs that derive several outputs from one expensive input use this to
-    cut the lineage: every output reads the written table, and a lost
-    executor costs a re-read instead of a recomputation.
+    A saved table cuts the lineage: whatever is derived from it reads files
+    that every executor can reach, so a lost executor costs a re-read and no
+    recomputation. ``drop`` removes tables that this object wrote, once
+    nothing reads them any more.
     """
-    path = f"{run_dir(df.sparkSession, job)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = run_dir(spark, job)
+        self.paths: dict[str, str] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` under ``name`` and return the written table."""
+        self.paths[name] = f"{self.root}/{name}"
+        df.write.parquet(self.paths[name])
+        return self.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def drop(self, *names: str) -> None:
+        """Remove saved tables; all of them when no name is given."""
+        jvm = self.spark._jvm
+        for name in names or tuple(self.paths):
+            path = jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared folder and read it back."""
+    return Scratch(df.sparkSession, job).save(df, "table")
