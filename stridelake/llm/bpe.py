@@ -25,7 +25,7 @@ from stridelake.session import Scratch
 
 SEGMENT_CHARS = 50_000
 LEAF_SYMBOLS = 2_000
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 BLANK = re.compile(r"[ \t\n\r\x0b\x0c]")
 TEXT, PIECES, CONTINUED, SPECIAL = range(4)
 

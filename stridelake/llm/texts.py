@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, StructType
 
-BATCH_CHARS = 2_000_000
+BATCH_BYTES = 2_000_000
 LETTER, NUMBER, SPACE, OTHER = range(4)
 # The code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -31,16 +32,16 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def batches(texts: list[str], size: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts with about ``size`` characters, one text at least."""
+def batches(lengths: list[int | None], size: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts with about ``size`` bytes, one text at least."""
     begin = total = 0
-    for i, text in enumerate(texts):
-        total += len(text)
+    for i, length in enumerate(lengths):
+        total += length or 0
         if total >= size:
             yield begin, i + 1
             begin, total = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
+    if begin < len(lengths):
+        yield begin, len(lengths)
 
 
 def add_columns(
@@ -61,10 +62,10 @@ def add_columns(
 
     def apply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            texts = [text or empty for text in part.column(column).to_pylist()]
+            texts = part.column(column)
             rest = part.select([f.name for f in kept])
-            for begin, end in batches(texts):
-                values = function(texts[begin:end])
+            for begin, end in batches(pc.binary_length(texts).to_pylist()):
+                values = function([text or empty for text in texts.slice(begin, end - begin).to_pylist()])
                 new = [pa.array(values[name], kind) for name, kind in zip(added.names, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*rest.slice(begin, end - begin).columns, *new], names)
 

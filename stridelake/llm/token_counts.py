@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from stridelake.llm.texts import SPACE, add_columns, char_classes, code_points
 
 CHUNK_BYTES = 64
-MAX_STATES = 250_000
+MAX_STATES = 150_000
 START, ROOT = -1, 0
 
 
@@ -136,7 +136,9 @@ class TokenTransducer:
         if target == len(self.open):
             self.open.append(key)
             if target == len(self.table):
-                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+                grown_table = np.zeros((2 * target, 256), np.int32)
+                grown_table[:target] = self.table
+                self.table = grown_table
         self.table[state, byte] = target << 8 | change + 128
 
     def run(self, data: np.ndarray, begin: np.ndarray, length: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
