@@ -47,6 +47,7 @@ class Encoder:
             raise ValueError("the tokenizer must treat words between white space one by one")
         self.special = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
         self.words: dict[bytes, bytes] = {}
+        self.names = {i: name for name, i in self.tokenizer.get_vocab().items()}
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, white space between words ignored."""
@@ -62,6 +63,13 @@ class Encoder:
                 self.words[word] = packed(next(encoded).ids) if len(word) <= LEAF_SYMBOLS else self.encode_long(word.decode())
         return b"".join([self.words[word] for word in words])
 
+    def decode(self, ids: bytes) -> str:
+        """The tokenizer's text for the ids; without a decoder, tokens with spaces between them."""
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        if self.tokenizer.decoder is not None:
+            return self.tokenizer.decode(numbers, skip_special_tokens=False)
+        return " ".join([self.names[i] for i in numbers])
+
     def encode_long(self, word: str) -> bytes:
         """Ids of a long word, put together from its parts."""
         return self.combine([(kind, self.encode_part(kind, part)) for kind, part in self.cut_word(word, LEAF_SYMBOLS)])
@@ -135,8 +143,7 @@ class Encoder:
         return self.join(self.tree(parts[:middle]), self.tree(parts[middle:]))
 
     def symbols(self, ids: list[int]) -> list[str]:
-        names = map(self.tokenizer.id_to_token, ids)
-        return [name.removesuffix(self.suffix) for name in names]
+        return [self.names[i].removesuffix(self.suffix) for i in ids]
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """Encoding of one word from the encodings of its two sides.
@@ -226,7 +233,6 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer_json = read_tokenizer(tokenizer_path)
 
     def read(ids: list[bytes]) -> dict[str, list]:
-        lists = [np.frombuffer(x, "<u4").tolist() for x in ids]
-        return {"decoded": encoder(tokenizer_json).tokenizer.decode_batch(lists, skip_special_tokens=False)}
+        return {"decoded": [encoder(tokenizer_json).decode(x) for x in ids]}
 
     return add_columns(encoded, "ids", read, "decoded string")
