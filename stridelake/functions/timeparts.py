@@ -14,36 +14,12 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 
-
-def _ntz_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
-def ntz_micros(ts_ntz: Column) -> Column:
-    """Microseconds of a wall-clock timestamp since 1970-01-01 00:00:00."""
-    return F.timestamp_diff("MICROSECOND", _ntz_epoch(), ts_ntz)
-
-
-def ntz_from_micros(micros: Column) -> Column:
-    """Wall-clock timestamp ``micros`` microseconds after 1970-01-01 00:00:00."""
-    return F.timestamp_add("MICROSECOND", micros, _ntz_epoch())
-
-
 def wall_clock_sql(instant: str, tz: str) -> str:
     """Wall-clock time in zone ``tz`` of the instant column ``instant`` (SQL)."""
     utc_wall = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
     return f"convert_timezone('UTC', '{tz}', {utc_wall})"
 
 
-def wall_clock(instant: str, tz: str) -> Column:
-    """Wall-clock time in zone ``tz`` of the instant column ``instant``."""
-    return F.expr(wall_clock_sql(instant, tz))
-
-
-def year_start(year: Column) -> Column:
-    return F.make_date(year, F.lit(1), F.lit(1))
-
-
 def year_end(year: Column) -> Column:
     return F.make_date(year, F.lit(12), F.lit(31))
 

@@ -87,25 +87,14 @@ def time_part_columns(start: Column) -> list[Column]:
     ]
 
 
-def with_time_parts(df: DataFrame, start_col: str = "startTimeLocal") -> DataFrame:
-    """Parse the wall-clock start and derive its calendar parts."""
-    start = parse_local_start(F.col(start_col))
-    return df.select("*", start.alias("start_time"), *time_part_columns(start))
-
-
 def raw_in_years(raw: DataFrame, years) -> DataFrame:
     """Raw rows whose wall-clock start falls in ``years``.
 
-    The fixed ``yyyy-MM-dd HH:mm:ss`` text sorts chronologically, so a string
-    range on it reaches the Parquet scan (row groups outside it are skipped);
-    the exact test on the parsed year follows. Copies of an activity are
-    identical, so filtering before de-duplication keeps the result exact and
-    shuffles only the requested years.
+    Copies of an activity are identical, so filtering before de-duplication
+    keeps the result exact and shuffles only the requested years. A start
+    time that cannot be read stops the job, as it does without a year filter.
     """
-    years = sorted(int(y) for y in years)
-    text = F.col("startTimeLocal")
-    in_range = (text >= F.lit(f"{years[0]:04d}-01-01")) & (text < F.lit(f"{years[-1] + 1:04d}-01-01"))
-    return raw.where(in_range & F.year(parse_local_start(text)).isin(years))
+    return raw.where(F.year(parse_local_start(F.col("startTimeLocal"))).isin([int(y) for y in years]))
 
 
 def canonical_activities(raw: DataFrame, dedupe: bool = True, years=None) -> DataFrame:

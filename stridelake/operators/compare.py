@@ -213,7 +213,7 @@ def sport_mix_shift(
         "*", f"coalesce(max(share >= {float(threshold)!r}D) OVER (PARTITION BY athlete_id, sport), false) AS kept"
     )
     if other == "replace":
-        m = m.where(f"NOT (sport = '{OTHER}' AND kept)")
+        m = m.withColumn("hours", F.expr(f"if(sport = '{OTHER}' AND kept, 0.0D, hours)"))
         label = f"CASE WHEN kept THEN sport ELSE '{OTHER}' END"
     else:
         label = f"CASE WHEN kept AND sport != '{OTHER}' THEN sport ELSE '{OTHER}' END"

@@ -19,11 +19,15 @@ _ORDER = [
 ]
 
 
-def ordered(df: DataFrame) -> DataFrame:
-    """Sort each partition for presentation using the order columns present."""
-    cols = []
+def ordered(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Sort each partition for presentation using the order columns present.
+
+    A partitioned writer needs its rows sorted by ``partition_by`` first and
+    would sort them again otherwise.
+    """
+    cols = [F.col(name) for name in partition_by]
     for name, desc in _ORDER:
-        if name in df.columns:
+        if name in df.columns and name not in partition_by:
             cols.append(F.col(name).desc() if desc else F.col(name).asc())
     if "sport" in df.columns and "hours" in df.columns and "month" not in df.columns and "rank" not in df.columns:
         cols.append(F.col("hours").desc())

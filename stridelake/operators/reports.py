@@ -1,171 +1,101 @@
-"""Markdown documents rendered on the executors, one per athlete(-year).
+"""Training documents in Markdown, one per athlete-year or athlete.
 
-Each document is assembled from column expressions: ``concat_ws`` joins the
-lines and skips null ones, so an absent highlight simply drops its line.
-Numbers are printed with ``format_number``, which rounds the exact binary
-value as Python's formatting does; commas are kept only where a thousands
-separator is wanted.
+A document opens with the year in one sentence and goes on with tables. Each
+is a column expression over one row of figures, so documents are rendered
+where the rows are; ``concat_ws`` leaves out lines that are null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.labels import fixed
+from stridelake.functions.labels import fixed_sql
 from stridelake.operators.activities import KEY
 from stridelake.operators.compare import top_sport_comparison, year_comparison
 from stridelake.operators.review import year_review_detail
 
 
-def _s(c) -> Column:
-    return c.cast("string") if isinstance(c, Column) else F.lit(c)
+def _lines(*parts: str) -> str:
+    """SQL that puts the parts on lines of their own; null parts are skipped."""
+    return f"concat_ws('\\n', {', '.join(parts)})"
 
 
-def _md(*parts) -> Column:
-    return F.concat(*[_s(p) for p in parts])
+def _row(*cells: str) -> str:
+    """SQL for a table row; null if a cell is."""
+    return "concat('| ', " + ", ' | ', ".join(cells) + ", ' |')"
 
 
 def review_documents(activities: DataFrame) -> DataFrame:
-    """One year-in-review Markdown document per athlete and year."""
-    r = year_review_detail(activities)
-    year = F.col("year").cast("string")
+    """One document per athlete and year: the year in a sentence, weekly averages, and its records.
 
-    def day(rec: str) -> Column:
-        return F.date_format(F.col(f"{rec}.date"), "MM/dd")
-
-    longest = F.when(
-        F.col("longest").isNotNull(),
-        _md("- ⏱️ **Longest Workout:** ", fixed(-F.col("longest.neg"), 1), " h on ", day("longest"),
-            " (", F.col("longest.sport"), ")"),
-    )
-    farthest = F.when(
-        F.col("farthest.neg") < 0,
-        _md("- 📏 **Max Distance:** ", fixed(-F.col("farthest.neg"), 1), " km on ", day("farthest"),
-            " (", F.col("farthest.sport"), ")"),
-    )
-    burn = F.when(
-        F.col("most_calories").isNotNull(),
-        _md("- 🔥 **Highest Burn:** ", fixed(-F.col("most_calories.neg"), 0),
-            " kcal in a single session on ", day("most_calories")),
-    )
-    ride = F.when(
-        F.col("fastest_ride").isNotNull(),
-        _md("- 🚀 **Fastest Ride (>50km):** ", fixed(F.col("fastest_ride.speed_kmh"), 1), " km/h avg over ",
-            fixed(F.col("fastest_ride.km"), 1), " km on ", day("fastest_ride")),
-    )
-    doc = F.concat_ws(
-        "\n",
-        _md("# ", year, " Year in Review"),
-        F.lit(""),
-        F.lit("## Annual Statistics"),
-        F.lit(""),
-        F.lit("| Total Time | Activities | Total Distance | Elevation Gain | Active Calories |"),
-        F.lit("| :--- | :--- | :--- | :--- | :--- |"),
-        _md("| **", fixed(F.col("hours"), 1), " h** | **", F.col("activities"), "** | **",
-            fixed(F.col("km"), 0), " km** | **", fixed(F.col("elevation_m"), 0), " m** | **",
-            fixed(F.col("calories"), 0, thousands=True), " kcal** |"),
-        F.lit(""),
-        F.lit("### Consistency & Recovery"),
-        F.lit(""),
-        _md("- **Longest Active Streak:** ", F.col("active_streak"), " days"),
-        _md("- **Full Rest Days:** ", F.col("rest_days"), " days"),
-        F.lit(""),
-        F.lit("## Season Highlights"),
-        F.lit(""),
-        longest, farthest, burn, ride,
+    The records table names the value, sport and date of the longest and
+    farthest activities, the one with most calories, and the fastest ride of
+    50 km or more, as far as the year has them.
+    """
+    days = "day(last_day(make_date(year, 2, 1))) + 337"
+    weeks = f"(({days}) / 7.0D)"
+
+    def record(name: str, value: str, of: str, present: str, sport: str) -> str:
+        return f"if({present}, {_row(repr(name), value, sport, f'cast({of}.date AS string)')}, null)"
+
+    text = _lines(
+        "concat('# Training in ', year)",
+        "''",
+        f"concat('Athlete ', athlete_id, ' was active on ', {days} - rest_days, ' of ', {days}, ' days, at most ', active_streak, ' in a row.')",
+        "''",
+        "'| | Whole year | Per week |'",
+        "'| --- | ---: | ---: |'",
+        _row("'Activities'", "activities", fixed_sql(f"activities / {weeks}", 1)),
+        _row("'Hours'", fixed_sql("hours", 1), fixed_sql(f"hours / {weeks}", 1)),
+        _row("'Kilometres'", fixed_sql("km", 0), fixed_sql(f"km / {weeks}", 1)),
+        _row("'Metres climbed'", fixed_sql("elevation_m", 0), fixed_sql(f"elevation_m / {weeks}", 0)),
+        _row("'Active kcal'", fixed_sql("calories", 0), fixed_sql(f"calories / {weeks}", 0)),
+        "''",
+        "'| Record | Value | Sport | Date |'",
+        "'| --- | ---: | --- | --- |'",
+        record("Longest", f"concat({fixed_sql('-longest.neg', 1)}, ' h')", "longest", "longest IS NOT NULL", "longest.sport"),
+        record("Farthest", f"concat({fixed_sql('-farthest.neg', 1)}, ' km')", "farthest", "farthest.neg < 0", "farthest.sport"),
+        record("Most calories", f"concat({fixed_sql('-most_calories.neg', 0)}, ' kcal')", "most_calories", "most_calories IS NOT NULL", "''"),
+        record("Fastest 50 km ride", f"concat({fixed_sql('fastest_ride.speed_kmh', 1)}, ' km/h')", "fastest_ride", "fastest_ride IS NOT NULL", "''"),
     )
-    return r.select(*KEY, doc.alias("markdown"))
-
-
-# Display of each core metric: (label, unit suffix, decimals, thousands).
-CORE_DISPLAY = {
-    "Hours": ("Total Time", " h", 1, False),
-    "Activities": ("Activities", "", 0, False),
-    "Distance km": ("Distance", " km", 0, False),
-    "Elevation m": ("Elevation", " m", 0, False),
-    "Calories": ("Active Calories", " kcal", 0, True),
-    "Rest days": ("Full Rest Days", "", 0, False),
-    "Longest active streak": ("Longest Active Streak", " days", 0, False),
-    "Longest rest streak": ("Longest Off Streak", " days", 0, False),
-}
-CORE_ORDER = list(CORE_DISPLAY)
-SPORT_DISPLAY = {
-    "Hours": ("Total Time", " h", 1, False),
-    "Activities": ("Activities", "", 0, False),
-    "Avg hours": ("Avg. Duration", " h", 1, False),
-    "Distance km": ("Distance", " km", 0, False),
-    "Elevation m": ("Elevation", " m", 0, False),
-    "Calories": ("Active Calories", " kcal", 0, True),
-}
-SPORT_ORDER = list(SPORT_DISPLAY)
-
-
-def _display(metric: Column, value: Column, table: dict) -> tuple[Column, Column]:
-    label = F.lit(None).cast("string")
-    text = F.lit(None).cast("string")
-    for name, (lab, unit, dec, thousands) in table.items():
-        label = F.when(metric == name, F.lit(lab)).otherwise(label)
-        text = F.when(metric == name, F.concat(fixed(value, dec, thousands), F.lit(unit))).otherwise(text)
-    return label, text
-
-
-def _order(metric: Column, order: list[str]) -> Column:
-    pos = F.lit(len(order))
-    for i, name in enumerate(order):
-        pos = F.when(metric == name, F.lit(i)).otherwise(pos)
-    return pos
+    return year_review_detail(activities).select(*KEY, F.expr(text).alias("markdown"))
+
+
+# Metrics of the two comparison tables, with decimals.
+VOLUME = {"Hours": 1, "Activities": 0, "Distance km": 0, "Elevation m": 0, "Calories": 0}
+REGULARITY = {"Rest days": 0, "Longest active streak": 0, "Longest rest streak": 0}
 
 
 def comparison_documents(activities: DataFrame, y1: int, y2: int) -> DataFrame:
-    """One two-year comparison Markdown document per athlete.
-
-    Lines are produced as ``(position, text)`` rows from the core and
-    per-sport comparisons and gathered per athlete; an athlete has a bounded
-    number of lines (8 core metrics, 5 sports of at most 6 metrics, headers).
-    Headers are added to that bounded array in the final projection, and each
-    sport's heading is emitted with its metric rows and de-duplicated there,
-    so each comparison is computed once.
+    """One document per athlete with both years: volume, regularity, and the top sports side by side.
+
+    The sports share one table, a row each, with hours, sessions and
+    kilometres of either year and the change in hours.
     """
-    header = f"| Metric | {y1} | {y2} | Delta |"
-    rule = "| :--- | :--- | :--- | :--- |"
-    core = year_comparison(activities, y1, y2)
-    label, v1 = _display(F.col("metric"), F.col("value1"), CORE_DISPLAY)
-    _, v2 = _display(F.col("metric"), F.col("value2"), CORE_DISPLAY)
-    i = _order(F.col("metric"), CORE_ORDER)
-    core_lines = core.select(
-        "athlete_id",
-        F.when(i < 5, F.lit(10) + i).otherwise(F.lit(25) + i).alias("pos"),
-        F.concat(
-            F.lit("| **"), label, F.lit("** | "), v1, F.lit(" | "), v2, F.lit(" | "), F.col("label"), F.lit(" |")
-        ).alias("line"),
-    )
-    sports = top_sport_comparison(activities, y1, y2)
-    slabel, s1 = _display(F.col("metric"), F.col("value1"), SPORT_DISPLAY)
-    _, s2 = _display(F.col("metric"), F.col("value2"), SPORT_DISPLAY)
-    base = F.lit(1000) + F.col("rank") * 100
-    sport_lines = sports.select(
-        "athlete_id",
-        F.inline(F.array(
-            F.struct((base + 10 + _order(F.col("metric"), SPORT_ORDER)).alias("pos"), F.concat(
-                F.lit("| **"), slabel, F.lit("** | "), s1, F.lit(" | "), s2, F.lit(" | "), F.col("label"), F.lit(" |")
-            ).alias("line")),
-            F.struct((base + 0).alias("pos"), F.concat(F.lit("### "), F.col("sport")).alias("line")),
-            F.struct((base + 1).alias("pos"), F.lit("").alias("line")),
-            F.struct((base + 2).alias("pos"), F.lit(header).alias("line")),
-            F.struct((base + 3).alias("pos"), F.lit(rule).alias("line")),
-            F.struct((base + 50).alias("pos"), F.lit("").alias("line")),
-        )),
+
+    def figures(df: DataFrame, keys: list[str]) -> DataFrame:
+        entry = F.struct("metric", F.struct(F.coalesce("value1", F.lit(0.0)).alias("a"), F.coalesce("value2", F.lit(0.0)).alias("b"), "label"))
+        return df.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("m"))
+
+    def metric_row(name: str, decimals: int) -> str:
+        return _row(f"'{name}'", fixed_sql(f"m['{name}'].a", decimals), fixed_sql(f"m['{name}'].b", decimals), f"m['{name}'].label")
+
+    def pair(name: str, decimals: int) -> str:
+        a, b = (fixed_sql(f"coalesce(m['{name}'].{side}, 0.0D)", decimals) for side in "ab")
+        return f"concat({a}, ' → ', {b})"
+
+    sports = figures(top_sport_comparison(activities, y1, y2), ["athlete_id", "rank", "sport"])
+    row = _row("sport", pair("Hours", 1), pair("Activities", 0), pair("Distance km", 0), "coalesce(m['Hours'].label, '')")
+    sports = sports.selectExpr("athlete_id", f"struct(rank, {row} AS line) AS row").groupBy("athlete_id")
+    sports = sports.agg(F.expr("array_join(transform(array_sort(collect_list(row)), r -> r.line), '\\n')").alias("sports"))
+    heading = [f"'| | {y1} | {y2} | Change |'", "'| --- | ---: | ---: | ---: |'"]
+    text = _lines(
+        f"'# {y1} and {y2} side by side'", "''", "concat('Athlete ', athlete_id)",
+        "''", "'## Volume'", "''", *heading, *(metric_row(*m) for m in VOLUME.items()),
+        "''", "'## Regularity'", "''", *heading, *(metric_row(*m) for m in REGULARITY.items()),
+        "''", "'## Sports with most hours'", "''",
+        "'| Sport | Hours | Sessions | Kilometres | Change in hours |'", "'| --- | --- | --- | --- | ---: |'", "sports",
     )
-    fixed_lines = F.array(*[
-        F.struct(F.lit(p).alias("pos"), F.lit(t).alias("line")) for p, t in [
-            (0, f"# Year over Year Comparison: {y1} vs {y2}"), (1, ""), (2, "## YoY Core Metrics"), (3, ""),
-            (4, header), (5, rule), (20, ""), (21, "## Consistency & Recovery"), (22, ""),
-            (23, header), (24, rule), (40, ""), (41, "## YoY Metrics by Top 5 Disciplines"), (42, ""),
-        ]
-    ])
-    lines = core_lines.unionByName(sport_lines)
-    docs = lines.groupBy("athlete_id").agg(F.collect_list(F.struct("pos", "line")).alias("ls"))
-    ordered_lines = F.array_sort(F.array_distinct(F.concat(F.col("ls"), fixed_lines)))
-    text = F.array_join(F.transform(ordered_lines, lambda x: x["line"]), "\n")
-    return docs.select("athlete_id", text.alias("markdown"))
+    core = figures(year_comparison(activities, y1, y2), ["athlete_id"])
+    return core.join(sports, "athlete_id", "left").selectExpr("athlete_id", f"{text} AS markdown")

@@ -254,10 +254,6 @@ def window_events(events: DataFrame, lo: dt.datetime, hi: dt.datetime, now: dt.d
 # --------------------------------------------------------------------------
 
 
-def is_game(title: str = "summary", markers=GAME_MARKERS) -> Column:
-    return has_keyword(title, markers)
-
-
 def session_times(sessions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Local start, whole elapsed seconds, minutes, kind and both lookup dates."""
     local = wall_clock_sql("start_at", tz)

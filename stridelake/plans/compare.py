@@ -8,13 +8,11 @@ folder, replacing only that pair.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stridelake.operators import compare as ops
 from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
-from stridelake.session import materialize
-from stridelake.sources.tables import write_partitioned
+from stridelake.session import Scratch
 
 Y1, Y2 = ops.DEFAULT_YEARS
 
@@ -98,10 +96,12 @@ def write_comparison(spark: SparkSession, data_dir: str, out_dir: str, y1: int =
     table is built from that copy.
     """
     y1, y2 = ops.check_years(y1, y2)
-    acts = materialize(activities(spark, data_dir, years=(y1, y2)), "comparison_activities")
+    scratch = Scratch(spark, "comparison")
+    acts = scratch.save(activities(spark, data_dir, years=(y1, y2)), "activities")
     paths = {}
     for name, df in comparison_tables(acts, y1, y2).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_partitioned(ordered(df).withColumn("years", F.lit(f"{y1}_{y2}")), path, ["years"])
+        ordered(df).write.mode("overwrite").parquet(f"{path}/years={y1}_{y2}")
         paths[name] = path
+    scratch.drop()
     return paths

@@ -1,18 +1,17 @@
 """Report documents: Markdown text per athlete-year or athlete.
 
-``write_documents`` stores each document as one text file per partition
-value through Spark's text writer, so rendering and writing both run on
-the executors.
+``write_documents`` stores the documents with the ids they belong to;
+rendering and writing both run on the executors.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stridelake.operators import reports
 from stridelake.operators.compare import DEFAULT_YEARS, check_years
 from stridelake.plans.common import activities
+from stridelake.sources.tables import write_partitioned
 
 Y1, Y2 = DEFAULT_YEARS
 
@@ -29,12 +28,8 @@ def comparison_documents(spark: SparkSession, data_dir: str, y1: int = Y1, y2: i
 
 
 def write_documents(docs: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``markdown`` as text, one folder per partition value, replacing those."""
-    (
-        docs.select(*partition_by, F.col("markdown").alias("value"))
-        .repartition(*partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .text(path)
-    )
+    """Write the documents with their ids, one folder per partition value, replacing those.
+
+    Rows are spread by athlete, so several tasks write one year's documents.
+    """
+    write_partitioned(docs.repartition("athlete_id"), path, partition_by)

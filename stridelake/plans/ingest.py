@@ -18,11 +18,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from stridelake.operators.activities import canonical_activities
 from stridelake.session import run_dir
-from stridelake.sources.tables import read_activity_records, write_partitioned
+from stridelake.sources.tables import read_activity_records, read_if_stored, write_partitioned
 
 CANONICAL_COLUMNS = [
     "athlete_id", "activity_id", "year", "month", "date", "day_of_year", "start_time", "sport",
@@ -60,13 +59,6 @@ def activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_canonical(spark, path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def load_missing_years(
     raw: DataFrame,
     store_path: str,
@@ -81,7 +73,7 @@ def load_missing_years(
     spark = raw.sparkSession
     years = [int(y) for y in years]
     acts = canonical_activities(raw).where(F.col("year").isin(years))
-    log = _read_or_none(spark, cache_log_path)
+    log = read_if_stored(spark, cache_log_path)
     wanted = acts.select("athlete_id", "year").distinct()
     missing = wanted if log is None else wanted.join(
         log.select("athlete_id", "year"), ["athlete_id", "year"], "left_anti"

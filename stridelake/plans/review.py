@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stridelake.operators import review as ops
 from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
-from stridelake.session import materialize
+from stridelake.session import Scratch
 from stridelake.sources.tables import write_partitioned
 
 
@@ -127,10 +127,12 @@ def write_review(spark: SparkSession, data_dir: str, out_dir: str, years=None) -
     written once and every table is built from that copy. Returns the
     written paths.
     """
-    acts = materialize(activities(spark, data_dir, years=years), "review_activities")
+    scratch = Scratch(spark, "review")
+    acts = scratch.save(activities(spark, data_dir, years=years), "activities")
     paths = {}
     for name, df in review_tables(acts).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_partitioned(ordered(df), path, ["year"])
+        write_partitioned(ordered(df, ("year",)), path, ["year"])
         paths[name] = path
+    scratch.drop()
     return paths

@@ -15,11 +15,19 @@ from stridelake.sources.tables import read_stress_docs, read_sync_ledger, read_w
 from stridelake.streaming import activity_totals, session_sync
 
 
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of ``data_dir`` as a stream, whether it is one file or a folder of them.
+
+    The path is written as a pattern, which the file source expands to either.
+    """
+    return stream_table(spark, f"{data_dir}/{name}.parque[t]", name)
+
+
 def session_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync 2025 continuously over the calendar listings; every session once."""
     store = run_dir(spark, "session_sync_stream")
     lo, hi = year_range()
-    pages = stream_table(spark, data_dir, "calendar_pages", file_glob="calendar_pages.parquet")
+    pages = _stream(spark, data_dir, "calendar_pages")
     q = session_sync.start_sync_stream(
         pages, read_weight_docs(spark, data_dir), read_stress_docs(spark, data_dir),
         read_sync_ledger(spark, data_dir), store, lo, hi,
@@ -30,7 +38,7 @@ def session_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _totals(spark: SparkSession, data_dir: str, daily: bool) -> DataFrame:
     out = run_dir(spark, "daily_calories_stream" if daily else "annual_totals_stream")
-    raw = stream_table(spark, data_dir, "activity_records", file_glob="activity_records.parquet")
+    raw = _stream(spark, data_dir, "activity_records")
     q = activity_totals.start_totals_stream(raw, out, daily=daily)
     q.awaitTermination()
     return activity_totals.current_totals(spark, out, daily=daily)

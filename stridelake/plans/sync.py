@@ -20,20 +20,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from stridelake.operators import sync as ops
 from stridelake.plans.common import activities
 from stridelake.session import run_dir
 from stridelake.sources.tables import (
     read_calendar_pages,
+    read_if_stored,
     read_stress_docs,
     read_sync_ledger,
     read_weight_docs,
 )
 
-# The sync range used by the whole-year jobs: all of 2025, and a run time
-# after the last listing of that year.
+# The sync range used by the whole-year jobs: all of 2025. They take every
+# listing, however late; previews stand for a run at the end of that year.
 YEAR_START = "2025-01-01"
 YEAR_END = "2025-12-31"
 YEAR_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -144,7 +144,7 @@ def session_base_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _all_sessions(spark: SparkSession, data_dir: str, ledger: DataFrame, now=YEAR_NOW, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def _all_sessions(spark: SparkSession, data_dir: str, ledger: DataFrame, now=None, start=YEAR_START, end=YEAR_END) -> DataFrame:
     lo, hi = ops.sync_range(now, start, end)
     return ops.sync_sessions(
         _events(spark, data_dir), read_weight_docs(spark, data_dir), read_stress_docs(spark, data_dir),
@@ -196,10 +196,7 @@ class SyncStore:
         self.ledger = f"{self.path}/ledger"
 
     def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        return read_if_stored(self.spark, path)
 
     def sent_keys(self, seed_ledger: DataFrame, except_batch: int | None = None) -> DataFrame:
         """Seed ledger ids united with every stored batch except ``except_batch``."""
@@ -253,12 +250,15 @@ def run_session_sync(
     data_dir: str,
     store_dir: str,
     batch_id: int = 0,
-    now: dt.datetime = YEAR_NOW,
+    now: dt.datetime | None = None,
     start: str | None = YEAR_START,
     end: str | None = YEAR_END,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Sync the calendar listings of ``data_dir`` into the store at ``store_dir``."""
+    """Sync the calendar listings of ``data_dir`` into the store at ``store_dir``.
+
+    Only listings fetched by ``now`` count; without it, all do.
+    """
     lo, hi = ops.sync_range(now, start, end)
     return sync_batch(
         SyncStore(spark, store_dir),

@@ -52,8 +52,3 @@ class Scratch:
         for name in names or tuple(self.paths):
             path = jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
             path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-
-
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder below the shared folder and read it back."""
-    return Scratch(df.sparkSession, job).save(df, "table")

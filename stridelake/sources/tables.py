@@ -84,12 +84,24 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.SYNC_LEDGER)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Read a Parquet table, or None where nothing was written yet.
+
+    Only a missing path counts as that; a damaged table raises its error.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet ledger at ``path``; a ledger not written yet is empty."""
-    try:
-        return spark.read.schema(schemas.SYNC_LEDGER).parquet(path).select(*schemas.SYNC_LEDGER.fieldNames())
-    except AnalysisException:
-        return empty_ledger(spark)
+    stored = read_if_stored(spark, path, schemas.SYNC_LEDGER)
+    return empty_ledger(spark) if stored is None else stored.select(*schemas.SYNC_LEDGER.fieldNames())
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -110,17 +122,13 @@ def stream_table(
     spark: SparkSession,
     path: str,
     name: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read Parquet files arriving in folder ``path`` as a stream of table ``name``.
+    """Read the Parquet files arriving at ``path`` as a stream of table ``name``.
 
-    ``file_glob`` limits the files taken from the folder (for example one
-    table's file in a folder holding several tables).
+    ``path`` is a folder, or a pattern for files and folders of part files.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)

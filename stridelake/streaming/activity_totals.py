@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from stridelake.operators.activities import canonical_activities, sum0
+from stridelake.session import Scratch
+from stridelake.sources.tables import read_if_stored
 
 ANNUAL = ["athlete_id", "year"]
 DAILY = ["athlete_id", "date"]
@@ -67,25 +68,22 @@ def _deltas(rows: DataFrame, daily: bool) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, daily: bool = False) -> None:
     """Add one micro-batch of raw activity rows to the store and the deltas."""
     spark = batch.sparkSession
-    rows = canonical_activities(batch).withColumn("fetched_day", _fetched_day())
+    scratch = Scratch(spark, "activity_batch")
+    rows = scratch.save(canonical_activities(batch).withColumn("fetched_day", _fetched_day()), "rows")
     days = [r[0] for r in rows.select("fetched_day").distinct().collect()]
-    if not days:
-        return
     store = f"{out_dir}/activities"
-    try:
-        stored_schema = T.StructType(STORE_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])
-        stored = spark.read.schema(stored_schema).parquet(store).where(
-            F.col("fetched_day").isin(days) & (F.col("batch_id") != int(batch_id))
-        )
-        rows = rows.join(stored.select("activity_id", "fetched_day"), ["activity_id", "fetched_day"], "left_anti")
-    except AnalysisException:
-        pass
+    stored_schema = T.StructType(STORE_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])
+    stored = read_if_stored(spark, store, stored_schema)
+    if stored is not None and days:
+        earlier = stored.where(F.col("fetched_day").isin(days) & (F.col("batch_id") != int(batch_id)))
+        rows = rows.join(earlier.select("activity_id", "fetched_day"), ["activity_id", "fetched_day"], "left_anti")
     new_path = f"{store}/batch_id={int(batch_id)}"
     rows.select(*STORE_SCHEMA.fieldNames()).sortWithinPartitions("fetched_day", "activity_id").write.mode(
         "overwrite"
     ).parquet(new_path)
     added = spark.read.schema(STORE_SCHEMA).parquet(new_path)
     _deltas(added, daily).write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={int(batch_id)}")
+    scratch.drop()
 
 
 def start_totals_stream(

@@ -14,52 +14,34 @@ def acts(spark):
     return canonical_activities(activity_rows(spark, HAND_WORKED)).cache()
 
 
-def test_review_document_2023(acts):
-    doc = reports.review_documents(acts).where("year = 2023").first()["markdown"]
-    expected = "\n".join([
-        "# 2023 Year in Review",
-        "",
-        "## Annual Statistics",
-        "",
-        "| Total Time | Activities | Total Distance | Elevation Gain | Active Calories |",
-        "| :--- | :--- | :--- | :--- | :--- |",
-        "| **5.0 h** | **3** | **60 km** | **400 m** | **1,600 kcal** |",
-        "",
-        "### Consistency & Recovery",
-        "",
-        "- **Longest Active Streak:** 2 days",
-        "- **Full Rest Days:** 362 days",
-        "",
-        "## Season Highlights",
-        "",
-        "- ⏱️ **Longest Workout:** 2.0 h on 01/02 (Cycling)",
-        "- 📏 **Max Distance:** 50.0 km on 01/02 (Cycling)",
-        "- 🔥 **Highest Burn:** 1000 kcal in a single session on 01/02",
-        "- 🚀 **Fastest Ride (>50km):** 25.2 km/h avg over 50.0 km on 01/02",
-    ])
-    assert doc == expected
+def test_review_document(acts):
+    doc = reports.review_documents(acts).where("year = 2023").first()["markdown"].split("\n")
+    assert doc[0] == "# Training in 2023"
+    assert doc[2].endswith("was active on 3 of 365 days, at most 2 in a row.")
+    assert "| Hours | 5.0 | 0.1 |" in doc
+    assert "| Active kcal | 1600 | 31 |" in doc
+    assert doc[-4:] == [
+        "| Longest | 2.0 h | Cycling | 2023-01-02 |",
+        "| Farthest | 50.0 km | Cycling | 2023-01-02 |",
+        "| Most calories | 1000 kcal |  | 2023-01-02 |",
+        "| Fastest 50 km ride | 25.2 km/h |  | 2023-01-02 |",
+    ]
 
 
-def test_review_document_drops_absent_highlights(acts):
+def test_review_document_drops_absent_records(acts):
     doc = reports.review_documents(acts).where("year = 2024").first()["markdown"]
-    assert "Fastest Ride" not in doc
-    assert "- 📏 **Max Distance:** 50.0 km on 03/01 (Cycling)" in doc
+    assert "of 366 days" in doc
+    assert "Fastest" not in doc
+    assert "| Farthest | 50.0 km | Cycling | 2024-03-01 |" in doc
 
 
 def test_comparison_document(acts):
-    doc = reports.comparison_documents(acts, 2023, 2024).first()["markdown"]
-    lines = doc.split("\n")
-    assert lines[0] == "# Year over Year Comparison: 2023 vs 2024"
-    assert "| **Total Time** | 5.0 h | 6.0 h | +20.0% |" in lines
-    assert "| **Active Calories** | 1,600 kcal | 3,100 kcal | +93.8% |" in lines
-    assert "| **Full Rest Days** | 362 | 362 | 0.0% |" in lines
-    assert "| **Longest Off Streak** | 291 days | 304 days | +4.5% |" in lines
-    i = lines.index("### Basketball")
-    assert lines[i + 4] == "| **Total Time** | 0.0 h | 1.5 h | +∞% |"
-    assert [l for l in lines if l.startswith("### ")] == [
-        "### Cycling", "### Other", "### Basketball", "### Running", "### Commuting (Bike)"
-    ]
-    assert lines.index("## Consistency & Recovery") > lines.index("| **Active Calories** | 1,600 kcal | 3,100 kcal | +93.8% |")
+    lines = reports.comparison_documents(acts, 2023, 2024).first()["markdown"].split("\n")
+    assert "| Hours | 5.0 | 6.0 | +20.0% |" in lines
+    assert "| Longest rest streak | 291 | 304 | +4.5% |" in lines
+    sports = lines[lines.index("| --- | --- | --- | --- | ---: |") + 1 :]
+    assert [line.split(" | ")[0][2:] for line in sports] == ["Cycling", "Other", "Basketball", "Running", "Commuting (Bike)"]
+    assert sports[2] == "| Basketball | 0.0 → 1.5 | 0 → 1 | 0 → 0 | +∞% |"
 
 
 def test_payload_document(spark):

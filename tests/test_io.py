@@ -69,9 +69,17 @@ def test_unparseable_start_fails(spark, scratch):
 def test_documents_written_per_year(spark, sf0001, scratch):
     docs = documents.review_documents(spark, sf0001)
     documents.write_documents(docs, os.path.join(scratch, "docs"), ["year"])
-    back = spark.read.text(os.path.join(scratch, "docs"), wholetext=True)
-    assert back.count() >= 1
-    assert back.where(F.col("value").contains("Year in Review")).count() == back.count()
+    back = spark.read.parquet(os.path.join(scratch, "docs"))
+    assert back.select("athlete_id", "year").distinct().count() == docs.count() == back.count()
+
+
+def test_damaged_ledger_is_not_taken_for_an_empty_one(spark, scratch):
+    path = os.path.join(scratch, "damaged")
+    os.mkdir(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as file:
+        file.write("not a table, made up for this test")
+    with pytest.raises(Exception):
+        read_ledger(spark, path).count()
 
 
 def test_absent_ledger_is_empty(spark, sf0001, scratch):
