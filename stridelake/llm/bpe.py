@@ -10,6 +10,7 @@ and grows until its first and last tokens agree with both sides.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -179,7 +180,11 @@ def packed(ids: list[int]) -> bytes:
 
 @functools.lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> Encoder:
-    """The encoder with its remembered words, kept by each Python worker between tasks."""
+    """The encoder with its remembered words, kept by each Python worker between tasks.
+
+    Tasks already use all cores, so the library's own threads are turned off.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(tokenizer_json)
 
 
