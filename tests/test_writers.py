@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow.parquet as pq
+
 from stridelake.operators.presentation import ordered
 from stridelake.plans import compare, review
 
@@ -32,3 +34,13 @@ def test_ordered_sorts_within_partitions(spark, sf0001):
     assert keys == sorted(keys)
     plan = ordered(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_written_files_keep_the_display_order(spark, sf0001, scratch):
+    paths = review.write_review(spark, sf0001, os.path.join(scratch, "order"), years=[2024])
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(paths["heatmap"]) for name in names if name.endswith(".parquet")]
+    assert files
+    for file in files:
+        table = pq.ParquetFile(file).read(columns=["athlete_id", "weekday", "hour"])
+        keys = [tuple(row.values()) for row in table.to_pylist()]
+        assert keys == sorted(keys)
