@@ -20,10 +20,18 @@ from stridelake.operators.review import (
     day_stats,
     split_by_hour,
 )
+from stridelake.session import Scratch
 
 LEADERBOARD_SIZE = 100
 QUANTILE_PROBS = (0.1, 0.25, 0.5, 0.75, 0.9)
 QUARTILES = (0.25, 0.5, 0.75)
+# Yearly totals that athletes are compared in, and the columns of their percentiles.
+STANDINGS = {
+    "hours": "hours_percentile",
+    "km": "km_percentile",
+    "elevation_m": "elevation_percentile",
+    "calories": "calories_percentile",
+}
 
 
 def _top_per_year(df: DataFrame, order_col: str, k: int) -> DataFrame:
@@ -139,3 +147,35 @@ def approx_calorie_box_stats(activities: DataFrame, accuracy: int = 10000) -> Da
         *KEY, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     )
 
+
+def athlete_percentiles(totals: DataFrame, scratch: Scratch) -> DataFrame:
+    """Exact standing of every athlete-year among the year's other athletes.
+
+    ``totals`` comes from :func:`annual_totals`. A percentile is the share of
+    the other athletes whose total is strictly lower, from 0 to 100, and null
+    for an athlete alone in a year. The distinct totals are range-partitioned,
+    so no task ranks a whole year: the athletes below a value are those of the
+    lower partitions and those counted before it in its own.
+    """
+    totals = scratch.save(totals.select(*KEY, *STANDINGS), "totals")
+    stacked = ", ".join(f"'{m}', {m}" for m in STANDINGS)
+    tall = totals.selectExpr(*KEY, f"stack({len(STANDINGS)}, {stacked}) AS (measure, value)")
+    values = tall.groupBy("year", "measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = values.repartitionByRange("year", "measure", "value").withColumn("part", F.spark_partition_id())
+    values = scratch.save(values, "values")
+
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    parts = values.groupBy("year", "measure", "part").agg(F.sum("n").alias("n")).selectExpr(
+        "year", "measure", "part", f"coalesce(sum(n) OVER (PARTITION BY year, measure ORDER BY part {earlier}), 0) AS lower_parts"
+    )
+    below = values.join(parts, ["year", "measure", "part"]).selectExpr(
+        "year", "measure", "value",
+        f"lower_parts + coalesce(sum(n) OVER (PARTITION BY year, measure, part ORDER BY value {earlier}), 0) AS below",
+    )
+    ranked = tall.join(below, ["year", "measure", "value"]).groupBy(*KEY).agg(
+        *[F.expr(f"max(CASE WHEN measure = '{m}' THEN value END) AS {m}") for m in STANDINGS],
+        *[F.expr(f"max(CASE WHEN measure = '{m}' THEN below END) AS {m}_below") for m in STANDINGS],
+    )
+    athletes = totals.groupBy("year").agg(F.count(F.lit(1)).alias("athletes"))
+    columns = [c for m, name in STANDINGS.items() for c in (m, f"try_divide(100.0D * {m}_below, athletes - 1) AS {name}")]
+    return ranked.join(athletes, "year").selectExpr(*KEY, "athletes", *columns)

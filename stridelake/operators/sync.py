@@ -206,7 +206,8 @@ def in_range(events: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
 _VERSION_FIELDS = ("summary", "start_raw", "end_raw", "start_at", "end_at", "fetched_at", "page_id")
 
 
-def _pick_version(events: DataFrame, earliest: bool) -> DataFrame:
+def pick_version(events: DataFrame, earliest: bool) -> DataFrame:
+    """The earliest or latest listed version of every event, ties by start and title."""
     fields = ", ".join(f"'{c}', {c}" for c in _VERSION_FIELDS)
     order = (
         "named_struct('f', fetched_at, 'p', page_id, 's', start_at, 't', summary, "
@@ -239,14 +240,14 @@ def unsynced_sessions(
     e = listed_by(events, now)
     e = e.where(has_keyword("summary", keywords) & is_timed())
     e = in_range(e, lo, hi)
-    return exclude_synced(_pick_version(e, earliest=True), ledger)
+    return exclude_synced(pick_version(e, earliest=True), ledger)
 
 
 def window_events(events: DataFrame, lo: dt.datetime, hi: dt.datetime, now: dt.datetime | None) -> DataFrame:
     """Timed events of a run's range, latest listed version each."""
     e = listed_by(events, now)
     e = in_range(e.where(is_timed()), lo, hi)
-    return _pick_version(e, earliest=False)
+    return pick_version(e, earliest=False)
 
 
 # --------------------------------------------------------------------------

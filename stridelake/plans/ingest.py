@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators.activities import canonical_activities
+from stridelake.operators.exports import exported_activities, parse_exports
 from stridelake.session import run_dir
-from stridelake.sources.tables import read_activity_records, read_if_stored, write_partitioned
+from stridelake.sources.tables import read_activity_records, read_if_stored, read_table, write_partitioned
 
 CANONICAL_COLUMNS = [
     "athlete_id", "activity_id", "year", "month", "date", "day_of_year", "start_time", "sport",
@@ -96,3 +97,24 @@ def load_missing_years(
 def stored_activities(spark: SparkSession, store_path: str) -> DataFrame:
     """Every stored activity of the store: athlete, year and activity id."""
     return spark.read.parquet(store_path).select("athlete_id", "year", "activity_id")
+
+
+def import_year_exports(exports: DataFrame, out_path: str) -> None:
+    """Store the activities of yearly export files, and list the unreadable files.
+
+    Below ``out_path``, ``activities`` holds the activities by year and
+    ``unreadable`` the athlete, year and export time of every file that is not
+    one complete JSON list. A rerun replaces the years that it writes.
+    """
+    parsed = parse_exports(exports)
+    write_partitioned(exported_activities(parsed), f"{out_path}/activities", ["year"])
+    unreadable = parsed.where("listed IS NULL").select("athlete_id", "year", "exported_at")
+    write_partitioned(unreadable, f"{out_path}/unreadable", ["year"])
+
+
+def year_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import ``data_dir``'s yearly export files into a fresh store and read it back."""
+    path = run_dir(spark, "year_export_import")
+    import_year_exports(read_table(spark, data_dir, "year_exports"), path)
+    schema = exported_activities(parse_exports(read_table(spark, data_dir, "year_exports"))).schema
+    return spark.read.schema(schema).parquet(f"{path}/activities").select(*schema.fieldNames())

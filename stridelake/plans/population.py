@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import fitting, population as ops, quality
-from stridelake.operators.review import active_days
+from stridelake.operators.review import active_days, annual_totals
 from stridelake.plans.common import activities
+from stridelake.session import Scratch
 from stridelake.sources.tables import read_activity_records, read_cached_years
 
 
@@ -63,3 +64,8 @@ def late_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def calorie_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calories-per-hour rate fitted per sport."""
     return fitting.calorie_rate_fit(activities(spark, data_dir))
+
+
+def athlete_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing of every athlete among all athletes of a year."""
+    return ops.athlete_percentiles(annual_totals(activities(spark, data_dir)), Scratch(spark, "athlete_percentiles"))

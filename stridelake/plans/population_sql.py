@@ -80,3 +80,18 @@ body="""
 SELECT fit.sport, fit.n, fit.rate, sqrt(avg((pts.c - fit.rate * pts.h) * (pts.c - fit.rate * pts.h))) AS rmse
 FROM fit JOIN pts USING (sport) GROUP BY fit.sport, fit.n, fit.rate
 """)
+
+ATHLETE_PERCENTILES = with_ctes(ACTIVITIES_CTE, """
+t AS (
+  SELECT athlete_id, year, coalesce(sum(duration), 0) / 3600 AS hours, coalesce(sum(distance), 0) / 1000 AS km,
+         coalesce(sum(elevationGain), 0) AS elevation_m, coalesce(sum(calories), 0) AS calories,
+         count(*) OVER (PARTITION BY year) AS athletes
+  FROM a GROUP BY athlete_id, year
+)""", body="""
+SELECT athlete_id, year, athletes,
+       hours, CASE WHEN athletes > 1 THEN 100.0::DOUBLE * (rank() OVER (PARTITION BY year ORDER BY hours) - 1) / (athletes - 1) END AS hours_percentile,
+       km, CASE WHEN athletes > 1 THEN 100.0::DOUBLE * (rank() OVER (PARTITION BY year ORDER BY km) - 1) / (athletes - 1) END AS km_percentile,
+       elevation_m, CASE WHEN athletes > 1 THEN 100.0::DOUBLE * (rank() OVER (PARTITION BY year ORDER BY elevation_m) - 1) / (athletes - 1) END AS elevation_percentile,
+       calories, CASE WHEN athletes > 1 THEN 100.0::DOUBLE * (rank() OVER (PARTITION BY year ORDER BY calories) - 1) / (athletes - 1) END AS calories_percentile
+FROM t
+""")

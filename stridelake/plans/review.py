@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.operators import history
 from stridelake.operators import review as ops
 from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
 from stridelake.session import Scratch
-from stridelake.sources.tables import write_partitioned
+from stridelake.sources.tables import read_activity_records, write_partitioned
 
 
 def annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,16 @@ def streak_history(spark: SparkSession, data_dir: str, min_days: int = 3) -> Dat
     return ops.streak_history(ops.active_days(activities(spark, data_dir, dedupe=False)), min_days)
 
 
+def record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every activity that set a personal record in its sport."""
+    return history.record_progression(activities(spark, data_dir))
+
+
+def double_logged_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training time per athlete-year that overlapping recordings count twice."""
+    return history.double_logged_time(read_activity_records(spark, data_dir))
+
+
 def season_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record activities per athlete-year: longest, farthest, most calories."""
     return ops.season_highlights(activities(spark, data_dir))

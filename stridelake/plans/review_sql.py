@@ -182,3 +182,50 @@ SPORT_HEATMAP = with_ctes(ACTIVITIES_CTE, PIECES_CTE, body="""
 SELECT athlete_id, year, sport, weekday, hour, sum(hours) AS hours
 FROM pieces GROUP BY athlete_id, year, sport, weekday, hour
 """)
+
+RECORD_PROGRESSION = with_ctes(ACTIVITIES_CTE, """
+tall AS (
+  SELECT athlete_id, sport, 'duration' AS measure, activity_id, date, start_time, coalesce(duration / 3600, 0) AS value FROM a
+  UNION ALL
+  SELECT athlete_id, sport, 'distance', activity_id, date, start_time, coalesce(distance, 0) / 1000 FROM a
+  UNION ALL
+  SELECT athlete_id, sport, 'calories', activity_id, date, start_time, coalesce(calories, 0) FROM a
+),
+ranked AS (
+  SELECT *, max(value) OVER (PARTITION BY athlete_id, sport, measure ORDER BY start_time, activity_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+  FROM tall
+)""", body="""
+SELECT athlete_id, sport, measure, activity_id, date, value, CASE WHEN best > 0 THEN best END AS previous_best
+FROM ranked WHERE value > 0 AND value > coalesce(best, 0)
+""")
+
+# Covered time from the boundaries of all spans: a stretch between two
+# boundaries counts once if any span is open on it.
+DOUBLE_LOGGED_TIME = """
+WITH spans AS (
+  SELECT activity_id, athlete_id, CAST(year(strptime(startTimeLocal, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS year,
+         epoch_us(strptime(startTimeGMT, '%Y-%m-%d %H:%M:%S')) AS b,
+         epoch_us(strptime(startTimeGMT, '%Y-%m-%d %H:%M:%S')) + CAST(round(duration * 1e6) AS BIGINT) AS e
+  FROM (SELECT DISTINCT ON (activity_id) * FROM activity_records) WHERE duration > 0
+),
+edges AS (
+  SELECT athlete_id, year, t, sum(d) AS d FROM (
+    SELECT athlete_id, year, b AS t, 1 AS d FROM spans UNION ALL SELECT athlete_id, year, e, -1 FROM spans)
+  GROUP BY ALL
+),
+covered AS (
+  SELECT athlete_id, year, sum(CASE WHEN open > 0 THEN next - t END) AS us FROM (
+    SELECT athlete_id, year, t, lead(t) OVER w AS next, sum(d) OVER w AS open FROM edges
+    WINDOW w AS (PARTITION BY athlete_id, year ORDER BY t))
+  GROUP BY ALL
+),
+flagged AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM spans o WHERE o.athlete_id = s.athlete_id AND o.year = s.year
+                        AND o.activity_id <> s.activity_id AND o.b < s.e AND s.b < o.e) AS shared
+  FROM spans s
+)
+SELECT athlete_id, year, CAST(sum(e - b) AS DOUBLE) / 3.6e9 AS recorded_hours,
+       CAST(any_value(us) AS DOUBLE) / 3.6e9 AS covered_hours, count(*) FILTER (WHERE shared) AS overlapping_activities
+FROM flagged JOIN covered USING (athlete_id, year) GROUP BY athlete_id, year
+"""

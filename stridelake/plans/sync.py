@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.operators import after_sync
 from stridelake.operators import sync as ops
 from stridelake.plans.common import activities
 from stridelake.session import run_dir
@@ -163,6 +164,18 @@ def sync_calorie_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.calorie_check(sessions, activities(spark, data_dir, years=[2025]))
 
 
+def review_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's 2025 totals with the new basketball sessions added."""
+    sessions = _all_sessions(spark, data_dir, read_sync_ledger(spark, data_dir))
+    return after_sync.review_after_sync(activities(spark, data_dir, years=[2025]), sessions, 2025)
+
+
+def sent_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent 2025 sessions beside their current calendar entry."""
+    lo, hi = year_range()
+    return after_sync.sent_session_changes(_events(spark, data_dir), read_sync_ledger(spark, data_dir), lo, hi)
+
+
 def session_load_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly basketball load from the new 2025 sessions: count, minutes, calories."""
     sessions = _all_sessions(spark, data_dir, read_sync_ledger(spark, data_dir))

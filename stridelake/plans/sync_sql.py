@@ -237,3 +237,47 @@ SELECT a.athlete_id, a.date, a.weight_kg, avg(b.weight_kg) AS trend_kg, count(b.
 FROM w a JOIN w b ON a.athlete_id = b.athlete_id AND b.date BETWEEN a.date - 6 AND a.date
 GROUP BY a.athlete_id, a.date, a.weight_kg
 """
+
+REVIEW_AFTER_SYNC = with_ctes(SESSIONS_CTE, """
+training AS (
+  SELECT athlete_id, CAST(strptime(startTimeLocal, '%Y-%m-%d %H:%M:%S') AS DATE) AS date, duration, calories,
+         coalesce(activityType.typeKey = 'basketball', false) AS basketball, false AS new
+  FROM (SELECT DISTINCT ON (activity_id) * FROM activity_records)
+  WHERE startTimeLocal >= '2025-01-01' AND startTimeLocal < '2026-01-01'
+  UNION ALL
+  SELECT athlete_id, CAST(start_local AS DATE), duration_s, final_calories, true, true
+  FROM synced WHERE year(start_local) = 2025
+),
+runs AS (
+  SELECT athlete_id, count(*) AS len FROM (
+    SELECT athlete_id, date - CAST(row_number() OVER (PARTITION BY athlete_id ORDER BY date) AS INTEGER) AS g
+    FROM (SELECT DISTINCT athlete_id, date FROM training))
+  GROUP BY athlete_id, g
+)""", body="""
+SELECT athlete_id, coalesce(sum(duration), 0) / 3600 AS hours, count(*) AS activities, coalesce(sum(calories), 0) AS calories,
+       coalesce(sum(duration) FILTER (WHERE basketball), 0) / 3600 AS basketball_hours,
+       count(*) FILTER (WHERE new) AS new_sessions, CAST(365 - count(DISTINCT date) AS INTEGER) AS rest_days,
+       CAST((SELECT max(len) FROM runs WHERE runs.athlete_id = training.athlete_id) AS INTEGER) AS active_streak
+FROM training GROUP BY athlete_id
+""")
+
+SENT_SESSION_CHANGES = with_ctes(SESSIONS_CTE, """
+latest AS (
+  SELECT athlete_id, event_id, summary, start_at, date_part('epoch', end_at)::BIGINT - date_part('epoch', start_at)::BIGINT AS seconds FROM (
+    SELECT *, row_number() OVER (PARTITION BY athlete_id, event_id
+                                 ORDER BY fetched_at DESC, page_id DESC, start_at NULLS LAST, summary NULLS FIRST) AS rn
+    FROM (SELECT *, CASE WHEN length(start_raw) > 0 AND length(end_raw) > 0 THEN CAST(start_raw AS TIMESTAMPTZ) END AS start_at,
+                    CASE WHEN length(start_raw) > 0 AND length(end_raw) > 0 THEN CAST(end_raw AS TIMESTAMPTZ) END AS end_at
+          FROM ev)) WHERE rn = 1
+),
+sent AS (
+  SELECT *, date_part('epoch', end_at)::BIGINT - date_part('epoch', start_at)::BIGINT AS seconds FROM v
+  WHERE EXISTS (SELECT 1 FROM sync_ledger l WHERE l.athlete_id = v.athlete_id AND l.event_id = v.event_id)
+)""", body="""
+SELECT sent.athlete_id, sent.event_id, sent.summary AS sent_summary, latest.summary AS current_summary,
+       sent.start_at AS sent_start, latest.start_at AS current_start,
+       sent.seconds AS sent_duration_s, latest.seconds AS current_duration_s,
+       sent.summary IS DISTINCT FROM latest.summary OR sent.start_at IS DISTINCT FROM latest.start_at
+         OR sent.seconds IS DISTINCT FROM latest.seconds AS changed
+FROM sent JOIN latest USING (athlete_id, event_id)
+""")

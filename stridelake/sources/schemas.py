@@ -45,6 +45,16 @@ CACHED_YEARS = T.StructType(
     ]
 )
 
+# One yearly export file per row: its text should be a JSON list of activities.
+YEAR_EXPORTS = T.StructType(
+    [
+        T.StructField("athlete_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("exported_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 EVENT_TIME = T.StructType(
     [
         T.StructField("dateTime", T.StringType()),
@@ -114,6 +124,7 @@ SYNC_LEDGER = T.StructType(
 TABLES = {
     "activity_records": ACTIVITY_RECORDS,
     "cached_years": CACHED_YEARS,
+    "year_exports": YEAR_EXPORTS,
     "calendar_pages": CALENDAR_PAGES,
     "weight_docs": WEIGHT_DOCS,
     "stress_docs": STRESS_DOCS,

@@ -9,7 +9,7 @@ import duckdb
 
 RAW_TABLES = (
     "activity_records", "cached_years", "calendar_pages",
-    "weight_docs", "stress_docs", "sync_ledger",
+    "weight_docs", "stress_docs", "sync_ledger", "year_exports",
 )
 
 

@@ -31,6 +31,8 @@ ODD = [p for p in PAIRS if p[0] in {
     "monthly_sport_hours", "year_comparison", "top_sport_comparison", "sport_mix_shift", "calorie_box_stats",
     "activity_quality_report", "calendar_event_versions", "weight_by_day", "stress_samples", "session_sync",
     "post_session_stress_two_day", "ledger_update", "streaming_annual_totals",
+    "athlete_percentiles", "record_progression", "double_logged_time", "review_after_sync", "sent_session_changes",
+    "year_export_import",
 }]
 
 
