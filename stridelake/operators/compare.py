@@ -21,6 +21,7 @@ from stridelake.operators.review import (
     yearly_total_columns,
 )
 
+PARTS = 16
 DEFAULT_YEARS = (2024, 2025)
 
 CORE_METRICS = [
@@ -72,9 +73,16 @@ def _in_both_years(per_year: DataFrame) -> DataFrame:
     return marked.where("_years = 2").drop("_years")
 
 
-def require_both_years(df: DataFrame, athletes: DataFrame) -> DataFrame:
-    """Semi join to the comparison population (J6)."""
-    return df.join(athletes.select("athlete_id"), "athlete_id", "left_semi")
+def require_both_years(activities: DataFrame, athletes: DataFrame) -> DataFrame:
+    """Keep the activities of the comparison population.
+
+    An athlete's activities are dealt over ``PARTS`` parts by their id, and the
+    list of athletes is repeated for each, so a very active account is spread
+    over several tasks.
+    """
+    parts = athletes.select("athlete_id", F.expr(f"explode(sequence(0L, {PARTS - 1}L)) AS _part"))
+    dealt = activities.withColumn("_part", F.expr(f"pmod(xxhash64(activity_id), {PARTS}L)"))
+    return dealt.join(parts, ["athlete_id", "_part"], "left_semi").drop("_part")
 
 
 def with_delta(pairs: DataFrame) -> DataFrame:

@@ -45,9 +45,12 @@ def activity_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def late_activities(activities: DataFrame, cached_years: DataFrame) -> DataFrame:
-    """Activities fetched after their athlete-year was stored, so missing from it."""
-    cache = cached_years.dropDuplicates(["athlete_id", "year"])
-    joined = activities.join(cache, ["athlete_id", "year"], "inner").where(
+    """Activities fetched after their athlete-year was stored, so missing from it.
+
+    ``cached_years`` has one row per stored athlete-year. It is joined as it
+    is stored, so that Spark can split the rows of a very active account.
+    """
+    joined = activities.join(cached_years, ["athlete_id", "year"], "inner").where(
         F.col("fetched_at") > F.col("cached_at")
     )
     lag = F.expr(

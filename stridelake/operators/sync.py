@@ -281,6 +281,22 @@ def attach_weight(sessions: DataFrame, weights: DataFrame, fallback_kg: float =
     return joined.withColumn("weight_kg", F.coalesce(F.col("_kg"), F.lit(fallback_kg))).drop("_kg")
 
 
+def weights_until(weight_docs: DataFrame, hi: dt.datetime) -> DataFrame:
+    """Weight documents that sessions starting before ``hi`` can need.
+
+    The local day of a start is at most one day after its UTC day.
+    """
+    return weight_docs.where(F.col("calendarDate") <= F.lit(hi.date() + dt.timedelta(days=1)))
+
+
+def stress_from(stress_docs: DataFrame, lo: dt.datetime) -> DataFrame:
+    """Stress documents that sessions ending after ``lo`` can need.
+
+    The date an end is written with is at most one day before its UTC day.
+    """
+    return stress_docs.where(F.col("calendarDate") >= F.lit(lo.date() - dt.timedelta(days=1)))
+
+
 def _window_points(points: str, window_ms: int) -> str:
     """Points ``[ts, level]`` with a positive level from the session end to
     ``window_ms`` later, both bounds inclusive (SQL over ``end_at``)."""
@@ -312,42 +328,27 @@ def with_post_session_stress(
 
     Only the document dated by the end string is searched unless
     ``same_day_only`` is False, in which case the next day's document is
-    searched too and a reading present in both counts once. The sessions are
-    joined to their document(s) and the window is applied to the document's
-    points with array functions, in one pass over the session rows.
+    searched too and a reading present in both counts once. The sessions meet
+    their documents in an inner join, so that Spark may broadcast the sessions
+    or filter the documents by them; only the count and mean of each match are
+    joined back.
     """
-    docs = stress_docs.select(
-        "athlete_id", F.col("calendarDate").alias("_doc_date"), F.col("stressValuesArray").alias("_points")
-    )
-    if same_day_only:
-        joined = sessions.join(
-            docs.withColumnRenamed("_doc_date", "stress_date"), ["athlete_id", "stress_date"], "left"
-        )
-        # The window filter runs once per session; the summary reads its result.
-        pts = joined.select(*sessions.columns, F.expr(f"{_window_points('_points', window_ms)} AS _pts"))
-        return pts.select(*sessions.columns, *_summarize("_pts"))
-    cols = [c for c in sessions.columns if c not in ("athlete_id", "event_id")]
-    days = sessions.select(
-        "athlete_id", "event_id", F.struct(*cols).alias("_s"), "end_at",
-        "stress_date",
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("_offset"),
-    )
-    days = days.withColumn("_doc_date", F.date_add("stress_date", F.col("_offset")))
-    joined = days.join(docs, ["athlete_id", "_doc_date"], "left").select(
-        "athlete_id", "event_id", "_s", "_offset",
-        F.expr(f"{_window_points('_points', window_ms)} AS _pts"),
-    )
-    # At most two documents per session, so the gathered list is bounded.
-    per_session = joined.groupBy("athlete_id", "event_id").agg(
-        F.first("_s").alias("_s"), F.collect_list(F.struct("_offset", "_pts")).alias("_docs")
+    key = ["athlete_id", "event_id"]
+    docs = stress_docs.selectExpr("athlete_id", "calendarDate AS doc_date", "stressValuesArray AS readings")
+    days = sessions.selectExpr(*key, "end_at", "stress_date", f"explode(array({'0' if same_day_only else '0, 1'})) AS days_later")
+    days = days.withColumn("doc_date", F.date_add("stress_date", F.col("days_later")))
+    points = days.join(docs, ["athlete_id", "doc_date"]).select(
+        *key, "days_later", F.expr(f"{_window_points('readings', window_ms)} AS points")
     )
-    first = "coalesce(element_at(filter(_docs, d -> d._offset = 0), 1)._pts, array())"
-    second = "coalesce(element_at(filter(_docs, d -> d._offset = 1), 1)._pts, array())"
-    merged = f"concat({first}, filter({second}, p -> NOT array_contains({first}, p)))"
-    pts = per_session.select(
-        "athlete_id", "event_id", *[F.col(f"_s.{c}").alias(c) for c in cols], F.expr(f"{merged} AS _pts")
+    if not same_day_only:
+        # At most two documents per session, so the gathered list is bounded.
+        points = points.groupBy(*key).agg(F.collect_list(F.struct("days_later", "points")).alias("docs"))
+        first, second = (f"coalesce(get(filter(docs, d -> d.days_later = {k}), 0).points, array())" for k in (0, 1))
+        points = points.select(*key, F.expr(f"concat({first}, filter({second}, p -> NOT array_contains({first}, p))) AS points"))
+    found = points.select(*key, *_summarize("points"))
+    return sessions.join(found, key, "left").select(
+        *(sessions[c] for c in sessions.columns), F.expr("coalesce(sample_count, 0L) AS sample_count"), "mean_stress"
     )
-    return pts.select(*sessions.columns, *_summarize("_pts"))
 
 
 def post_session_stress(
@@ -438,14 +439,12 @@ def sync_sessions(
 ) -> DataFrame:
     """New sessions with weight, stress, multiplier, calories and payload.
 
-    The weight and stress inputs are bounded by the range first: the start
-    of an event in range is before ``hi``, so its local day is at most one
-    day later; its end is after ``lo``, so the end's own date is at least
-    one day earlier. Both bounds are exact and reach the Parquet scan.
+    The weight and stress inputs are bounded by the range first; the bounds
+    drop nothing that a session needs and reach the Parquet scan.
     """
     s = session_times(unsynced_sessions(events, ledger, lo, hi, now), tz)
-    weights = weight_by_day(weight_docs.where(F.col("calendarDate") <= F.lit(hi.date() + dt.timedelta(days=1))))
-    docs = stress_docs.where(F.col("calendarDate") >= F.lit(lo.date() - dt.timedelta(days=1)))
+    weights = weight_by_day(weights_until(weight_docs, hi))
+    docs = stress_from(stress_docs, lo)
     s = with_post_session_stress(attach_weight(s, weights), docs, same_day_only=same_day_only)
     mult, band = intensity_sql("sample_count", "mean_stress")
     s = s.selectExpr(

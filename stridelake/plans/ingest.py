@@ -73,18 +73,17 @@ def load_missing_years(
     """
     spark = raw.sparkSession
     years = [int(y) for y in years]
-    acts = canonical_activities(raw).where(F.col("year").isin(years))
     log = read_if_stored(spark, cache_log_path)
-    wanted = acts.select("athlete_id", "year").distinct()
-    missing = wanted if log is None else wanted.join(
-        log.select("athlete_id", "year"), ["athlete_id", "year"], "left_anti"
-    )
-    if missing.isEmpty():
+
+    def missing(acts: DataFrame) -> DataFrame:
+        if log is None:
+            return acts
+        return acts.join(log.select("athlete_id", "year"), ["athlete_id", "year"], "left_anti")
+
+    if missing(canonical_activities(raw, dedupe=False, years=years)).isEmpty():
         return None
     load_id = 0 if log is None else (log.agg(F.max("load_id")).first()[0] or 0) + 1
-    rows = acts.join(missing, ["athlete_id", "year"], "left_semi").select("athlete_id", "year", "activity_id", *[
-        c for c in CANONICAL_COLUMNS if c not in ("athlete_id", "year", "activity_id")
-    ])
+    rows = missing(canonical_activities(raw, years=years)).select(*CANONICAL_COLUMNS)
     rows.write.mode("overwrite").partitionBy("year").parquet(f"{store_path}/load_id={load_id}")
     cached_at = now or dt.datetime.now(dt.timezone.utc)
     stored = spark.read.parquet(f"{store_path}/load_id={load_id}").select("athlete_id", "year").distinct()

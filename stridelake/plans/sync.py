@@ -104,6 +104,10 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stress_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.stress_from(read_stress_docs(spark, data_dir), year_range()[0])
+
+
 def session_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local start, duration, kind and lookup dates of each new session."""
     return _sessions(spark, data_dir).select(
@@ -113,19 +117,19 @@ def session_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_session_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stress readings in the two hours after each session (same-day document)."""
-    return ops.post_session_stress(_sessions(spark, data_dir), read_stress_docs(spark, data_dir))
+    return ops.post_session_stress(_sessions(spark, data_dir), _stress_docs(spark, data_dir))
 
 
 def post_session_stress_two_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-session stress when the window may cross into the next day."""
-    s = ops.post_session_stress(_sessions(spark, data_dir), read_stress_docs(spark, data_dir), same_day_only=False)
+    s = ops.post_session_stress(_sessions(spark, data_dir), _stress_docs(spark, data_dir), same_day_only=False)
     mult, _ = ops.intensity("sample_count", "mean_stress")
     return s.withColumn("multiplier", mult)
 
 
 def stress_intensity_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intensity band and multiplier per session."""
-    s = ops.post_session_stress(_sessions(spark, data_dir), read_stress_docs(spark, data_dir))
+    s = ops.post_session_stress(_sessions(spark, data_dir), _stress_docs(spark, data_dir))
     mult, band = ops.intensity("sample_count", "mean_stress")
     return s.select("athlete_id", "event_id", band.alias("band"), mult.alias("multiplier"))
 
@@ -138,7 +142,8 @@ def multiplier_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_base_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base calorie estimate from duration, kind and that day's weight."""
-    s = ops.attach_weight(_sessions(spark, data_dir), ops.weight_by_day(read_weight_docs(spark, data_dir)))
+    weights = ops.weights_until(read_weight_docs(spark, data_dir), year_range()[1])
+    s = ops.attach_weight(_sessions(spark, data_dir), ops.weight_by_day(weights))
     return s.select(
         "athlete_id", "event_id", "kind", "minutes", "weight_kg",
         ops.base_calories("kind", "minutes", "weight_kg").alias("base_calories"),

@@ -3,11 +3,15 @@
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from stridelake.operators.activities import canonical_activities
+from stridelake.operators.compare import ride_points
 from stridelake.plans import compare, documents, population, review, sync
+from tests.builders import activity_rows
 
 # Jobs that only build a plan (the stateful ones write when called).
-STATEFUL = {"session_sync", "ledger_update", "run_session_sync", "write_review", "write_comparison"}
+STATEFUL = {"session_sync", "ledger_update", "run_session_sync", "write_review", "write_comparison", "athlete_percentiles"}
 JOBS = [
     getattr(m, n)
     for m in (review, compare, population, sync, documents)
@@ -57,3 +61,20 @@ def test_leaderboard_limits_before_the_shuffle(spark, sf0001):
 def test_partial_aggregation_before_shuffle(spark, sf0001):
     plan = _plan(review.annual_totals(spark, sf0001))
     assert "partial_sum" in plan
+
+
+def test_a_heavy_account_is_spread_over_tasks(spark):
+    rows = [(i, "road_biking", f"{2023 + i % 2}-01-01 10:00:00", 60.0, 1000.0, None, None, None) for i in range(400)]
+    acts = canonical_activities(activity_rows(spark, rows))
+    thresholds = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in thresholds}
+    try:
+        for k, v in thresholds.items():
+            spark.conf.set(k, v)
+        points = ride_points(acts, 2023, 2024)
+        per_task = points.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in per_task) == 400
+    assert len(per_task) > 2
