@@ -13,7 +13,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm.texts import LETTER, add_columns, char_classes, code_points
@@ -23,6 +23,8 @@ SLOTS_LOG2 = 13
 UNKNOWN = "und"
 LANDMARKS = 128
 RIDGE = 1e-3
+# Rows drawn by hash before the exact choice of the sample, as a multiple of it.
+SPARE = 4
 
 
 class LanguageModel(NamedTuple):
@@ -81,6 +83,19 @@ def fit(presence: np.ndarray, labels: np.ndarray) -> LanguageModel:
     return LanguageModel([str(x) for x in languages], landmarks, sizes, np.linalg.solve(left, near.T @ target).astype(np.float32))
 
 
+def _low_hash(labelled: DataFrame, rows: int) -> Column:
+    """Condition on ``_hash`` that about ``rows`` rows of each language meet.
+
+    It is checked where the rows are read, so a language's other texts never
+    meet in one task.
+    """
+    counts = labelled.groupBy("lang").count().where(F.col("count") > rows).collect()
+    highest = F.lit((1 << 63) - 1)
+    for r in counts:
+        highest = F.when(F.col("lang") == r.lang, F.lit((rows << 64) // r["count"] - (1 << 63))).otherwise(highest)
+    return F.col("_hash") <= highest
+
+
 def train(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel | None:
     """Fit a model on up to ``rows_per_language`` texts of each language.
 
@@ -89,8 +104,9 @@ def train(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel |
     lowest hashes of their text. Only the sample's n-gram presences, one
     kilobyte each, reach the driver. Returns None when nothing is labelled.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
+    order = Window.partitionBy("lang").orderBy("_hash")
+    sample = labelled.withColumn("_hash", F.xxhash64("text")).where(_low_hash(labelled, SPARE * rows_per_language))
     sample = sample.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= rows_per_language)
 
     def pack(texts: list[str]) -> dict[str, list]:
