@@ -70,31 +70,26 @@ def sport_popularity(activities: DataFrame) -> DataFrame:
     )
 
 
-def population_heatmap(activities: DataFrame, years: DataFrame | None = None) -> DataFrame:
+def population_heatmap(activities: DataFrame) -> DataFrame:
     """Weekday-by-hour hours over all athletes per year, with contributing athletes.
 
     Every year with activities gets all 168 cells, 0 where nothing happened.
-    ``years`` (one ``year`` column) may come from a cheaper scan, since the
-    set of years does not depend on repeated rows. The zero grid is fed into
-    the same final aggregation as the per-athlete cells (a union, no join).
     """
-    pieces = split_by_hour(activities)
-    per_athlete = pieces.groupBy("year", "weekday", "hour", "athlete_id").agg(
-        F.expr("sum(hours) AS hours")
+    pieces = split_by_hour(activities, keep_empty=True)
+    per_athlete = pieces.groupBy("year", "weekday", "hour", "athlete_id").agg(F.expr("sum(hours) AS hours"))
+    cells = per_athlete.groupBy("year", "weekday", "hour").agg(
+        F.expr("sum(hours) AS hours"), F.expr("count(athlete_id) AS athletes")
     )
-    grid = (activities if years is None else years).select("year").distinct().selectExpr(
-        "year", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS cell"
-    ).selectExpr(
-        "year",
-        "CAST(cell div 24 AS INT) AS weekday",
-        "CAST(cell % 24 AS INT) AS hour",
-        "CAST(NULL AS BIGINT) AS athlete_id",
-        "0.0D AS hours",
+    entry = "struct(weekday * 24 + hour, struct(hours, athletes))"
+    years = cells.groupBy("year").agg(
+        F.expr(f"map_from_entries(collect_list({entry}) FILTER (WHERE weekday IS NOT NULL)) AS m")
     )
-    cells = per_athlete.unionByName(grid).groupBy("year", "weekday", "hour").agg(
-        F.expr("sum(hours) AS hours"), F.expr("count(athlete_id) AS athletes")
+    grid = years.selectExpr("year", "m", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS cell")
+    return grid.selectExpr(
+        "year", "CAST(cell div 24 AS INT) AS weekday", "CAST(cell % 24 AS INT) AS hour",
+        "coalesce(try_element_at(m, cell).hours, 0.0D) AS hours",
+        "coalesce(try_element_at(m, cell).athletes, 0L) AS athletes",
     )
-    return cells.select("year", "weekday", "hour", "hours", "athletes")
 
 
 def weekly_training_hours(activities: DataFrame) -> DataFrame:

@@ -298,18 +298,20 @@ def daily_calories(activities: DataFrame) -> DataFrame:
     )
 
 
-def dense_days(daily: DataFrame, value: str, key: list[str] = KEY) -> DataFrame:
+def dense_days(daily: DataFrame, value: str) -> DataFrame:
     """Give every day of each athlete-year a row, 0 where nothing happened.
 
-    The per-day values of an athlete-year (at most 366) are gathered into a
-    map and the calendar is generated with ``sequence``; no join is needed and
-    the result stays partitioned by the athlete-year.
+    Each active day also makes the days up to the next one, and the first
+    those since 1 January, so no calendar is joined or searched.
     """
-    per_year = daily.groupBy(*key).agg(
-        F.expr(f"map_from_entries(collect_list(named_struct('date', date, 'v', {value}))) AS m")
+    by_date = "OVER (PARTITION BY athlete_id, year ORDER BY date)"
+    spans = daily.selectExpr(
+        *KEY, value, "date AS active_day",
+        f"if(lag(date) {by_date} IS NULL, make_date(year, 1, 1), date) AS first_day",
+        f"coalesce(date_sub(lead(date) {by_date}, 1), make_date(year, 12, 31)) AS last_day",
     )
-    d = per_year.selectExpr(*key, "m", "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date")
-    return d.selectExpr(*key, "date", f"coalesce(try_element_at(m, date), 0.0D) AS {value}")
+    days = spans.selectExpr(*KEY, value, "active_day", "explode(sequence(first_day, last_day)) AS date")
+    return days.selectExpr(*KEY, "date", f"if(date = active_day, {value}, 0.0D) AS {value}")
 
 
 def calorie_trend(
@@ -332,27 +334,30 @@ def calorie_trend(
 # --------------------------------------------------------------------------
 
 
-def split_by_hour(activities: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def split_by_hour(activities: DataFrame, keep: tuple[str, ...] = (), keep_empty: bool = False) -> DataFrame:
     """Cut each activity's wall-clock span at full clock hours.
 
     Works in integer microseconds of wall-clock time: the span
     ``[s, e)`` is exploded over the clock hours it touches, and each piece is
     the overlap of the span with its hour. Weekday 0 is Monday (1 January
     1970, hour 0, was a Thursday). The year stays the start's year. Null or
-    non-positive durations give no pieces. ``keep`` names further activity
-    columns carried onto each piece.
+    non-positive durations give no pieces; with ``keep_empty`` they give one
+    row whose weekday, hour and hours are null. ``keep`` names further
+    activity columns carried onto each piece.
     """
     h = MICROS_PER_HOUR
     keep = list(keep)
     epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-    spans = activities.where("duration_s > 0").selectExpr(
+    spans = activities if keep_empty else activities.where("duration_s > 0")
+    spans = spans.selectExpr(
         "athlete_id", "activity_id", "year", *keep,
         f"timestampdiff(MICROSECOND, {epoch}, start_time) AS s",
         f"timestampdiff(MICROSECOND, {epoch}, start_time) + CAST(round(duration_s * 1000000.0D) AS BIGINT) AS e",
-    ).where("e > s")
-    pieces = spans.selectExpr(
-        "athlete_id", "activity_id", "year", *keep, "s", "e", f"explode(sequence(s div {h}, (e - 1) div {h})) AS h"
     )
+    touched = f"sequence(s div {h}, (e - 1) div {h})"
+    touched = f"explode_outer(if(e > s, {touched}, NULL))" if keep_empty else f"explode({touched})"
+    spans = spans if keep_empty else spans.where("e > s")
+    pieces = spans.selectExpr("athlete_id", "activity_id", "year", *keep, "s", "e", f"{touched} AS h")
     lo = f"greatest(s, h * {h})"
     hi = f"least(e, (h + 1) * {h})"
     return pieces.selectExpr(
@@ -363,24 +368,20 @@ def split_by_hour(activities: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         f"timestampadd(MICROSECOND, {lo}, {epoch}) AS piece_start",
         "CAST(pmod(h div 24 + 3, 7) AS INT) AS weekday",
         "CAST(pmod(h, 24) AS INT) AS hour",
-        f"({hi} - {lo}) / {float(h)!r}D AS hours",
+        f"if(h IS NULL, NULL, ({hi} - {lo}) / {float(h)!r}D) AS hours",
     )
 
 
-def _cell_maps(pieces: DataFrame) -> DataFrame:
-    """Per athlete-year, a map from cell ``weekday * 24 + hour`` to hours.
+def _weekdays(pieces: DataFrame) -> DataFrame:
+    """Seven rows per athlete-year with ``by_hour``, the hours at 0 to 23 o'clock.
 
-    Pieces are first summed per cell (partial aggregation bounds the shuffle),
-    then each athlete-year's at most 168 cells are gathered into one map.
+    ``by_hour`` is null on a weekday without any piece.
     """
-    cells = pieces.groupBy(*KEY, "weekday", "hour").agg(F.expr("sum(hours) AS hours"))
-    return cells.groupBy(*KEY).agg(
-        F.expr("map_from_entries(collect_list(named_struct('cell', weekday * 24 + hour, 'hours', hours))) AS m")
-    )
-
-
-def _present_sql(weekday: str) -> str:
-    return f"exists(map_keys(m), k -> k div 24 = {weekday})"
+    sums = ", ".join(f"coalesce(sum(hours) FILTER (WHERE hour = {hour}), 0.0D)" for hour in range(24))
+    days = pieces.groupBy(*KEY, "weekday").agg(F.expr(f"array({sums}) AS by_hour"))
+    weeks = days.groupBy(*KEY).agg(F.expr("map_from_entries(collect_list(struct(weekday, by_hour))) AS week"))
+    weeks = weeks.selectExpr(*KEY, "week", "explode(sequence(0, 6)) AS weekday")
+    return weeks.selectExpr(*KEY, "weekday", "try_element_at(week, weekday) AS by_hour")
 
 
 def weekday_hour_heatmap(activities: DataFrame) -> DataFrame:
@@ -389,14 +390,8 @@ def weekday_hour_heatmap(activities: DataFrame) -> DataFrame:
     An empty cell is 0 on a weekday that has some piece and null on a weekday
     without any.
     """
-    m = _cell_maps(split_by_hour(activities))
-    grid = m.selectExpr(*KEY, "m", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS cell")
-    return grid.selectExpr(
-        *KEY,
-        "CAST(cell div 24 AS INT) AS weekday",
-        "CAST(cell % 24 AS INT) AS hour",
-        f"CASE WHEN {_present_sql('cell div 24')} THEN coalesce(try_element_at(m, cell), 0.0D) END AS hours",
-    )
+    by_hour = "coalesce(by_hour, array_repeat(CAST(NULL AS DOUBLE), 24))"
+    return _weekdays(split_by_hour(activities)).selectExpr(*KEY, "weekday", f"posexplode({by_hour}) AS (hour, hours)")
 
 
 def sport_heatmap(activities: DataFrame) -> DataFrame:
@@ -411,14 +406,8 @@ def sport_heatmap(activities: DataFrame) -> DataFrame:
 
 def weekday_hour_heatmap_wide(activities: DataFrame) -> DataFrame:
     """The heat map with one row per athlete-year and weekday, hours as columns."""
-    m = _cell_maps(split_by_hour(activities))
-    rows = m.selectExpr(*KEY, "m", "explode(sequence(0, 6)) AS weekday")
-    present = _present_sql("weekday")
-    hours = [
-        f"CASE WHEN {present} THEN coalesce(try_element_at(m, weekday * 24 + {hh}), 0.0D) END AS h{hh:02d}"
-        for hh in range(24)
-    ]
-    return rows.selectExpr(*KEY, "CAST(weekday AS INT) AS weekday", *hours)
+    hours = [f"by_hour[{hour}] AS h{hour:02d}" for hour in range(24)]
+    return _weekdays(split_by_hour(activities)).selectExpr(*KEY, "weekday", *hours)
 
 
 # --------------------------------------------------------------------------

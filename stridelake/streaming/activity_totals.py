@@ -11,13 +11,14 @@ Each micro-batch of raw rows is processed as a small batch job:
    store is written sorted by fetch day, so Parquet row-group statistics
    let the scan skip the other days;
 3. the new rows are stored under ``activities/batch_id=<n>``, and the
-   totals they add are written as deltas under ``deltas/batch_id=<n>``.
+   totals they change under ``totals/batch_id=<n>``, with their new values.
 
 Nothing expires and nothing is dropped for lateness: an activity uploaded
 months late, or an old export that arrives last, still counts in its year.
 A batch overwrites only its own two partitions and ignores its own earlier
 output when it looks for stored ids, so a retried or replayed batch writes
-the same rows again. The current totals are the sums of all deltas per key.
+the same rows again. Every ``FULL_EVERY``-th batch writes all totals, so the
+current ones are each key's last row since then.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from stridelake.sources.tables import read_if_stored
 ANNUAL = ["athlete_id", "year"]
 DAILY = ["athlete_id", "date"]
 MICROS_PER_DAY = 86_400_000_000
+FULL_EVERY = 16
 
 # Rows kept in the activity store of the stream.
 STORE_SCHEMA = T.StructType([
@@ -53,20 +55,43 @@ def _fetched_day() -> F.Column:
     return F.expr(f"unix_micros(fetched_at) div {MICROS_PER_DAY}")
 
 
-def _deltas(rows: DataFrame, daily: bool) -> DataFrame:
-    key = DAILY if daily else ANNUAL
+def _key_and_sums(daily: bool) -> tuple[list[str], dict[str, str]]:
+    """Key of the totals table, and the stored columns that its sums add up."""
     if daily:
-        return rows.groupBy(*key).agg(sum0("calories_raw").alias("calories"), F.count(F.lit(1)).alias("activities"))
-    return rows.groupBy(*key).agg(
-        sum0("duration_s").alias("seconds"),
-        F.count(F.lit(1)).alias("activities"),
-        sum0("distance_m").alias("metres"),
-        sum0("calories_raw").alias("calories"),
-    )
+        return DAILY, {"calories": "calories_raw"}
+    return ANNUAL, {"seconds": "duration_s", "metres": "distance_m", "calories": "calories_raw"}
+
+
+def _totals_schema(daily: bool) -> str:
+    key, sums = _key_and_sums(daily)
+    return ", ".join([f"athlete_id long, {key[1]} {'date' if daily else 'int'}", *(f"{c} double" for c in sums), "activities long, batch_id int"])
+
+
+def _totals_after(spark: SparkSession, out_dir: str, batch_id: int, daily: bool) -> DataFrame | None:
+    """Every key's totals after a batch; None before the first."""
+    key, sums = _key_and_sums(daily)
+    stored = read_if_stored(spark, f"{out_dir}/totals", _totals_schema(daily))
+    if stored is None:
+        return None
+    recent = stored.where(F.col("batch_id").between(batch_id // FULL_EVERY * FULL_EVERY, batch_id))
+    last = recent.groupBy(*key).agg(F.max_by(F.struct(*sums, "activities"), "batch_id").alias("last"))
+    return last.select(*key, "last.*")
+
+
+def _write_totals(added: DataFrame, batch_id: int, out_dir: str, daily: bool) -> None:
+    """Add a batch's new activities to the totals of their keys."""
+    key, sums = _key_and_sums(daily)
+    totals = added.groupBy(*key).agg(*(sum0(c).alias(name) for name, c in sums.items()), F.count("*").alias("activities"))
+    before = _totals_after(added.sparkSession, out_dir, batch_id - 1, daily)
+    if before is not None:
+        if batch_id % FULL_EVERY:
+            before = before.join(totals.select(*key), key, "left_semi")
+        totals = totals.unionByName(before).groupBy(*key).agg(*(F.sum(c).alias(c) for c in (*sums, "activities")))
+    totals.write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}")
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, daily: bool = False) -> None:
-    """Add one micro-batch of raw activity rows to the store and the deltas."""
+    """Add one micro-batch of raw activity rows to the store and the totals."""
     spark = batch.sparkSession
     scratch = Scratch(spark, "activity_batch")
     rows = scratch.save(canonical_activities(batch).withColumn("fetched_day", _fetched_day()), "rows")
@@ -82,7 +107,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, daily: bool = F
         "overwrite"
     ).parquet(new_path)
     added = spark.read.schema(STORE_SCHEMA).parquet(new_path)
-    _deltas(added, daily).write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={int(batch_id)}")
+    _write_totals(added, int(batch_id), out_dir, daily)
     scratch.drop()
 
 
@@ -105,15 +130,9 @@ def start_totals_stream(
 
 
 def current_totals(spark: SparkSession, out_dir: str, daily: bool = False) -> DataFrame:
-    """The totals now: every key's deltas summed over all batches."""
-    deltas = spark.read.parquet(f"{out_dir}/deltas")
+    """The totals after the last batch."""
+    batches = spark.read.schema(_totals_schema(daily)).parquet(f"{out_dir}/totals")
+    totals = _totals_after(spark, out_dir, batches.agg(F.max("batch_id")).first()[0] or 0, daily)
     if daily:
-        return deltas.groupBy(*DAILY).agg(
-            F.sum("calories").alias("calories"), F.sum("activities").alias("activities")
-        )
-    return deltas.groupBy(*ANNUAL).agg(
-        (F.sum("seconds") / 3600.0).alias("hours"),
-        F.sum("activities").alias("activities"),
-        (F.sum("metres") / 1000.0).alias("km"),
-        F.sum("calories").alias("calories"),
-    )
+        return totals.select(*DAILY, "calories", "activities")
+    return totals.selectExpr(*ANNUAL, "seconds / 3600.0D AS hours", "activities", "metres / 1000.0D AS km", "calories")

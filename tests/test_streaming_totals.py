@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stridelake.operators.activities import canonical_activities
@@ -60,3 +61,19 @@ def test_replayed_batch_adds_nothing(spark, sf0001, scratch):
     process_batch(raw, 0, out)
     process_batch(raw.limit(100), 1, out)
     assert sorted(current_totals(spark, out).collect()) == first
+
+
+def test_totals_over_many_batches(spark, sf0001, scratch, monkeypatch):
+    from stridelake.streaming import activity_totals
+
+    monkeypatch.setattr(activity_totals, "FULL_EVERY", 2)
+    raw = read_activity_records(spark, sf0001)
+    out = os.path.join(scratch, "many")
+    for batch_id in range(4):
+        activity_totals.process_batch(raw.where(F.col("activity_id") % 4 == batch_id), batch_id, out)
+
+    def by_key(totals):
+        return {(r.athlete_id, r.year): (r.activities, pytest.approx(r.hours)) for r in totals.collect()}
+
+    want = annual_totals(canonical_activities(raw))
+    assert by_key(want) == {(r.athlete_id, r.year): (r.activities, r.hours) for r in current_totals(spark, out).collect()}
