@@ -6,6 +6,10 @@ against a few landmark texts (the Nyström method) stand in for the full kernel
 matrix; one ridge regression per language is solved on them. Scoring is a
 product of a text's n-gram presence with the landmarks' and of that with the
 regression's weights, for a batch of texts at a time.
+
+A text in none of the languages scores low for all of them. How low a known
+language may score is read off labelled texts that a trial model has not seen.
+Short texts score lower, so the limit depends on a text's number of n-grams.
 """
 
 from __future__ import annotations
@@ -25,20 +29,39 @@ LANDMARKS = 128
 RIDGE = 1e-3
 # Rows drawn by hash before the exact choice of the sample, as a multiple of it.
 SPARE = 4
+# Every so many labelled texts one is held out to set the limits.
+HELD_OUT = 4
+# The limit is this part of the score that all but a few held-out texts reach.
+SLACK = 0.7
+FEW = 0.002
 
 
 class LanguageModel(NamedTuple):
-    """Landmark presences (n-gram slots by landmarks), their sizes, and weights per language."""
+    """Landmark presences (n-gram slots by landmarks), their sizes, and weights per language.
+
+    ``limits`` has the lowest score of a known language for texts of 1, 2, 4,
+    8... n-grams and more.
+    """
 
     languages: list[str]
     landmarks: np.ndarray
     sizes: np.ndarray
     weights: np.ndarray
+    limits: np.ndarray = np.zeros(1)
 
     def scores(self, presence: np.ndarray) -> np.ndarray:
         """Regression value of every language for each row of n-gram presences."""
         return kernel(presence, self.landmarks, self.sizes) @ self.weights
 
+    def known(self, presence: np.ndarray) -> np.ndarray:
+        """Whether each text's best score reaches the limit for its size."""
+        return self.scores(presence).max(axis=1) >= self.limits[np.minimum(magnitude(presence), len(self.limits) - 1)]
+
+
+def magnitude(presence: np.ndarray) -> np.ndarray:
+    """Binary logarithm of each text's number of n-grams, rounded down."""
+    return np.log2(np.maximum(presence.sum(axis=1), 1)).astype(np.int64)
+
 
 def presences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Which n-gram slots each text fills, and whether it has a letter.
@@ -83,6 +106,23 @@ def fit(presence: np.ndarray, labels: np.ndarray) -> LanguageModel:
     return LanguageModel([str(x) for x in languages], landmarks, sizes, np.linalg.solve(left, near.T @ target).astype(np.float32))
 
 
+def score_limits(presence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Lowest scores of known languages, from texts held out of a trial model.
+
+    A limit is set on the texts of its size and on all of at least that size,
+    whichever score lower; longer texts never have a lower limit.
+    """
+    held_out = np.arange(len(labels)) % HELD_OUT == HELD_OUT - 1
+    if not held_out.any():
+        return np.zeros(1)
+    trial = fit(presence[~held_out], labels[~held_out])
+    taught = held_out & np.isin(labels, trial.languages)
+    best, size = trial.scores(presence[taught]).max(axis=1), magnitude(presence[taught])
+    lowest = lambda chosen: np.quantile(best[chosen], FEW, method="lower") if chosen.any() else np.inf
+    limits = [min(lowest(size >= k), lowest(size == k)) for k in range(size.max(initial=-1) + 1)]
+    return SLACK * np.maximum.accumulate(limits) if limits else np.zeros(1)
+
+
 def _low_hash(labelled: DataFrame, rows: int) -> Column:
     """Condition on ``_hash`` that about ``rows`` rows of each language meet.
 
@@ -118,7 +158,8 @@ def train(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel |
     if not rows:
         return None
     grams = np.frombuffer(b"".join(bytes(r.grams) for r in rows), np.uint8).reshape(len(rows), -1)
-    return fit(np.unpackbits(grams, axis=1).astype(np.float32), np.array([r.lang for r in rows]))
+    presence, labels = np.unpackbits(grams, axis=1).astype(np.float32), np.array([r.lang for r in rows])
+    return fit(presence, labels)._replace(limits=score_limits(presence, labels))
 
 
 def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -140,3 +181,18 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
         return {"lang_pred": [names[k] for k in best], "score": np.where(has_letter, scores.max(axis=1), 0).clip(0, 1).astype(float)}
 
     return add_columns(documents, "text", predict, "lang_pred string, score double")
+
+
+def drop_unknown(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """Keep the documents whose text is in a language of the model.
+
+    Texts without a letter go, and texts that score below the model's limit for
+    their size in every language: other languages and senseless letters.
+    Without a model no language is known.
+    """
+
+    def judge(texts: list[str]) -> dict[str, list]:
+        presence, has_letter = presences(texts)
+        return {"_known": has_letter & model.known(presence) if model else np.zeros(len(texts), bool)}
+
+    return add_columns(documents, "text", judge, "_known boolean").where("_known").drop("_known")

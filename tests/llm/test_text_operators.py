@@ -7,6 +7,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from stridelake.llm import jobs, web_archive
 from stridelake.llm.decontamination import benchmark_matches, drop_contaminated
 from stridelake.llm.language_id import identify, train
@@ -79,6 +80,23 @@ def test_held_out_languages(spark):
     assert {r.lang_pred for r in identify(frame, train(frame.limit(0))).collect()} == {"und"}
 
 
+def test_only_known_languages_stay(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    others = [
+        (-1, "Minä olen tänään menossa kauppaan ostamaan leipää ja maitoa, koska huomenna tulee vieraita kylään."),
+        (-2, "Сегодня я иду в магазин за хлебом и молоком, потому что завтра придут гости."),
+        # Senseless letters, made up for the test.
+        (-3, "qxz jvkq wwxz pqjj zzkx vvqj xkcd qqpz jjwx zkvq wqxj kzzv pxqj vwkk"),
+        (-4, "12 !"),
+    ]
+    mixed = documents.unionByName(spark.createDataFrame(others, DOCS), allowMissingColumns=True)
+    kept = keep_known_languages(spark, mixed, sf001)
+    assert kept.columns == documents.columns
+    found = {row.doc_id for row in kept.select("doc_id").collect()}
+    assert not found & {-1, -2, -3, -4}
+    assert len(found) >= 0.995 * documents.count()
+
+
 def test_text_rules_and_model():
     rng = random.Random(7)
     for _ in range(200):
