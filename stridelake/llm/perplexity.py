@@ -1,6 +1,8 @@
 """Filter documents by repetition rules and n-gram perplexity.
 
-The language model counts character 4-grams of the whole corpus with Spark and
+Two language models judge a text: one of characters its spelling, and one of
+word pairs (``word_order``) whether its words follow each other as elsewhere.
+The first counts character 4-grams of the whole corpus with Spark and
 smooths them by the modified Kneser-Ney method. Characters fall into 64
 classes, so a 4-gram is a 24-bit number and the model, a sorted array of these
 numbers with their probabilities, has at most 2**24 entries at any corpus size.
@@ -16,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.texts import LETTER, NUMBER, SPACE, add_columns, char_classes, code_points
+from stridelake.llm.word_order import word_entropies
 from stridelake.session import Scratch
 
 ORDER = 4
 CLASS_BITS = 6
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
+TEXT_KEY = "xxhash64(text)"
 
 
 @functools.cache
@@ -162,11 +166,15 @@ def quality(documents: DataFrame, fence: float = 3.0) -> DataFrame:
     words that occur more than once in the text. ``kept`` also asks that the
     mean log perplexity lies within its language's band: ``fence``
     interquartile ranges around the quartiles of that language's documents
-    that pass the rules. A missing language is a language of its own.
+    that pass the rules. The perplexity of its word pairs may be lower, as
+    that of copies is, but not higher than ``fence`` times twice the distance
+    from the median to the upper quartile above the latter. A missing language
+    is a language of its own.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``perplexity``
-    (null for an empty text) and ``kept``. A null text counts as empty.
+    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``perplexity`` of
+    the characters (null for an empty text), ``word_perplexity`` (null under
+    two words) and ``kept``. A null text counts as empty.
     """
     scratch = Scratch(documents.sparkSession, "quality")
     model = train(documents)
@@ -182,15 +190,21 @@ def quality(documents: DataFrame, fence: float = 3.0) -> DataFrame:
         rules = zip(*map(text_rules, texts), strict=True)
         return dict(zip(("n_words", "word_chars", "n_dup_lines", "n_repeat_words"), rules, strict=True)) | {"entropy": entropy}
 
-    measured = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"), "text")
+    measured = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"), F.expr(TEXT_KEY).alias("key"), "text")
     measured = add_columns(measured, "text", measure, "n_words long, word_chars long, n_dup_lines long, n_repeat_words long, entropy double", keep_text=False)
     measured = measured.withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
-    measured = scratch.save(measured.fillna(0, "n_symbols"), "measured")
-    quartiles = measured.where("NOT base_failed").groupBy("lang").agg(F.percentile(F.round("entropy", 3), F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    measured = measured.fillna(0, "n_symbols").join(word_entropies(documents, TEXT_KEY), "key", "left").drop("key")
+    measured = scratch.save(measured, "measured")
+    quartiles = measured.where("NOT base_failed").groupBy("lang").agg(
+        F.percentile(F.round("entropy", 3), F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
+        F.percentile(F.round("word_entropy", 2), F.array(F.lit(0.5), F.lit(0.75))).alias("w"),
+    )
     reach = f"{float(fence)} * greatest(q[1] - q[0], 0.02)"
-    bands = quartiles.selectExpr("lang", f"q[0] - {reach} AS low", f"q[1] + {reach} AS high")
+    word_high = f"w[1] + {float(fence)} * greatest(2 * (w[1] - w[0]), 0.5) AS word_high"
+    bands = quartiles.selectExpr("lang", f"q[0] - {reach} AS low", f"q[1] + {reach} AS high", word_high)
     judged = measured.join(bands, "lang", "left")
     return judged.selectExpr(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        "exp(entropy) AS perplexity", "NOT base_failed AND coalesce(entropy BETWEEN low AND high, false) AS kept",
+        "exp(entropy) AS perplexity", "exp(word_entropy) AS word_perplexity",
+        "NOT base_failed AND coalesce(entropy BETWEEN low AND high, false) AND coalesce(word_entropy <= word_high, true) AS kept",
     )

@@ -1,5 +1,6 @@
 """Each operator against a plain comparison, on rows made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -15,6 +16,7 @@ from stridelake.llm.license_scan import scan_licences
 from stridelake.llm.perplexity import NgramModel, quality, smooth, text_rules
 from stridelake.llm.personal_data import find_personal_data
 from stridelake.llm.token_counts import TokenTransducer, count_tokens
+from stridelake.llm.word_order import word_entropies
 
 BYTE_BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 DOCS = "doc_id long, text string"
@@ -123,6 +125,28 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert not any(found[i].kept for i in (100, 101, 102)) and not found[100].base_failed
 
 
+def test_quality_rejects_words_in_senseless_order(spark):
+    rng = random.Random(9)
+    chains = [[f"{a}{b}" for b in ("lo", "mira", "tensu")] for a in map("".join, itertools.permutations(("ba", "ke", "ди", "по", "na", "é", "tu"), 2))]
+    prose = [" ".join(" ".join(rng.choice(chains)) for _ in range(40)) for _ in range(80)]
+    senseless = [" ".join(rng.sample(text.split(), 120)) for text in prose[:3]]
+    rows = [(i, text, "xx") for i, text in enumerate(prose + senseless)]
+    found = {row.doc_id: row for row in quality(spark.createDataFrame(rows, f"{DOCS}, lang string")).collect()}
+    assert all(found[i].kept for i in range(80)) and not any(found[i].kept for i in (80, 81, 82))
+    assert min(found[i].word_perplexity for i in (80, 81, 82)) > 10 * max(found[i].word_perplexity for i in range(80))
+
+
+def test_word_pairs_are_counted_in_all_other_texts(spark):
+    texts = ["a b a b c", "A b, c", "b c 日本", None, "x"]
+    split = [re.findall(r"[a-z日本]", (text or "").lower()) for text in texts]
+    found = {r.key: r.word_entropy for r in word_entropies(spark.createDataFrame([*enumerate(texts)], DOCS), "doc_id").collect()}
+    assert set(found) == {0, 1, 2}
+    for i, entropy in found.items():
+        others = [pair for k, t in enumerate(split) if k != i for pair in zip(t, t[1:])]
+        terms = [np.log((others.count((a, b)) + 2**-20) / (sum(x == a for x, _ in others) + 1)) for a, b in zip(split[i], split[i][1:])]
+        assert abs(entropy + np.mean(terms)) < 0.1
+
+
 def test_context_reveals_more_identifiers(spark):
     # Invented numbers; the last two documents lack the form of a phone number.
     rows = [(i, f"Please call office +1 (555) 010-{1000 + i} soon") for i in range(12)]
