@@ -1,7 +1,8 @@
 """Name the licence of every file from its header or the nearest licence file.
 
-Sentences that speak of rights are compared with the known notices as sparse
-TF-IDF vectors. A file without a notice of its own takes the licence of the
+Sentences and paragraphs that speak of rights are compared with the known
+notices as sparse TF-IDF vectors, and licence files and file headers also as a
+whole with the full licence texts. Wrapped lines are joined before. A file without a notice of its own takes the licence of the
 closest directory above it that holds a licence file.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +39,29 @@ NOTICES = {
     "MIT": [
         "Released under the MIT License",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
+# Full texts, one file each, by the same identifiers.
+FULL_TEXTS = Path(__file__).parent / "licences"
 CUES = "licen[cs]e|copyright|permission|redistribut|mozilla"
 TERM = "[a-z0-9]+(?:[.][0-9]+)*"
 SENTENCE_END = "\\\\n|[.;] "
+# Comment marks at the begin of a line, and the ends of block comments.
+COMMENT_MARKS = "(?m)^[ \\\\t]*(?:/[*]+|[*]+/|[*]+|//+|#+|--+|;+|<!--)[ \\\\t]*|[ \\\\t]*(?:[*]+/|-->)?[ \\\\t\\\\r]*$"
+PARAGRAPH_END = "\\\\n\\\\n+"
+# A header is looked for in so many characters from a file's begin.
+HEADER_CHARS = 4000
 LICENCE_FILE = "(?i)^(licen[cs]e|copying)([.].*)?$"
 
 
+def known_texts(notices: dict[str, list[str]]) -> dict[str, list[str]]:
+    """The notices, with the full text of each licence that has one."""
+    full = {name: FULL_TEXTS / f"{name}.txt" for name in notices}
+    return {name: [*group, *([full[name].read_text(encoding="utf-8")] if full[name].exists() else [])] for name, group in notices.items()}
+
+
 def notice_vectors(notices: dict[str, list[str]]) -> tuple[list[tuple[int, str, str, float]], dict[str, float]]:
     """Unit TF-IDF vectors of the notices as rows, and every term's IDF."""
     texts = [(name, Counter(re.findall(TERM, text.lower()))) for name, group in notices.items() for text in group]
@@ -61,11 +77,18 @@ def notice_vectors(notices: dict[str, list[str]]) -> tuple[list[tuple[int, str,
 def _own_licences(files: DataFrame, notices: dict[str, list[str]], min_similarity: float) -> DataFrame:
     """``path``, ``license`` and ``similarity`` of the files with a known notice."""
     spark = files.sparkSession
+    notices = known_texts(notices)
     rows, idf = notice_vectors(notices)
     weights = F.broadcast(spark.createDataFrame(rows, "notice int, license string, term string, weight double"))
     known = F.broadcast(spark.createDataFrame([*idf.items()], "term string, idf double"))
     unseen = 1 + math.log(1 + sum(map(len, notices.values())))
-    sentences = files.where(F.expr(f"lower(text) RLIKE '{CUES}'")).select("path", F.explode(F.expr(f"split(lower(text), '{SENTENCE_END}')")).alias("sentence"))
+    files = files.where(F.expr(f"lower(text) RLIKE '{CUES}'")).selectExpr("path", "lower(text) AS text", f"regexp_replace(lower(text), '{COMMENT_MARKS}', '') AS plain")
+    whole = f"if(regexp_extract(path, '[^/]*$', 0) RLIKE '{LICENCE_FILE}', plain, left(plain, {HEADER_CHARS}))"
+    passages = files.selectExpr("path", "text", f"split(plain, '{PARAGRAPH_END}') AS paragraphs", f"{whole} AS whole")
+    joined = "transform(paragraphs, p -> replace(p, '\\n', ' '))"
+    sentences = passages.select("path", F.explode(F.expr(
+        f"concat(split(text, '{SENTENCE_END}'), {joined}, flatten(transform({joined}, p -> split(p, '[.;] '))), array(whole))"
+    )).alias("sentence"))
     sentences = sentences.where(f"sentence RLIKE '{CUES}'").distinct()
     terms = sentences.select("path", F.xxhash64("sentence").alias("sentence"), F.explode(F.expr(f"regexp_extract_all(sentence, '{TERM}', 0)")).alias("term"))
     terms = terms.groupBy("path", "sentence", "term").agg(F.count("*").alias("n"))
@@ -81,7 +104,7 @@ def scan_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES, min
 
     ``files`` has ``path``, with ``/`` between directories, and ``text``,
     which is dropped; other columns are kept. A file's licence is the notice
-    with the highest cosine similarity to one of its sentences, from
+    with the highest cosine similarity to one of its passages, from
     ``min_similarity`` on. Otherwise it is that of the licence file (LICENSE
     or COPYING) in the nearest directory on its path, and ``license_path``
     names that file. All three are null where neither exists, and for files

@@ -12,7 +12,7 @@ from corpus_pipeline import keep_known_languages
 from stridelake.llm import jobs, web_archive
 from stridelake.llm.decontamination import benchmark_matches, drop_contaminated
 from stridelake.llm.language_id import identify, train
-from stridelake.llm.license_scan import scan_licences
+from stridelake.llm.license_scan import FULL_TEXTS, NOTICES, scan_licences
 from stridelake.llm.perplexity import NgramModel, quality, smooth, text_rules
 from stridelake.llm.personal_data import find_personal_data
 from stridelake.llm.token_counts import TokenTransducer, count_tokens
@@ -169,6 +169,16 @@ def test_licences_come_from_headers_or_the_nearest_folder(spark):
     }
 
 
+def test_wrapped_licence_texts(spark):
+    full = {path.stem: path.read_text(encoding="utf-8") for path in FULL_TEXTS.iterdir()}
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Writer\n\n{text}") for name, text in full.items()] + [(f"{name}/src/a.py", "code") for name in full]
+    notice = NOTICES["Apache-2.0"][1].split()
+    header = "/*\n" + "\n".join(" * " + " ".join(notice[i : i + 7]) for i in range(0, len(notice), 7)) + "\n */\nint main() {}\n"
+    rows += [("x/main.c", header), ("x/long.c", header + "call(value);\n" * 3000)]
+    found = {r.path: r.license for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {f"{name}/{file}": name for name in full for file in ("LICENSE", "src/a.py")} | {"x/main.c": "Apache-2.0", "x/long.c": "Apache-2.0"}
+
+
 def test_archive_gives_back_every_record(spark, scratch):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, "http://b", long), (3, None, long), (4, "http://c", "x"), (5, "http://d", "x"), (6, "u", None), (None, "v", "y")]
