@@ -25,10 +25,21 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS_OR_AT = re.compile(r"[0-9@]")
 PRECEDING = re.compile(r"([^\W\d_]+)[\s:=\"'(]+([^\W\d_]+)[\s:=\"'(]*$")
-LONGEST_IDENTIFIER = 64
+# A number written in groups: four digits each for cards, any for phones.
+CARD_GROUPS = re.compile(r"[0-9]{4}(?:[\x20-][0-9]{4}){2,3}(?:[\x20-][0-9]{1,3})?(?![0-9])")
+GROUP = re.compile(r"[+\x20().-]{0,3}[0-9]++(?![^\W\d_])")
+FEWEST_DIGITS, WHOLE_PHONE = 7, 10
+# No e-mail address is longer, nor anything of the other kinds.
+LONGEST_IDENTIFIER = 254
 MENTION = "array<struct<start: int, end: int, kind: string, value: string, pattern: string>>"
 # What a token must look like to be taken for an identifier of a kind.
-FORMS = {"email": "value LIKE '%@%'", "ip": "regexp_count(value, '[0-9a-fA-F]+[.:]') >= 3", "card": "digits >= 12", "phone": "digits >= 7"}
+NUMBER = "value RLIKE '^[+(]*[0-9][0-9 ()./-]*$'"
+FORMS = {
+    "email": "value LIKE '%@%'",
+    "ip": "regexp_count(value, '[0-9a-fA-F]+[.:]') >= 3",
+    "card": f"{NUMBER} AND digits BETWEEN 12 AND 19",
+    "phone": f"{NUMBER} AND digits BETWEEN {FEWEST_DIGITS} AND 15",
+}
 
 
 def luhn(digits: str) -> bool:
@@ -72,6 +83,21 @@ def preceding_words(text: str, begin: int) -> str | None:
     return f"{found[1]} {found[2]}".lower() if found else None
 
 
+def count_digits(text: str) -> int:
+    return sum(c.isdigit() for c in text)
+
+
+def number_end(text: str, begin: int, limit: int) -> int:
+    """End of the phone or card number in groups that begins at a place."""
+    card = CARD_GROUPS.match(text, begin, limit)
+    if card:
+        return card.end()
+    end = begin
+    while count_digits(text[begin:end]) < WHOLE_PHONE and (group := GROUP.match(text, end, limit)):
+        end = group.end()
+    return end
+
+
 def mentions(text: str) -> list[dict]:
     """Base spans, and other tokens with a digit or ``@`` that follow two words."""
     spans = base_spans(text)
@@ -88,9 +114,15 @@ def mentions(text: str) -> list[dict]:
         if span[0] <= m.start():
             done = max(done, span[1])
             continue
+        free = done
         begin = max(done, *(text.rfind(c, done, m.start()) + 1 for c in " \n\t\"'=(:"))
         stop = re.compile(r"[\s\"')]").search(text, m.start())
         done = min(stop.start() if stop else len(text), span[0])
+        if count_digits(text[begin:done]) < FEWEST_DIGITS:
+            start = begin - (begin > free and text[begin - 1] == "(")
+            end = number_end(text, start, span[0])
+            if count_digits(text[start:end]) >= FEWEST_DIGITS:
+                begin, done = start, max(done, end)
         value = text[begin:done].rstrip(".,;")
         pattern = preceding_words(text, begin) if 4 <= len(value) <= LONGEST_IDENTIFIER else None
         if pattern:
@@ -102,18 +134,22 @@ def likely_identifiers(found: DataFrame, scratch: Scratch, rounds: int, min_supp
     """Values that high-confidence patterns precede, with their kind.
 
     ``found`` has ``pattern``, ``value`` and ``kind``, null where the form
-    says nothing. A pattern's confidence in a kind is the share of its
-    different values known to be of that kind; it needs ``min_support`` of
-    them. Each round adds the values that confident patterns precede.
+    says nothing. A pattern's confidence in a kind is the share of values known
+    to be of that kind among these, those of other kinds and those that cannot
+    be of the kind by their form; other unknown values do not count. It needs
+    ``min_support`` known values. Each round adds the values that confident patterns precede.
     """
     links = scratch.save(found.where("pattern IS NOT NULL").select("pattern", "value", "kind").distinct(), "links")
     known = links.where("kind IS NOT NULL").select("value", "kind").distinct()
     open_values = links.where("kind IS NULL").select("pattern", "value").distinct()
-    sizes = links.groupBy("pattern").agg(F.countDistinct("value").alias("size"))
-    fits = reduce(lambda a, b: f"{a} OR {b}", (f"kind = '{k}' AND {form}" for k, form in FORMS.items()))
+    pairs = links.select("pattern", "value").distinct().withColumn("digits", F.regexp_count("value", F.lit("[0-9]")))
+    tallies = [F.expr(f"count_if(kind = '{k}') AS for_{k}") for k in KINDS]
+    tallies += [F.expr(f"count_if(kind != '{k}' OR kind IS NULL AND NOT ({form})) AS against_{k}") for k, form in FORMS.items()]
+    by_kind = f"stack({len(KINDS)}, {', '.join(f"'{k}', for_{k}, against_{k}" for k in KINDS)}) AS (kind, support, against)"
+    fits = reduce(lambda a, b: f"{a} OR {b}", (f"kind = '{k}' AND ({form})" for k, form in FORMS.items()))
     for number in range(rounds):
-        support = links.select("pattern", "value").distinct().join(known, "value").groupBy("pattern", "kind").agg(F.count("*").alias("support"))
-        trusted = support.join(sizes, "pattern").where(f"support >= {min_support} AND support >= {min_confidence} * size").select("pattern", "kind")
+        tallied = pairs.join(known, "value", "left").groupBy("pattern").agg(*tallies).selectExpr("pattern", by_kind)
+        trusted = tallied.where(f"support >= {min_support} AND support >= {min_confidence} * (support + against)").select("pattern", "kind")
         new = open_values.join(trusted, "pattern").withColumn("digits", F.regexp_count("value", F.lit("[0-9]"))).where(fits)
         known = scratch.save(known.unionByName(new.select("value", "kind")).distinct(), f"known{number}")
     return known.join(links.where("kind IS NOT NULL").select("value").distinct(), "value", "left_anti")

@@ -157,6 +157,16 @@ def test_context_reveals_more_identifiers(spark):
     assert [tuple(s) for s in found[53].base] == [(0, 6, "email"), (6, 13, "email")]
 
 
+def test_unseen_identifiers_do_not_count_against_their_pattern(spark):
+    # Invented numbers; the unseen ones lack the form of a phone number.
+    unseen = ["0171 234 5678", "(555) 010-7777", "5550108888", "555-010-9999", "555.010.6666"]
+    rows = [(i, f"Please call office +1 (555) 010-{1000 + i} soon") for i in range(12)]
+    rows += [(50 + i, f"Please call office {value} soon") for i, value in enumerate(unseen)] + [(60, "Please call office ab12cd34ef56ab78 soon")]
+    found = {row.doc_id: [tuple(s) for s in row.likely] for row in find_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[50 + i] for i in range(len(unseen))] == [[(19, 19 + len(value), "phone")] for value in unseen]
+    assert not found[60]
+
+
 def test_licences_come_from_headers_or_the_nearest_folder(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."),
