@@ -23,6 +23,8 @@ from stridelake.session import Scratch
 BITS = 64
 SMALL_BUCKET = 8
 DIRECT_BUCKET = 2048
+# Tells rows with the same id apart.
+DOC_KEY = "xxhash64(doc_id, text)"
 
 
 def fingerprints(texts: list[str], words_per_shingle: int, seed: int) -> np.ndarray:
@@ -134,13 +136,19 @@ def near_duplicate_components(
     for every row. Rows with a null id take part; they get the smallest other
     id of their group, or null.
     """
+    groups = _grouped(documents, words_per_shingle, distance, seed)
+    return groups.selectExpr("doc_id", "lower(lpad(hex(print), 16, '0')) AS fingerprint", "first.doc_id AS component_id")
+
+
+def _grouped(documents: DataFrame, words_per_shingle: int, distance: int, seed: int = 42) -> DataFrame:
+    """``doc_id``, ``doc_key``, ``print`` and the ``first`` row of its group, for every row."""
     scratch = Scratch(documents.sparkSession, "simhash")
 
     def prints(texts: list[str]) -> dict[str, np.ndarray]:
         return {"print": fingerprints(texts, words_per_shingle, seed).view(np.int64)}
 
-    marked = scratch.save(add_columns(documents.select("doc_id", "text"), "text", prints, "print long", keep_text=False), "marked")
-    distinct = scratch.save(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct")
+    marked = scratch.save(add_columns(documents.selectExpr("doc_id", f"{DOC_KEY} AS doc_key", "text"), "text", prints, "print long", keep_text=False), "marked")
+    distinct = scratch.save(marked.groupBy("print").agg(F.min(F.expr("struct(doc_id IS NULL AS unnamed, doc_id, doc_key)")).alias("own_first")), "distinct")
     segments = distance // 2 + 1
     masks = [sum(1 << bit for bit in range(BITS) if bit % segments == i % segments and bit != i) for i in range(BITS)]
     signed = [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
@@ -151,21 +159,21 @@ def near_duplicate_components(
     links = variants.mapInArrow(lambda rows: variant_links(rows, distance), "a long, b long")
     groups = connected_components(links, scratch).withColumnRenamed("node", "print")
     groups = groups.join(distinct, "print")
-    lowest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = scratch.save(groups.join(lowest, "component").select("print", "component_id"), "groups")
-    named = distinct.join(groups, "print", "left").selectExpr("print", "coalesce(component_id, first_id) AS component_id")
+    lowest = groups.groupBy("component").agg(F.min("own_first").alias("first"))
+    groups = scratch.save(groups.join(lowest, "component").select("print", "first"), "groups")
+    named = distinct.join(groups, "print", "left").selectExpr("print", "coalesce(first, own_first) AS first")
     named = scratch.save(named, "named")
-    return marked.join(named, "print").selectExpr("doc_id", "lower(lpad(hex(print), 16, '0')) AS fingerprint", "component_id")
+    return marked.join(named, "print")
 
 
 def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 3, distance: int = 3) -> DataFrame:
     """Keep one document of every near-duplicate group, the one with the smallest id.
 
-    All columns are kept. Of several rows with the same id one stays;
-    documents without an id stay unless their text repeats.
+    All columns are kept. Rows with the same id but different texts are
+    different documents; of equal rows one stays. Documents without an id come
+    after all others of their group.
     """
-    groups = near_duplicate_components(documents, words_per_shingle, distance)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = documents.join(gone, "doc_id", "left_anti")
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return kept.withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")
+    groups = _grouped(documents, words_per_shingle, distance)
+    gone = groups.where("doc_key != first.doc_key").selectExpr("doc_key AS _doc_key").distinct()
+    kept = documents.withColumn("_doc_key", F.expr(DOC_KEY)).join(gone, "_doc_key", "left_anti")
+    return kept.dropDuplicates(["_doc_key"]).drop("_doc_key")

@@ -59,3 +59,10 @@ def test_large_buckets_lose_no_connection():
 
 def test_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_with_one_id_or_none_are_told_apart(spark):
+    long = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, long), (2, long), (2, "quite another text about rivers and their fish"), (None, f"{long} "), (None, "a text of its own without any id")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([rows[0], rows[2], rows[4]], "doc_id long, text string").collect()))
