@@ -124,12 +124,12 @@ def score_limits(presence: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _low_hash(labelled: DataFrame, rows: int) -> Column:
-    """Condition on ``_hash`` that about ``rows`` rows of each language meet.
+    """Condition on ``_hash`` that about ``rows`` different texts of each language meet.
 
     It is checked where the rows are read, so a language's other texts never
     meet in one task.
     """
-    counts = labelled.groupBy("lang").count().where(F.col("count") > rows).collect()
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("_hash").alias("count")).where(F.col("count") > rows).collect()
     highest = F.lit((1 << 63) - 1)
     for r in counts:
         highest = F.when(F.col("lang") == r.lang, F.lit((rows << 64) // r["count"] - (1 << 63))).otherwise(highest)
@@ -137,16 +137,16 @@ def _low_hash(labelled: DataFrame, rows: int) -> Column:
 
 
 def train(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel | None:
-    """Fit a model on up to ``rows_per_language`` texts of each language.
+    """Fit a model on up to ``rows_per_language`` different texts of each language.
 
     ``labelled`` has ``text`` and ``lang``; rows without a language or letters
     are left out. The sample is the same for the same rows: those with the
     lowest hashes of their text. Only the sample's n-gram presences, one
     kilobyte each, reach the driver. Returns None when nothing is labelled.
     """
-    labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL").withColumn("_hash", F.xxhash64("text"))
     order = Window.partitionBy("lang").orderBy("_hash")
-    sample = labelled.withColumn("_hash", F.xxhash64("text")).where(_low_hash(labelled, SPARE * rows_per_language))
+    sample = labelled.where(_low_hash(labelled, SPARE * rows_per_language)).dropDuplicates(["lang", "_hash"])
     sample = sample.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= rows_per_language)
 
     def pack(texts: list[str]) -> dict[str, list]:

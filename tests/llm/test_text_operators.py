@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
@@ -82,6 +83,13 @@ def test_held_out_languages(spark):
     assert {r.lang_pred for r in identify(frame, train(frame.limit(0))).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    texts = spark.createDataFrame([(f"text {'abcdefghij'[i % 10] * 3} {'klmnopqrst'[i // 10] * 3}", "xa") for i in range(40)], "text string, lang string")
+    first = texts.orderBy(F.xxhash64("text")).limit(1).crossJoin(spark.range(500)).drop("id")
+    model = train(texts.unionByName(first), rows_per_language=20)
+    assert np.unique(model.landmarks, axis=1).shape[1] == 20
+
+
 def test_only_known_languages_stay(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     others = [
