@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, decontamination, language_id, line_dedup, perplexity, personal_data, simhash, token_counts, web_archive
+from stridelake.llm import bpe, decontamination, language_id, line_dedup, perplexity, personal_data, phrase_graph, simhash, token_counts, web_archive
 from stridelake.session import run_dir
 
 
@@ -69,6 +69,11 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrase_graph.collocations(read_table(spark, data_dir, "documents"), max_words=5, min_count=100, top=2000)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to a new archive and list the records that it holds."""
     path = run_dir(spark, "web_archive")

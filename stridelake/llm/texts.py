@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 BATCH_BYTES = 2_000_000
 LETTER, NUMBER, SPACE, OTHER = range(4)
@@ -55,18 +55,21 @@ def add_columns(
     """
     added = StructType.fromDDL(schema)
     gone = {name.lower() for name in added.names} | (set() if keep_text else {column.lower()})
-    kept = [f for f in df.schema.fields if f.name.lower() not in gone]
+    # Columns go by number on the way, as Spark does not pass on names with a dot.
+    numbered = StructType([StructField(str(i), f.dataType, f.nullable) for i, f in enumerate(df.schema.fields)])
+    kept = [number for number, f in zip(numbered, df.schema.fields, strict=True) if f.name.lower() not in gone]
+    names = [df.columns[int(f.name)] for f in kept] + added.names
     types = [to_arrow_type(f.dataType) for f in added]
-    names = [f.name for f in kept] + added.names
-    empty = b"" if isinstance(df.schema[column].dataType, BinaryType) else ""
+    source = str([name.lower() for name in df.columns].index(column.lower()))
+    empty = b"" if isinstance(df.schema[int(source)].dataType, BinaryType) else ""
 
     def apply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            texts = part.column(column)
+            texts = part.column(source)
             rest = part.select([f.name for f in kept])
             for begin, end in batches(pc.binary_length(texts).to_pylist()):
                 values = function([text or empty for text in texts.slice(begin, end - begin).to_pylist()])
                 new = [pa.array(values[name], kind) for name, kind in zip(added.names, types, strict=True)]
-                yield pa.RecordBatch.from_arrays([*rest.slice(begin, end - begin).columns, *new], names)
+                yield pa.RecordBatch.from_arrays([*rest.slice(begin, end - begin).columns, *new], [f.name for f in kept] + added.names)
 
-    return df.mapInArrow(apply, StructType([*kept, *added]))
+    return df.toDF(*numbered.names).mapInArrow(apply, StructType([*kept, *added])).toDF(*names)
