@@ -1,29 +1,31 @@
 """Fingerprints of the phrases into which a text parses.
 
 A Lempel-Ziv parse cuts a text into phrases: each is the shortest string that
-did not occur as a phrase before, so it is an earlier phrase and one more
-character. Texts that would compress well together share many phrases. The
-set of phrases is kept as a signature of minimum hashes: hashes are dealt to
-slots, and each slot keeps part of its smallest one.
+did not occur as a phrase before, so it is an earlier phrase and one more byte.
+Texts that would compress well together share many phrases. The set of phrases
+is kept as a signature of minimum hashes: hashes are dealt to slots, and each
+slot keeps part of its smallest one.
 """
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from stridelake.llm.texts import add_columns
 
 # Hexadecimal digits of a slot; an unused one has the value that no hash gets.
 DIGITS = 4
 UNUSED = (1 << 4 * DIGITS) - 1
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def phrases(text: str) -> set[str]:
-    """The phrases of a text; its last one may be unfinished and is left out, unless it is the only one."""
-    seen: set[str] = set()
+def phrases(text: bytes) -> set[bytes]:
+    """The phrases of a text; the last one is left out if it is an earlier one."""
+    seen: set[bytes] = set()
     begin, add = 0, seen.add
     for end in range(1, len(text) + 1):
         phrase = text[begin:end]
@@ -33,13 +35,16 @@ def phrases(text: str) -> set[str]:
     return seen
 
 
-def signature(strings: set[str], slots: int, seed: int = 0) -> str:
+def signature(strings: set[bytes], slots: int) -> str:
     """Minimum-hash signature of a set, ``DIGITS`` hexadecimal digits for each slot."""
-    hashes = np.sort(np.fromiter((xxh64_intdigest(s, seed) for s in strings), np.uint64, len(strings)))
+    hashes = np.fromiter(map(crc32, strings), np.uint64, len(strings))
+    # A checksum is linear in its input; products spread it over all bits.
+    hashes = (hashes ^ hashes >> np.uint64(15)) * MIX
+    hashes = np.sort((hashes ^ hashes >> np.uint64(32)) * MIX)
     slot = (hashes >> np.uint64(40)) * np.uint64(slots) >> np.uint64(24)
-    used, first = np.unique(slot, return_index=True)
+    first = np.flatnonzero(np.diff(slot.astype(np.int64), prepend=-1))
     values = np.full(slots, UNUSED, ">u2")
-    values[used.astype(int)] = hashes[first] % np.uint64(UNUSED)
+    values[slot[first].astype(np.int64)] = hashes[first] % np.uint64(UNUSED)
     return values.tobytes().hex()
 
 
@@ -52,7 +57,7 @@ def add_fingerprints(documents: DataFrame, column: str = "text", into: str = "fi
     """
 
     def compute(texts: list[str]) -> dict[str, list[str]]:
-        return {into: [signature(phrases(text), slots) for text in texts]}
+        return {into: [signature(phrases(text.encode()), slots) for text in texts]}
 
     return add_columns(documents, column, compute, f"`{into}` string")
 

@@ -6,6 +6,11 @@ shorter and ends with the piece. The weight of an edge is the number of its
 occurrences, so a shorter phrase occurs as often as the edges that begin with
 it: what flows on to longer phrases plus what ends there.
 
+No frequent phrase contains a rare pair of neighbouring words, so pieces also
+end between such words. Pairs are counted in a table of fixed size first; where
+several pairs share a counter, rare ones may pass as frequent, which costs time
+but changes no count.
+
 The edges are the only thing that is shuffled. Sorted by phrase, all edges with
 a common beginning are neighbours, and the counts of every length are sums over
 neighbours.
@@ -16,7 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +33,62 @@ from stridelake.session import Scratch
 PIECE_END = re.compile(rb"[.,;:!?\n-\r]+")
 # Edges that a task adds up before it passes them on.
 HELD_EDGES = 200_000
+# Counters for pairs of words, and how many of them travel in a row.
+COUNTER_BITS, ROW_BITS = 24, 16
+
+
+def read_path(lang: str, text: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words of a text, the last word of each piece, and the counter of each word and the next."""
+    words: list[bytes] = []
+    sizes = []
+    for piece in PIECE_END.split(text.encode().lower()):
+        words += piece.split()
+        sizes.append(len(words))
+    codes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    mixed = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] + np.uint64(crc32(lang.encode()))
+    counters = mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - COUNTER_BITS)
+    return words, np.unique(sizes)[int(sizes[0] == 0) :] - 1, counters.astype(np.int64)
+
+
+def texts_of(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    for batch in rows:
+        yield from zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True)
+
 
+def count_pairs(rows: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The pair counters of one task, each up to ``limit``, in rows of equal length."""
+    counts = np.zeros(1 << COUNTER_BITS, np.int32)
+    for lang, text in texts_of(rows):
+        _, last, counters = read_path(lang, text)
+        np.add.at(counts, np.delete(counters, last[:-1]), 1)
+    parts = np.minimum(counts, limit, out=counts).astype(np.uint8).reshape(-1, 1 << ROW_BITS)
+    for part in np.flatnonzero(parts.any(axis=1)):
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([parts[part].tobytes()])], ["part", "counts"])
 
-def edges(rows: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
+
+def add_counters(rows: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """One bit for every counter that reaches ``limit`` over all tasks."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in rows:
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+            total = sums.setdefault(part, np.zeros(1 << ROW_BITS, np.uint16))
+            np.minimum(total + np.frombuffer(counts, np.uint8), limit, out=total)
+    bits = [np.packbits(total >= limit).tobytes() for total in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(bits, pa.binary())], ["part", "bits"])
+
+
+def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for every counter, set if its pairs may occur ``min_count`` times; its size is fixed."""
+    limit = min(min_count, 255)
+    counted = texts.mapInArrow(lambda rows: count_pairs(rows, limit), "part int, counts binary")
+    summed = counted.repartition("part").mapInArrow(lambda rows: add_counters(rows, limit), "part int, bits binary")
+    frequent = np.zeros((1 << COUNTER_BITS - ROW_BITS, 1 << ROW_BITS - 3), np.uint8)
+    for part, bits in summed.collect():
+        frequent[part] = np.frombuffer(bits, np.uint8)
+    return frequent.ravel()
+
+
+def edges(rows: Iterator[pa.RecordBatch], max_words: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The longest phrase at every word of ``lang`` and ``text``, with its occurrences.
 
     Words end with a blank in a phrase, so that phrases with the same first
@@ -44,18 +102,20 @@ def edges(rows: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "weight"])
         held.clear()
 
-    for batch in rows:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            weights = held[lang]
-            for piece in PIECE_END.split(text.encode().lower()):
-                words = piece.split()
-                if words:
-                    begins = [0, *accumulate(len(word) + 1 for word in words)]
-                    ends = begins[max_words:] + begins[-1:] * min(max_words - 1, len(words))
-                    path = b" ".join(words) + b" "
-                    weights.update(path[begin:end] for begin, end in zip(begins, ends, strict=False))
-            if sum(map(len, held.values())) >= HELD_EDGES:
-                yield from flush()
+    for lang, text in texts_of(rows):
+        words, last, counters = read_path(lang, text)
+        if not words:
+            continue
+        ends = np.append(frequent[counters >> 3] >> (7 - (counters & 7)) & 1 == 0, True)
+        ends[last] = True
+        stops = np.flatnonzero(ends) + 1
+        at = np.arange(len(words))
+        stop = np.minimum(at + max_words, np.repeat(stops, np.diff(stops, prepend=0)))
+        begins = np.append(0, np.cumsum([len(word) + 1 for word in words]))
+        path = b" ".join(words) + b" "
+        held[lang].update(path[begin:end] for begin, end in zip(begins.tolist(), begins[stop].tolist(), strict=False))
+        if sum(map(len, held.values())) >= HELD_EDGES:
+            yield from flush()
     yield from flush()
 
 
@@ -101,7 +161,7 @@ def flows(rows: Iterator[pa.RecordBatch], max_words: int, min_count: int) -> Ite
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "f"])
 
 
-def phrase_counts(documents: DataFrame, max_words: int = 5, min_count: int = 100) -> DataFrame:
+def phrase_counts(documents: DataFrame, scratch: Scratch, max_words: int = 5, min_count: int = 100) -> DataFrame:
     """Phrases of up to ``max_words`` words that occur at least ``min_count`` times.
 
     Upper-case A-Z counts as lower case; phrases do not cross punctuation or
@@ -110,8 +170,9 @@ def phrase_counts(documents: DataFrame, max_words: int = 5, min_count: int = 100
     phrase of no words has the number of all words of the language.
     """
     texts = documents.selectExpr("coalesce(lang, 'und') AS lang", "text").where("text IS NOT NULL")
-    counted = texts.mapInArrow(lambda rows: edges(rows, max_words), "lang string, phrase binary, weight long")
-    ordered = counted.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+    frequent = frequent_pairs(texts, min_count)
+    counted = texts.mapInArrow(lambda rows: edges(rows, max_words, frequent), "lang string, phrase binary, weight long")
+    ordered = scratch.save(counted, "edges").repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
     parts = ordered.mapInArrow(lambda rows: flows(rows, max_words, min_count), "lang string, phrase binary, words int, f long")
     sums = parts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(f"f >= {int(min_count)} OR words = 0")
     return sums.selectExpr("lang", "rtrim(cast(phrase AS string)) AS phrase", "words", "f")
@@ -144,7 +205,8 @@ def collocations(documents: DataFrame, max_words: int = 5, min_count: int = 100,
     as often as they occur.
     """
     scratch = Scratch(documents.sparkSession, "collocations")
-    counts = scratch.save(phrase_counts(documents, max_words, min_count), "counts")
+    counts = scratch.save(phrase_counts(documents, scratch, max_words, min_count), "counts")
+    scratch.drop("edges")
     known = counts.where("words > 0")
     cuts = known.where("words > 1").selectExpr("lang", "phrase", "words", "f AS a", "explode(sequence(1, words - 1)) AS k")
     cuts = cuts.selectExpr("*", "substring_index(phrase, ' ', k) AS left_part", "substring_index(phrase, ' ', k - words) AS right_part")

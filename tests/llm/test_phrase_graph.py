@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from stridelake.llm import phrase_graph
+from stridelake.session import Scratch
 
 DOCS = "lang string, text string"
 
@@ -66,7 +67,7 @@ def test_phrases_over_many_batches_are_summed(spark, monkeypatch):
     monkeypatch.setattr(phrase_graph, "HELD_EDGES", 10)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
-        found = phrase_graph.phrase_counts(spark.createDataFrame(rows, DOCS), 4, 9).where("words > 0").collect()
+        found = phrase_graph.phrase_counts(spark.createDataFrame(rows, DOCS), Scratch(spark, "phrases"), 4, 9).where("words > 0").collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     counts, _ = counted(rows, 4)
@@ -77,7 +78,7 @@ def test_large_products_are_exact(spark, monkeypatch):
     big = 3_000_000_000_000
     counts = [("en", "", 0, 3 * big), ("en", "a", 1, big), ("en", "b", 1, big + 1), ("en", "a b", 2, big - 1)]
     known = spark.createDataFrame(counts, "lang string, phrase string, words int, f long")
-    monkeypatch.setattr(phrase_graph, "phrase_counts", lambda *_: known)
+    monkeypatch.setattr(phrase_graph, "phrase_counts", lambda _, scratch, *__: [scratch.save(known, "edges"), known][1])
     row = phrase_graph.collocations(spark.createDataFrame([], DOCS)).first()
     assert row.score == 1000 * (big - 1) * 3 * big // (big * (big + 1))
 
