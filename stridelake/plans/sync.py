@@ -21,11 +21,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.operators import after_sync
+from stridelake.operators import after_sync, session_checks, stress
 from stridelake.operators import sync as ops
 from stridelake.plans.common import activities
 from stridelake.session import run_dir
 from stridelake.sources.tables import (
+    read_activity_records,
     read_calendar_pages,
     read_if_stored,
     read_stress_docs,
@@ -181,6 +182,28 @@ def sent_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_sync.sent_session_changes(_events(spark, data_dir), read_sync_ledger(spark, data_dir), lo, hi)
 
 
+def session_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2025 sessions that a later complete listing of their time no longer shows."""
+    return session_checks.session_cancellations(read_calendar_pages(spark, data_dir), read_sync_ledger(spark, data_dir), *year_range())
+
+
+def session_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New 2025 sessions beside the activity already recorded at the same time."""
+    sessions = _all_sessions(spark, data_dir, read_sync_ledger(spark, data_dir))
+    return session_checks.session_recordings(sessions, read_activity_records(spark, data_dir))
+
+
+def session_last_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New 2025 sessions with the last weight known before them and the calories it gives."""
+    sessions = _all_sessions(spark, data_dir, read_sync_ledger(spark, data_dir))
+    return session_checks.session_last_weight(sessions, weight_by_day(spark, data_dir))
+
+
+def stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of high stress per athlete, across midnight and gaps in the readings."""
+    return stress.stress_episodes(read_stress_docs(spark, data_dir))
+
+
 def session_load_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly basketball load from the new 2025 sessions: count, minutes, calories."""
     sessions = _all_sessions(spark, data_dir, read_sync_ledger(spark, data_dir))

@@ -281,3 +281,87 @@ SELECT sent.athlete_id, sent.event_id, sent.summary AS sent_summary, latest.summ
          OR sent.seconds IS DISTINCT FROM latest.seconds AS changed
 FROM sent JOIN latest USING (athlete_id, event_id)
 """)
+
+# Listings whose pages lead from the first to the last without a gap.
+SESSION_CANCELLATIONS = "WITH RECURSIVE " + EVENTS_CTE + """,
+p AS (SELECT athlete_id, fetched_at, time_min, time_max, page_id, page_token, next_page_token FROM calendar_pages),
+walk AS (
+  SELECT *, 1 AS steps FROM p WHERE page_token IS NULL
+  UNION ALL
+  SELECT p.*, w.steps + 1 FROM walk w JOIN p
+    ON p.athlete_id = w.athlete_id AND p.fetched_at = w.fetched_at AND p.time_min = w.time_min
+   AND p.time_max = w.time_max AND p.page_token = w.next_page_token
+  WHERE w.steps < 1000
+),
+complete AS (
+  SELECT athlete_id, fetched_at, CAST(time_min AS TIMESTAMPTZ) AS lo, CAST(time_max AS TIMESTAMPTZ) AS hi
+  FROM (SELECT athlete_id, fetched_at, time_min, time_max, count(*) AS pages FROM p GROUP BY ALL)
+  JOIN (SELECT athlete_id, fetched_at, time_min, time_max, count(*) AS walked, max(steps) AS steps,
+               count(*) FILTER (WHERE next_page_token IS NULL) AS ends
+        FROM walk GROUP BY ALL) USING (athlete_id, fetched_at, time_min, time_max)
+  WHERE pages = walked AND pages = steps AND ends = 1
+),
+keys AS (
+  SELECT DISTINCT athlete_id, event_id
+  FROM (SELECT *, CAST(start_raw AS TIMESTAMPTZ) AS s, CAST(end_raw AS TIMESTAMPTZ) AS e FROM ev
+        WHERE length(start_raw) > 0 AND length(end_raw) > 0
+          AND (contains(summary, '🏀') OR contains(summary, 'Basketball') OR contains(summary, 'Training')
+               OR contains(summary, '(Heim)') OR contains(summary, '(Auswärts)')))
+  WHERE e > TIMESTAMPTZ '2025-01-01 00:00:00+00' AND s < TIMESTAMPTZ '2025-12-31 23:59:59+00'
+),
+cur AS (
+  SELECT athlete_id, event_id, summary, start_at, end_at, fetched_at AS last_listed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY athlete_id, event_id
+                                 ORDER BY fetched_at DESC, page_id DESC, start_at NULLS LAST, summary NULLS LAST, end_at) AS rn
+    FROM (SELECT athlete_id, event_id, summary, fetched_at, page_id,
+                 CASE WHEN length(start_raw) > 0 THEN CAST(start_raw AS TIMESTAMPTZ) END AS start_at,
+                 CASE WHEN length(end_raw) > 0 THEN CAST(end_raw AS TIMESTAMPTZ) END AS end_at
+          FROM ev JOIN keys USING (athlete_id, event_id)))
+  WHERE rn = 1
+),
+checked AS (
+  SELECT cur.*, (SELECT max(c.fetched_at) FROM complete c
+                 WHERE c.athlete_id = cur.athlete_id AND c.lo <= cur.start_at AND cur.end_at <= c.hi) AS last_checked_at
+  FROM cur
+)
+SELECT athlete_id, event_id, summary, start_at, end_at, last_listed_at, last_checked_at,
+       coalesce(last_checked_at > last_listed_at, false) AS cancelled,
+       EXISTS (SELECT 1 FROM sync_ledger l WHERE l.athlete_id = checked.athlete_id AND l.event_id = checked.event_id) AS sent
+FROM checked
+"""
+
+SESSION_LAST_WEIGHT = with_ctes(SESSIONS_CTE, """
+known AS (
+  SELECT athlete_id, calendarDate AS day, CASE WHEN weight_raw > 300 THEN weight_raw / 1000 ELSE weight_raw END AS kg
+  FROM wd WHERE weight_raw IS NOT NULL
+),
+best AS (
+  SELECT f.athlete_id, f.event_id, max(k.day) AS weighed_on
+  FROM synced f LEFT JOIN known k ON k.athlete_id = f.athlete_id AND k.day <= f.weight_date
+  GROUP BY f.athlete_id, f.event_id
+)""", body="""
+SELECT s.athlete_id, s.event_id, s.weight_kg, s.final_calories, k.kg AS last_weight_kg, b.weighed_on,
+       CAST(s.weight_date - b.weighed_on AS INTEGER) AS age_days,
+       CAST(trunc(multiplier * CASE WHEN kind = 'SPIEL'
+         THEN (minutes * 0.35 / 60) * 6 * k.kg + (minutes * 0.20 / 60) * 10 * k.kg + (minutes * 0.45 / 60) * 2.5 * k.kg
+         ELSE (minutes / 60) * 8 * k.kg END) AS BIGINT) AS last_weight_calories
+FROM synced s JOIN best b USING (athlete_id, event_id)
+LEFT JOIN known k ON k.athlete_id = s.athlete_id AND k.day = b.weighed_on
+""")
+
+STRESS_EPISODES = """
+WITH high AS (
+  SELECT athlete_id, p[1] AS ts, max(p[2]) AS level
+  FROM (SELECT athlete_id, unnest(stressValuesArray) AS p FROM stress_docs)
+  WHERE len(p) >= 2 AND p[1] IS NOT NULL AND p[2] > 70 GROUP BY ALL
+),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY athlete_id ORDER BY ts) > 900000, true) AS begins FROM high
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN begins THEN 1 ELSE 0 END) OVER (PARTITION BY athlete_id ORDER BY ts) AS episode FROM marked
+)
+SELECT athlete_id, make_timestamptz(min(ts) * 1000) AS start_at, make_timestamptz(max(ts) * 1000) AS end_at,
+       count(*) AS readings, avg(level) AS mean_level, max(level) AS peak_level
+FROM numbered GROUP BY athlete_id, episode
+"""
