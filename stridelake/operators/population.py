@@ -174,3 +174,21 @@ def athlete_percentiles(totals: DataFrame, scratch: Scratch) -> DataFrame:
     athletes = totals.groupBy("year").agg(F.count(F.lit(1)).alias("athletes"))
     columns = [c for m, name in STANDINGS.items() for c in (m, f"try_divide(100.0D * {m}_below, athletes - 1) AS {name}")]
     return ranked.join(athletes, "year").selectExpr(*KEY, "athletes", *columns)
+
+
+def training_volume_totals(activities: DataFrame) -> DataFrame:
+    """Volume by year, month and type key, with subtotals for every combination of them.
+
+    A column that a row sums over is null and flagged by ``all_years``,
+    ``all_months`` or ``all_types``, which tells it from activities without a type
+    key. An athlete counts once per row. Activities are summed per athlete
+    first, so the eight levels are made from these few rows.
+    """
+    levels = ["year", "month", "type_key"]
+    sums = {"activities": "count(1)", "seconds": "coalesce(sum(duration_s), 0D)", "metres": "coalesce(sum(distance_m), 0D)", "calories": "coalesce(sum(calories_raw), 0D)"}
+    parts = activities.groupBy(*levels, "athlete_id").agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
+    flags = [F.expr(f"grouping({column}) = 1 AS {flag}") for column, flag in zip(levels, ("all_years", "all_months", "all_types"), strict=True)]
+    return parts.cube(*levels).agg(
+        *flags, F.count_distinct("athlete_id").alias("athletes"), F.sum("activities").alias("activities"),
+        F.expr("sum(seconds) / 3600D AS hours"), F.expr("sum(metres) / 1000D AS km"), F.sum("calories").alias("calories"),
+    )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import fitting, population as ops, quality
+from stridelake.operators import date_ranges, fitting, population as ops, quality
 from stridelake.operators.review import active_days, annual_totals
 from stridelake.plans.common import activities
-from stridelake.session import Scratch
+from stridelake.session import Scratch, run_dir
 from stridelake.sources.tables import read_activity_records, read_cached_years
 
 
@@ -69,3 +69,18 @@ def calorie_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def athlete_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing of every athlete among all athletes of a year."""
     return ops.athlete_percentiles(annual_totals(activities(spark, data_dir)), Scratch(spark, "athlete_percentiles"))
+
+
+def training_volume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume by year, month and type key with all subtotals."""
+    return ops.training_volume_totals(activities(spark, data_dir))
+
+
+def date_range_figures(spark: SparkSession, data_dir: str, ranges=None) -> DataFrame:
+    """Athletes and workout-day calories of date ranges, from figures stored per day.
+
+    Without ``ranges``, every month, quarter and year of 2021 to 2025 is answered.
+    """
+    path = run_dir(spark, "day_figures")
+    date_ranges.day_figures(activities(spark, data_dir)).write.parquet(path)
+    return date_ranges.range_figures(spark, spark.read.parquet(path), ranges or date_ranges.calendar_ranges(range(2021, 2026)))

@@ -95,3 +95,10 @@ SELECT athlete_id, year, athletes,
        calories, CASE WHEN athletes > 1 THEN 100.0::DOUBLE * (rank() OVER (PARTITION BY year ORDER BY calories) - 1) / (athletes - 1) END AS calories_percentile
 FROM t
 """)
+
+TRAINING_VOLUME_TOTALS = with_ctes(ACTIVITIES_CTE, body="""
+SELECT year, month, type_key, grouping(year) = 1 AS all_years, grouping(month) = 1 AS all_months, grouping(type_key) = 1 AS all_types,
+       count(DISTINCT athlete_id) AS athletes, count(*) AS activities, coalesce(sum(duration), 0) / 3600 AS hours,
+       coalesce(sum(distance), 0) / 1000 AS km, coalesce(sum(calories), 0) AS calories
+FROM a GROUP BY CUBE (year, month, type_key)
+""")

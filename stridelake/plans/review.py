@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.operators import history
+from stridelake.operators import history, training_load
 from stridelake.operators import review as ops
 from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
@@ -129,6 +129,11 @@ def review_tables(acts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def fitness_and_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-term fitness and short-term fatigue of every athlete, day by day."""
+    return training_load.fitness_and_fatigue(activities(spark, data_dir))
+
+
 def write_review(spark: SparkSession, data_dir: str, out_dir: str, years=None) -> dict[str, str]:
     """Compute the review for ``years`` (all when None) and store it.
 

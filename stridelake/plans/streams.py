@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.plans.sync import year_range
 from stridelake.session import run_dir
 from stridelake.sources.tables import read_stress_docs, read_sync_ledger, read_weight_docs, stream_table
-from stridelake.streaming import activity_totals, session_sync
+from stridelake.streaming import activity_totals, live_streaks as streak_stream, session_sync
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,10 @@ def streaming_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_daily_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per athlete and date calories maintained from the activity stream."""
     return _totals(spark, data_dir, daily=True)
+
+
+def live_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest and latest streak of every athlete, maintained from the activity stream."""
+    out = run_dir(spark, "live_streaks")
+    streak_stream.start_streak_stream(_stream(spark, data_dir, "activity_records"), out).awaitTermination()
+    return streak_stream.current_streaks(spark, out)
