@@ -202,7 +202,8 @@ def quality(documents: DataFrame, fence: float = 3.0) -> DataFrame:
     reach = f"{float(fence)} * greatest(q[1] - q[0], 0.02)"
     word_high = f"w[1] + {float(fence)} * greatest(2 * (w[1] - w[0]), 0.5) AS word_high"
     bands = quartiles.selectExpr("lang", f"q[0] - {reach} AS low", f"q[1] + {reach} AS high", word_high)
-    judged = measured.join(bands, "lang", "left")
+    # One row per language.
+    judged = measured.join(F.broadcast(bands), "lang", "left")
     return judged.selectExpr(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "exp(entropy) AS perplexity", "exp(word_entropy) AS word_perplexity",

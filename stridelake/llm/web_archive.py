@@ -72,9 +72,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         return f"nullif(regexp_extract(text, '\\\\n{name}: {pattern}', 1), '')"
 
     headers = spark.read.parquet(f"{path}/headers").selectExpr("header", "decode(header, 'UTF-8') AS text").selectExpr(
-        f"cast({field('WARC-Record-ID', '<urn:page:(\\\\d*)>')} AS long) AS page_id",
+        f"cast({field('WARC-Record-ID', '<urn:page:(-?\\\\d*)>')} AS long) AS page_id",
         f"{field('WARC-Type')} AS record_type",
-        f"cast({field('WARC-Refers-To', '<urn:page:(\\\\d+)>')} AS long) AS refers_to",
+        f"cast({field('WARC-Refers-To', '<urn:page:(-?\\\\d+)>')} AS long) AS refers_to",
         f"{field('WARC-Target-URI')} AS url",
         f"{field('WARC-Payload-Digest', 'sha256:([0-9a-f]+)')} AS digest",
         "header",

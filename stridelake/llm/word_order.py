@@ -27,7 +27,9 @@ from stridelake.llm.texts import batches
 VOCABULARY = 1 << 20
 MASS = 1.0
 HASH_BITS = 40
-PAIR = np.uint64(1)
+# There are far fewer words than pairs, so fewer bits tell them apart.
+WORD_BITS = 32
+PAIR = np.uint64(1 << HASH_BITS)
 TEXT_BITS = 64 - HASH_BITS - 1
 BATCH_BYTES = 8_000_000
 # Sums are sent in steps of this part of a natural logarithm's unit.
@@ -45,7 +47,7 @@ def words(text: str) -> list[bytes]:
 def text_entries(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted entries of the words and pairs in each text, how often they occur, and the texts' sizes in words.
 
-    An entry is a hash, a bit that tells pairs from words, and the text's number.
+    An entry is a bit that tells pairs from words, a hash, and the text's number.
     """
     hashes, sizes = [], np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):
@@ -59,8 +61,10 @@ def text_entries(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pair = (pair ^ pair >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     # The last word of a text precedes none.
     first = np.delete(np.arange(len(word)), np.cumsum(sizes)[sizes > 0] - 1)
-    shift, place = np.uint64(64 - HASH_BITS), np.uint64(TEXT_BITS)
-    whole = np.concatenate([(word[first] >> shift << np.uint64(1)) << place | text_of[first], (pair >> shift << np.uint64(1) | PAIR) << place | text_of[second]])
+    place = np.uint64(TEXT_BITS)
+    word_hash = word[first] >> np.uint64(64 - WORD_BITS) << np.uint64(HASH_BITS - WORD_BITS)
+    pair_hash = pair >> np.uint64(64 - HASH_BITS) | PAIR
+    whole = np.concatenate([word_hash << place | text_of[first], pair_hash << place | text_of[second]])
     return *np.unique(whole, return_counts=True), sizes
 
 
@@ -80,6 +84,27 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, count).T).view(kind)[:, 0]
 
 
+def starts(grams: np.ndarray) -> np.ndarray:
+    """Where each different value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+
+
+def pack_entries(entries: np.ndarray) -> tuple[bytes, bytes]:
+    """The steps between sorted hashes, and those between the texts of each hash."""
+    grams, texts = entries >> np.uint64(TEXT_BITS), (entries & np.uint64((1 << TEXT_BITS) - 1)).astype(np.uint32)
+    steps = np.diff(texts, prepend=np.uint32(0))
+    first = starts(grams)
+    steps[first] = texts[first]
+    return pack(np.diff(grams, prepend=np.uint64(0))), pack(steps)
+
+
+def unpack_entries(grams: bytes, texts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    grams = np.cumsum(unpack(grams, np.uint64), dtype=np.uint64)
+    steps = unpack(texts, np.uint32).astype(np.int64)
+    total, first = np.cumsum(steps), starts(grams)
+    return grams, total - np.repeat((total - steps)[first], np.diff(np.append(first, len(grams))))
+
+
 def send(rows: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """For each batch of texts and part of the model, the entries in that part's range."""
     bounds = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
@@ -89,13 +114,13 @@ def send(rows: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]
             entries, counts, sizes = text_entries([text or "" for text in part.column("text").to_pylist()])
             cuts = np.searchsorted(entries, bounds)
             batch = uuid.uuid4().bytes
-            packed = [pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(entries, cuts)]
+            grams, numbers = zip(*map(pack_entries, np.split(entries, cuts)), strict=True)
             often = [pack(np.minimum(x, 0xFFFFFFFF).astype(np.uint32)) for x in np.split(counts, cuts)]
             keys = [pack(part.column("key").to_numpy()), *[None] * (parts - 1)]
             lengths = [pack(sizes), *[None] * (parts - 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(parts), pa.int32()), pa.array([batch] * parts), *(pa.array(x, pa.binary()) for x in (packed, often, keys, lengths))],
-                ["part", "batch", "entries", "counts", "keys", "sizes"],
+                [pa.array(range(parts), pa.int32()), pa.array([batch] * parts), *(pa.array(x, pa.binary()) for x in (grams, numbers, often, keys, lengths))],
+                ["part", "batch", "grams", "texts", "counts", "keys", "sizes"],
             )
 
 
@@ -107,19 +132,18 @@ def answer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = [row for batch in rows for row in batch.to_pylist()]
     if not held:
         return
-    entries = [np.cumsum(unpack(row["entries"], np.uint64), dtype=np.uint64) for row in held]
+    entries = [unpack_entries(row.pop("grams"), row.pop("texts")) for row in held]
     counts = [unpack(row["counts"], np.uint32) for row in held]
-    grams = np.concatenate(entries) >> np.uint64(TEXT_BITS)
+    grams = np.concatenate([gram for gram, _ in entries])
     order = np.argsort(grams, kind="stable")
     grams = grams[order]
-    begin = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    begin = starts(grams)
     total = np.add.reduceat(np.concatenate(counts)[order], begin, dtype=np.int64) if len(begin) else np.empty(0, np.int64)
     grams = grams[begin]
-    for row, entry, count in zip(held, entries, counts, strict=True):
-        gram = entry >> np.uint64(TEXT_BITS)
+    for row, (gram, texts), count in zip(held, entries, counts, strict=True):
         others = total[np.searchsorted(grams, gram)] - count
         term = np.where(gram & PAIR, -np.log(others + MASS / VOCABULARY), np.log(others + MASS)) * count
-        sums = np.bincount((entry & np.uint64((1 << TEXT_BITS) - 1)).astype(np.int64), term)
+        sums = np.bincount(texts, term)
         sums = pack(np.rint(sums * STEPS).astype(np.int32))
         yield pa.RecordBatch.from_pylist([{"batch": row["batch"], "sums": sums, "keys": row["keys"], "sizes": row["sizes"]}], ANSWER)
 
@@ -145,7 +169,7 @@ def word_entropies(documents: DataFrame, key: str) -> DataFrame:
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = documents.selectExpr("text", f"{key} AS key").mapInArrow(
-        lambda rows: send(rows, parts), "part int, batch binary, entries binary, counts binary, keys binary, sizes binary"
+        lambda rows: send(rows, parts), "part int, batch binary, grams binary, texts binary, counts binary, keys binary, sizes binary"
     )
     answers = sent.repartitionById(parts, "part").mapInArrow(answer, "batch binary, sums binary, keys binary, sizes binary")
     together = answers.groupBy("batch").agg(F.collect_list("sums").alias("sums"), F.max("keys").alias("keys"), F.max("sizes").alias("sizes"))

@@ -1,5 +1,6 @@
 """Each operator against a plain comparison, on rows made up for the tests."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -199,16 +200,19 @@ def test_wrapped_licence_texts(spark):
 
 def test_archive_gives_back_every_record(spark, scratch):
     long = "é" * 600
-    rows = [(1, "http://a", long), (2, "http://b", long), (3, None, long), (4, "http://c", "x"), (5, "http://d", "x"), (6, "u", None), (None, "v", "y")]
+    rows = [(1, "http://a", long), (2, "http://b", long), (3, None, long), (4, "http://c", "x"), (5, "http://d", "x"), (6, "u", None), (None, "v", "y"), (-8, "w", "z" * 1000), (-7, "w", "z" * 1000)]
     path = os.path.join(scratch, "archive")
     web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     archive = web_archive.read_archive(spark, path)
     found = {r.page_id: r for r in archive.collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in found.items()} == {
         1: ("revisit", 3), 2: ("revisit", 3), 3: ("response", None), 4: ("response", None), 5: ("response", None), 6: ("response", None), None: ("response", None),
+        -8: ("revisit", -7), -7: ("response", None),
     }
+    for i, _, html in rows:
+        assert (found[i].payload_sha1, found[i].payload_bytes) == (hashlib.sha1((html or "").encode()).hexdigest(), len((html or "").encode()))
     assert all(bytes(found[i].payload).decode() == (html or "") for i, _, html in rows)
-    assert spark.read.parquet(f"{path}/payloads").count() == 4
+    assert spark.read.parquet(f"{path}/payloads").count() == 5
     for row in web_archive.warc_records(archive).collect():
         head, _, body = bytes(row.record).partition(b"\r\n\r\n")
         assert int(re.search(rb"\r\nContent-Length: (\d+)", head)[1]) == len(body) - 4
