@@ -32,7 +32,7 @@ from stridelake.session import Scratch
 
 PIECE_END = re.compile(rb"[.,;:!?\n-\r]+")
 # Edges that a task adds up before it passes them on.
-HELD_EDGES = 200_000
+HELD_EDGES = 600_000
 # Counters for pairs of words, and how many of them travel in a row.
 COUNTER_BITS, ROW_BITS = 24, 16
 
