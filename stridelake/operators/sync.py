@@ -25,7 +25,7 @@ from stridelake.functions.timeparts import wall_clock_sql
 
 # Title fragments that mark a calendar entry as a basketball session; the
 # test is a case-sensitive substring match.
-KEYWORDS = ("🏀", "Basketballtraining", "Basketball", "Training", "(Heim)", "(Auswärts)")
+KEYWORDS = ("🏀", "Basketball", "Training", "(Heim)", "(Auswärts)")
 # Title fragments that mark a game (home or away) rather than a practice.
 GAME_MARKERS = ("(Heim)", "(Auswärts)")
 GAME_KIND = "SPIEL"
@@ -237,7 +237,9 @@ def unsynced_sessions(
     The version is the one from the earliest qualifying listing (fetched_at,
     then page id), then the earliest start and the smallest title.
     """
-    e = listed_by(events, now)
+    # An entry without an id could not be recorded as sent. Joins on the key add
+    # this condition themselves; stated here, all uses share one scan and shuffle.
+    e = listed_by(events, now).where("athlete_id IS NOT NULL AND event_id IS NOT NULL")
     e = e.where(has_keyword("summary", keywords) & is_timed())
     e = in_range(e, lo, hi)
     return exclude_synced(pick_version(e, earliest=True), ledger)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.activities import KEY, canonical_activities, sum0
 from stridelake.operators.exports import exported_activities, parse_exports
 from stridelake.session import Scratch, run_dir
-from stridelake.sources.tables import read_activity_records, read_if_stored, read_table, write_partitioned
+from stridelake.sources.tables import read_activity_records, read_if_stored, read_table, write_partitioned, write_years
 
 CANONICAL_COLUMNS = [
     "athlete_id", "activity_id", "year", "month", "date", "day_of_year", "start_time", "sport",
@@ -166,12 +166,15 @@ def import_year_exports(exports: DataFrame, out_path: str) -> None:
 
     Below ``out_path``, ``activities`` holds the activities by year and
     ``unreadable`` the athlete, year and export time of every file that is not
-    one complete JSON list. A rerun replaces the years that it writes.
+    one complete JSON list. A rerun replaces both for every year of its files:
+    a repaired file is no longer listed, and one that has become unreadable
+    leaves no activities behind.
     """
+    years = [row.year for row in exports.select("year").distinct().collect()]
     parsed = parse_exports(exports)
-    write_partitioned(exported_activities(parsed), f"{out_path}/activities", ["year"])
+    write_years(exported_activities(parsed), f"{out_path}/activities", years)
     unreadable = parsed.where("listed IS NULL").select("athlete_id", "year", "exported_at")
-    write_partitioned(unreadable, f"{out_path}/unreadable", ["year"])
+    write_years(unreadable, f"{out_path}/unreadable", years)
 
 
 def year_export_import(spark: SparkSession, data_dir: str) -> DataFrame:

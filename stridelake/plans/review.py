@@ -14,7 +14,7 @@ from stridelake.operators import review as ops
 from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
 from stridelake.session import Scratch
-from stridelake.sources.tables import read_activity_records, write_partitioned
+from stridelake.sources.tables import read_activity_records, write_years
 
 
 def annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +137,9 @@ def fitness_and_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_review(spark: SparkSession, data_dir: str, out_dir: str, years=None) -> dict[str, str]:
     """Compute the review for ``years`` (all when None) and store it.
 
-    Each table goes to ``out_dir/<table>`` partitioned by year; dynamic
-    partition overwrite replaces exactly the years computed, so earlier
-    output for other years survives. The de-duplicated activities are
+    Each table goes to ``out_dir/<table>`` partitioned by year. The requested
+    years are replaced, also where one has no rows any more; earlier output for
+    other years survives. The de-duplicated activities are
     written once and every table is built from that copy. Returns the
     written paths.
     """
@@ -148,7 +148,7 @@ def write_review(spark: SparkSession, data_dir: str, out_dir: str, years=None) -
     paths = {}
     for name, df in review_tables(acts).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_partitioned(ordered(df, ("year",)), path, ["year"])
+        write_years(ordered(df, ("year",)), path, years or ())
         paths[name] = path
     scratch.drop()
     return paths

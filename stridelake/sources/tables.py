@@ -7,7 +7,9 @@ is ever inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -118,6 +120,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     )
 
 
+def write_years(df: DataFrame, path: str, years: Iterable[int]) -> None:
+    """Write ``df`` by year and replace all of ``years``, those without rows too.
+
+    A year of which nothing is left gets an empty partition, so that rows of an
+    earlier run do not stay behind. Other years of ``path`` are kept.
+    """
+    written = Observation()
+    write_partitioned(df.observe(written, F.collect_set("year").alias("years")), path, ["year"])
+    for year in sorted({int(year) for year in years} - set(written.get["years"])):
+        df.drop("year").limit(0).write.mode("overwrite").parquet(f"{path}/year={year}")
+
+
 def stream_table(
     spark: SparkSession,
     path: str,

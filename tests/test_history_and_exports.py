@@ -114,3 +114,17 @@ def test_only_whole_export_files_are_imported(spark, scratch):
     assert (rows[0].name, rows[0].duration_hours, rows[0].distance_km, rows[0].calories) == ("Trägt \"auf\"", 0.5, 5.0005, 0.0)
     unreadable = spark.read.parquet(f"{out}/unreadable").collect()
     assert sorted(r.athlete_id for r in unreadable) == [2, 3, 4, 5, 6, 7, 8, 9, 10]
+
+
+def test_rerun_after_files_were_repaired_or_damaged(spark, scratch):
+    now = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    body = '[{"activityId": 5, "startTimeLocal": "%d-05-01 10:00:00", "duration": 60}]'
+    out = os.path.join(scratch, "exports")
+
+    def imported(files):
+        import_year_exports(spark.createDataFrame([(1, year, now, text) for year, text in files], schemas.YEAR_EXPORTS), out)
+        return [sorted(r.year for r in spark.read.parquet(f"{out}/{name}").collect()) for name in ("activities", "unreadable")]
+
+    assert imported([(2022, body % 2022), (2023, body % 2023), (2024, "[{")]) == [[2022, 2023], [2024]]
+    assert imported([(2023, "[{"), (2024, body % 2024)]) == [[2022, 2024], [2023]]
+    assert imported([(2023, "[]")]) == [[2022, 2024], []]

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from stridelake.operators.presentation import ordered
 from stridelake.plans import compare, review
+from tests.builders import activity_rows
 
 
 def test_review_rerun_replaces_only_its_years(spark, sf0001, scratch):
@@ -20,6 +21,17 @@ def test_review_rerun_replaces_only_its_years(spark, sf0001, scratch):
     assert heat.count() % 168 == 0
 
 
+def test_review_of_a_year_that_lost_its_activities(spark, scratch):
+    out, data = os.path.join(scratch, "review"), os.path.join(scratch, "data")
+    rows = [(year, "running", f"{year}-05-01 10:00:00", 60.0, 1.0, 1.0, 1.0, 1.0) for year in (2023, 2024)]
+    for kept in (rows, rows[:1]):
+        activity_rows(spark, kept).write.mode("overwrite").parquet(f"{data}/activity_records.parquet")
+        paths = review.write_review(spark, data, out, years=[2023, 2024])
+    for name, path in paths.items():
+        assert spark.read.parquet(path).where("year = 2024").count() == 0, name
+    assert spark.read.parquet(paths["summary"]).count() == 1
+
+
 def test_comparison_written_per_year_pair(spark, sf0001, scratch):
     out = os.path.join(scratch, "cmp")
     paths = compare.write_comparison(spark, sf0001, out, 2024, 2025)
