@@ -17,7 +17,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.texts import add_columns
+from stridelake.llm.texts import add_columns, keep_rows
 from stridelake.session import Scratch
 
 BLOCK_CHARS = 4_000_000
@@ -171,11 +171,20 @@ def benchmark_matches(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """Remove the documents that contain a benchmark item; all columns are kept."""
-    for items in _blocks(benchmark, block_chars):
+    """Remove the documents that contain a benchmark item; all columns are kept.
 
-        def search(texts: list[str], items: tuple = items) -> dict[str, list]:
-            return {"_leaked": [bool(finder(items, error_rate).search(text)) for text in texts]}
+    What one block of the benchmark leaves is written before the next is
+    searched, so a plan holds the items of a single block.
+    """
+    scratch = Scratch(documents.sparkSession, "decontamination")
+    for number, items in enumerate(_blocks(benchmark, block_chars)):
+        if number:
+            documents = scratch.save(documents, f"without{number}")
+        if number > 1:
+            scratch.drop(f"without{number - 1}")
+
+        def clean(texts: list[str], items: tuple = items) -> list[bool]:
+            return [not finder(items, error_rate).search(text) for text in texts]
 
-        documents = add_columns(documents, "text", search, "_leaked boolean").where("NOT _leaked").drop("_leaked")
+        documents = keep_rows(documents, "text", clean)
     return documents

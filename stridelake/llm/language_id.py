@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.llm.texts import LETTER, add_columns, char_classes, code_points
+from stridelake.llm.texts import LETTER, add_columns, char_classes, code_points, keep_rows
 
 LONGEST = 3
 SLOTS_LOG2 = 13
@@ -191,8 +191,8 @@ def drop_unknown(documents: DataFrame, model: LanguageModel | None) -> DataFrame
     Without a model no language is known.
     """
 
-    def judge(texts: list[str]) -> dict[str, list]:
+    def known(texts: list[str]) -> np.ndarray:
         presence, has_letter = presences(texts)
-        return {"_known": has_letter & model.known(presence) if model else np.zeros(len(texts), bool)}
+        return has_letter & model.known(presence) if model else np.zeros(len(texts), bool)
 
-    return add_columns(documents, "text", judge, "_known boolean").where("_known").drop("_known")
+    return keep_rows(documents, "text", known)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stridelake.llm.components import connected_components
-from stridelake.llm.texts import add_columns
+from stridelake.llm.texts import add_columns, packed
 from stridelake.session import Scratch
 
 BITS = 64
@@ -174,6 +174,6 @@ def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 3, dista
     after all others of their group.
     """
     groups = _grouped(documents, words_per_shingle, distance)
-    gone = groups.where("doc_key != first.doc_key").selectExpr("doc_key AS _doc_key").distinct()
-    kept = documents.withColumn("_doc_key", F.expr(DOC_KEY)).join(gone, "_doc_key", "left_anti")
-    return kept.dropDuplicates(["_doc_key"]).drop("_doc_key")
+    gone = groups.where("doc_key != first.doc_key").select("doc_key").distinct()
+    rows = documents.select(packed(documents.columns).alias("row"), F.expr(DOC_KEY).alias("doc_key"))
+    return rows.join(gone, "doc_key", "left_anti").dropDuplicates(["doc_key"]).select("row.*")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import functools
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -44,6 +45,31 @@ def batches(lengths: list[int | None], size: int = BATCH_BYTES) -> Iterator[tupl
         yield begin, len(lengths)
 
 
+def packed(columns: Iterable[str]) -> Column:
+    """The caller's columns as one struct, so that their names meet none used beside it."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in columns))
+
+
+def keep_rows(df: DataFrame, column: str, judge: Callable[[list[str]], list]) -> DataFrame:
+    """The rows for whose text in ``column`` the function gives true.
+
+    ``judge`` gets a list of texts (a null text as an empty one) and returns
+    one boolean for each.
+    """
+    # Columns go by number on the way, as Spark does not pass on names with a dot.
+    numbered = StructType([StructField(str(i), f.dataType, f.nullable) for i, f in enumerate(df.schema.fields)])
+    source = str([name.lower() for name in df.columns].index(column.lower()))
+
+    def apply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            texts = part.column(source)
+            for begin, end in batches(pc.binary_length(texts).to_pylist()):
+                kept = judge([text or "" for text in texts.slice(begin, end - begin).to_pylist()])
+                yield part.slice(begin, end - begin).filter(pa.array(kept, pa.bool_()))
+
+    return df.toDF(*numbered.names).mapInArrow(apply, numbered).toDF(*df.columns)
+
+
 def add_columns(
     df: DataFrame, column: str, function: Callable[[list], dict[str, list]], schema: str, keep_text: bool = True
 ) -> DataFrame:
