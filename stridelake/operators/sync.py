@@ -428,6 +428,17 @@ SESSION_COLUMNS = [
 ]
 
 
+def with_calories(sessions: DataFrame, weights: DataFrame, stress_docs: DataFrame, same_day_only: bool = True) -> DataFrame:
+    """Sessions with the weight, stress, multiplier and calories of their own times."""
+    s = with_post_session_stress(attach_weight(sessions, weights), stress_docs, same_day_only=same_day_only)
+    mult, band = intensity_sql("sample_count", "mean_stress")
+    s = s.selectExpr(
+        "*", f"{mult} AS multiplier", f"{band} AS band",
+        f"{base_calories_sql('kind', 'minutes', 'weight_kg')} AS base_calories",
+    )
+    return s.selectExpr("*", "CAST(base_calories * multiplier AS BIGINT) AS final_calories")
+
+
 def sync_sessions(
     events: DataFrame,
     weight_docs: DataFrame,
@@ -445,15 +456,7 @@ def sync_sessions(
     drop nothing that a session needs and reach the Parquet scan.
     """
     s = session_times(unsynced_sessions(events, ledger, lo, hi, now), tz)
-    weights = weight_by_day(weights_until(weight_docs, hi))
-    docs = stress_from(stress_docs, lo)
-    s = with_post_session_stress(attach_weight(s, weights), docs, same_day_only=same_day_only)
-    mult, band = intensity_sql("sample_count", "mean_stress")
-    s = s.selectExpr(
-        "*", f"{mult} AS multiplier", f"{band} AS band",
-        f"{base_calories_sql('kind', 'minutes', 'weight_kg')} AS base_calories",
-    )
-    s = s.selectExpr("*", "CAST(base_calories * multiplier AS BIGINT) AS final_calories")
+    s = with_calories(s, weight_by_day(weights_until(weight_docs, hi)), stress_from(stress_docs, lo), same_day_only)
     return s.selectExpr("*", f"{payload_sql(tz)} AS payload")
 
 

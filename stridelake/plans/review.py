@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators import history, training_load
 from stridelake.operators import review as ops
+from stridelake.operators import training_phases as phases
 from stridelake.operators.presentation import ordered
 from stridelake.plans.common import activities
 from stridelake.session import Scratch
@@ -134,6 +135,11 @@ def fitness_and_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_load.fitness_and_fatigue(activities(spark, data_dir))
 
 
+def training_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phases of every athlete's history in which the monthly hours kept one level."""
+    return phases.training_phases(activities(spark, data_dir))
+
+
 def write_review(spark: SparkSession, data_dir: str, out_dir: str, years=None) -> dict[str, str]:
     """Compute the review for ``years`` (all when None) and store it.
 

@@ -21,11 +21,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.operators import after_sync, session_checks, stress
+from stridelake.operators import after_sync, day_log, session_checks, stress
 from stridelake.operators import sync as ops
 from stridelake.plans.common import activities
-from stridelake.session import run_dir
+from stridelake.session import Scratch, run_dir
 from stridelake.sources.tables import (
+    empty_ledger,
     read_activity_records,
     read_calendar_pages,
     read_if_stored,
@@ -182,6 +183,43 @@ def sent_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_sync.sent_session_changes(_events(spark, data_dir), read_sync_ledger(spark, data_dir), lo, hi)
 
 
+def write_corrections(spark: SparkSession, data_dir: str, store_dir: str, batch_id: int = 0) -> DataFrame:
+    """Check every sent 2025 session and store the corrections that are due.
+
+    ``store_dir/corrections`` gets one record per session to replace or
+    delete, one folder per batch. A record equal to the session's last one in
+    another batch is not written again, and a batch that runs again replaces
+    its own folder. The ledger stays as it is, so deleted sessions are not sent
+    anew. Returns the verdict on all sent sessions.
+    """
+    checked = Scratch(spark, "session_corrections").save(after_sync.session_corrections(
+        read_calendar_pages(spark, data_dir), read_weight_docs(spark, data_dir), read_stress_docs(spark, data_dir),
+        read_sync_ledger(spark, data_dir), *year_range(),
+    ), "checked")
+    due = checked.where("action != 'keep'")
+    path = f"{store_dir.rstrip('/')}/corrections"
+    stored = read_if_stored(spark, path)
+    if stored is not None:
+        record = F.struct(*(c for c in due.columns if c not in after_sync.EVENT))
+        last = stored.where(F.col("batch_id") != batch_id).groupBy(*after_sync.EVENT).agg(F.max_by(record, "batch_id").alias("last"))
+        due = due.join(last, after_sync.EVENT, "left").where(~record.eqNullSafe(F.col("last"))).drop("last")
+    due.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+    return checked
+
+
+def session_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep, replace or delete every sent 2025 session; corrections go to a fresh store."""
+    return write_corrections(spark, data_dir, run_dir(spark, "session_corrections"))
+
+
+def athlete_day_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training, energy, weight, stress and sessions of every athlete and day of 2025."""
+    sessions = ops.unsynced_sessions(_events(spark, data_dir), empty_ledger(spark), *year_range())
+    return day_log.athlete_day_log(
+        activities(spark, data_dir, years=[2025]), weight_by_day(spark, data_dir), stress_samples(spark, data_dir), ops.session_times(sessions), 2025
+    )
+
+
 def session_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """2025 sessions that a later complete listing of their time no longer shows."""
     return session_checks.session_cancellations(read_calendar_pages(spark, data_dir), read_sync_ledger(spark, data_dir), *year_range())

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the session-sync jobs over the 2025 range."""
 
-from stridelake.plans.sql_common import with_ctes
+from stridelake.plans.sql_common import ACTIVITIES_CTE, with_ctes
 
 # Listed event occurrences, one per element of a page's items.
 EVENTS_CTE = """
@@ -365,3 +365,21 @@ SELECT athlete_id, make_timestamptz(min(ts) * 1000) AS start_at, make_timestampt
        count(*) AS readings, avg(level) AS mean_level, max(level) AS peak_level
 FROM numbered GROUP BY athlete_id, episode
 """
+
+# Every source summed up by day first, then joined on the days of all of them.
+ATHLETE_DAY_LOG = with_ctes(ACTIVITIES_CTE, SESSIONS_CTE, """
+da AS (SELECT athlete_id, date, coalesce(sum(duration), 0) / 3600 AS hours, coalesce(sum(calories), 0) AS kcal FROM a GROUP BY ALL),
+dw AS (SELECT athlete_id, calendarDate AS date, CASE WHEN weight_raw > 300 THEN weight_raw / 1000 ELSE weight_raw END AS kg FROM wd WHERE weight_raw IS NOT NULL),
+dp AS (SELECT athlete_id, calendarDate AS date, count(*) AS readings, avg(level) AS level FROM pts WHERE ts IS NOT NULL GROUP BY ALL),
+ds AS (SELECT athlete_id, CAST(timezone('Europe/Berlin', start_at) AS DATE) AS date, count(*) AS sessions FROM v
+       WHERE event_id IS NOT NULL AND athlete_id IS NOT NULL GROUP BY ALL),
+days AS (SELECT athlete_id, date FROM da UNION SELECT athlete_id, date FROM dw UNION SELECT athlete_id, date FROM dp UNION SELECT athlete_id, date FROM ds)""", body="""
+SELECT days.athlete_id, days.date, coalesce(hours, 0) AS hours, coalesce(kcal, 0) AS active_calories, coalesce(kcal, 0) + 2450 AS total_calories,
+       kg AS weight_kg, coalesce(readings, 0) AS stress_readings, level AS mean_stress, coalesce(sessions, 0) AS sessions
+FROM days
+LEFT JOIN da ON da.athlete_id IS NOT DISTINCT FROM days.athlete_id AND da.date = days.date
+LEFT JOIN dw ON dw.athlete_id IS NOT DISTINCT FROM days.athlete_id AND dw.date = days.date
+LEFT JOIN dp ON dp.athlete_id IS NOT DISTINCT FROM days.athlete_id AND dp.date = days.date
+LEFT JOIN ds ON ds.athlete_id IS NOT DISTINCT FROM days.athlete_id AND ds.date = days.date
+WHERE year(days.date) = 2025
+""")

@@ -32,7 +32,7 @@ ODD = [p for p in PAIRS if p[0] in {
     "activity_quality_report", "calendar_event_versions", "weight_by_day", "stress_samples", "session_sync",
     "post_session_stress_two_day", "ledger_update", "streaming_annual_totals",
     "athlete_percentiles", "record_progression", "double_logged_time", "review_after_sync", "sent_session_changes",
-    "year_export_import", "session_cancellations", "session_last_weight", "stress_episodes", "live_streaks", "training_volume_totals",
+    "year_export_import", "session_cancellations", "session_last_weight", "stress_episodes", "live_streaks", "training_volume_totals", "athlete_day_log",
 }]
 
 
