@@ -132,7 +132,9 @@ def _passages(files: DataFrame) -> DataFrame:
     passages = files.select("path", "text_key", "ruled_out", F.explode(F.expr(
         f"concat(split(text, '{SENTENCE_END}'), {joined}, flatten(transform({joined}, p -> split(p, '[.;] '))), array({header}, plain))"
     )).alias("passage"))
-    passages = passages.where(f"passage RLIKE '{CUES}'").withColumn("passage", F.expr("regexp_replace(passage, '\\\\s+', ' ')")).distinct()
+    passages = passages.where(f"passage RLIKE '{CUES}'").withColumn("passage", F.expr("regexp_replace(passage, '\\\\s+', ' ')"))
+    # All that follows is grouped by passage, so this shuffle is the only one.
+    passages = passages.withColumn("passage_id", F.xxhash64("path", "text_key", "passage")).repartition("passage_id").distinct()
     return passages.withColumn("title", F.expr(f"concat_ws(' ', regexp_extract(passage, '{TITLE}', 1), regexp_extract(passage, '{TITLE}', 2))"))
 
 
@@ -144,15 +146,15 @@ def _own_licences(files: DataFrame, notices: dict[str, list[str]], min_similarit
     weights = F.broadcast(spark.createDataFrame(rows, "notice int, license string, title string, term string, weight double"))
     known = F.broadcast(spark.createDataFrame([*idf.items()], "term string, idf double"))
     unseen = 1 + math.log(1 + sum(map(len, notices.values())))
-    passage = ["path", "text_key", "passage"]
+    passage = ["passage_id", "path", "text_key"]
     terms = _passages(files).select(
-        "path", "text_key", "ruled_out", "title", F.xxhash64("passage").alias("passage"), F.explode(F.expr(f"regexp_extract_all(passage, '{TERM}', 0)")).alias("term")
+        *passage, "ruled_out", "title", F.explode(F.expr(f"regexp_extract_all(passage, '{TERM}', 0)")).alias("term")
     )
     terms = terms.groupBy(*passage, "ruled_out", "title", "term").agg(F.count("*").alias("n"))
-    norms = terms.join(known, "term", "left").groupBy(passage).agg(F.expr(f"sqrt(sum(pow(n * coalesce(idf, {unseen}), 2)))").alias("norm"))
+    norms = terms.join(known, "term", "left").groupBy("passage_id").agg(F.expr(f"sqrt(sum(pow(n * coalesce(idf, {unseen}), 2)))").alias("norm"))
     dots = terms.join(weights, ["term", "title"]).where("license != ruled_out")
     dots = dots.groupBy(*passage, "notice", "license").agg(F.sum(F.col("n") * F.col("weight")).alias("dot"))
-    scored = dots.join(norms, passage).selectExpr("path", "text_key", "license", "round(dot / norm, 6) AS similarity")
+    scored = dots.join(norms, "passage_id").selectExpr("path", "text_key", "license", "round(dot / norm, 6) AS similarity")
     best = scored.where(F.col("similarity") >= min_similarity).groupBy("path", "text_key")
     return best.agg(F.max(F.struct("similarity", "license")).alias("m")).select("path", "text_key", "m.license", "m.similarity")
 
