@@ -12,6 +12,8 @@ from __future__ import annotations
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +70,17 @@ def likeness(a: str, b: str) -> Column:
     ``a`` and ``b`` name columns of fingerprints with equally many slots. Slots
     that both texts leave unused say nothing; two texts without phrases are alike.
     """
-    unused = f"'{UNUSED:0{DIGITS}x}'"
-    cut = f"transform(sequence(0, length({a}) div {DIGITS} - 1), i -> struct(substr({a}, i * {DIGITS} + 1, {DIGITS}) AS x, substr({b}, i * {DIGITS} + 1, {DIGITS}) AS y))"
-    used = f"filter({cut}, s -> s.x != {unused} OR s.y != {unused})"
-    counts = f"aggregate({used}, struct(0 AS same, 0 AS every), (n, s) -> struct(n.same + int(s.x = s.y) AS same, n.every + 1 AS every), n -> if(n.every = 0, 1D, n.same / n.every))"
-    return F.expr(counts)
+
+    @F.arrow_udf("double")
+    def share(one: pa.Array, other: pa.Array) -> pa.Array:
+        known = pc.and_(one.is_valid(), other.is_valid()).to_numpy(zero_copy_only=False)
+        result = np.full(len(known), np.nan)
+        if known.any():
+            x, y = (np.array(side.filter(pa.array(known)).to_pylist(), bytes).view(f"S{DIGITS}").reshape(known.sum(), -1) for side in (one, other))
+            unused = f"{UNUSED:0{DIGITS}x}".encode()
+            used = (x != unused) | (y != unused)
+            every = used.sum(axis=1)
+            result[known] = np.where(every == 0, 1, ((x == y) & used).sum(axis=1) / np.maximum(every, 1))
+        return pa.array(result, mask=~known)
+
+    return share(F.expr(a), F.expr(b))

@@ -36,3 +36,4 @@ def test_equal_texts_and_odd_rows(spark):
     assert prints[3] == prints[4] == "ffff" * 64 != prints[5]
     near = spark.createDataFrame([(prints[3], prints[4], prints[1])], "a string, b string, c string")
     assert near.select(likeness("a", "b"), likeness("a", "c"), likeness("c", "c")).first() == (1.0, 0.0, 1.0)
+    assert near.select(likeness("a", "cast(NULL AS string)")).first() == (None,)
