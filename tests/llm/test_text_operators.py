@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_known_languages
 from stridelake.llm import jobs, web_archive
 from stridelake.llm.decontamination import benchmark_matches, drop_contaminated
-from stridelake.llm.language_id import identify, train
+from stridelake.llm.language_id import FEW, RIDGE, SLACK, identify, kernel, magnitude, presences, score_limits, train
 from stridelake.llm.license_scan import FULL_TEXTS, NOTICES, scan_licences
 from stridelake.llm.perplexity import NgramModel, quality, smooth, text_rules
 from stridelake.llm.personal_data import find_personal_data
@@ -91,6 +91,38 @@ def test_copies_do_not_fill_the_language_sample(spark):
     assert np.unique(model.landmarks, axis=1).shape[1] == 20
 
 
+def test_ngrams_do_not_depend_on_the_next_text():
+    texts = ["lor ipsa", "", "krat", "x"]
+    assert (presences(texts)[0] == np.concatenate([presences([text])[0] for text in texts])).all()
+
+
+def test_language_model_learns_from_every_text(spark):
+    rng = random.Random(9)
+    words = {"xa": ["lor", "ipsa", "dolem", "sit"], "yb": ["krat", "wisz", "czo", "nie"]}
+    rows = [(" ".join(rng.choices(words[lang], k=rng.randrange(1, 9))), lang) for _ in range(300) for lang in words]
+    rows += [("12 !", "xa"), (None, "yb"), ("lor", None)]
+    model = train(spark.createDataFrame(rows, "text string, lang string").repartition(5), rows_per_language=10)
+    known = [(text, lang) for text, lang in rows if lang and text and text != "12 !"]
+    near = kernel(presences([text for text, _ in known])[0], model.landmarks, model.sizes).astype(float)
+    target = np.array([[lang == name for name in model.languages] for _, lang in known], float)
+    inner = kernel(model.landmarks.T, model.landmarks, model.sizes)
+    left = near.T @ near + RIDGE * len(known) * inner + 1e-8 * np.eye(len(inner))
+    assert model.landmarks.shape[1] == 20
+    assert np.allclose(near @ model.weights, near @ np.linalg.solve(left, near.T @ target), atol=0.01)
+
+
+def test_language_limits_come_from_every_held_out_text(spark):
+    rng = random.Random(10)
+    rows = [("".join(rng.choices("abcdefgh ", k=rng.randrange(3, 60))) + "a", lang) for _ in range(400) for lang in ("xa", "yb")]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    trial = train(frame.limit(100))
+    presence = presences([text for text, lang in rows if lang in trial.languages])[0]
+    best, size = trial.scores(presence).max(axis=1), magnitude(presence)
+    lowest = lambda chosen: np.quantile(best[chosen], FEW, method="lower") if chosen.any() else np.inf
+    expected = SLACK * np.maximum.accumulate([min(lowest(size >= k), lowest(size == k)) for k in range(size.max() + 1)])
+    assert np.allclose(score_limits(frame, trial), expected, atol=0.001)
+
+
 def test_only_known_languages_stay(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     others = [
