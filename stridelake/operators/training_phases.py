@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,19 +45,34 @@ def phase_cuts(hours: np.ndarray, min_months: int = MIN_MONTHS) -> list[int]:
     return cuts
 
 
-def _phases(months: pd.Series, hours: pd.Series) -> pd.Series:
-    """The phases of each series, given as the active months' numbers and hours."""
-    result = []
-    for numbers, active in zip(months, hours, strict=True):
-        series = np.zeros(numbers[-1] - numbers[0] + 1)
-        series[numbers - numbers[0]] = active
-        phases, previous = [], None
-        for begin, part in zip(cuts := phase_cuts(series), np.split(series, cuts[1:]), strict=True):
-            mean = float(part.mean())
-            phases.append({"first_month": int(numbers[0]) + begin, "months": len(part), "mean_hours": mean, "previous_mean_hours": previous})
-            previous = mean
-        result.append(phases)
-    return pd.Series(result)
+# The best cost of the rest of a series from month i on, its number of phases and
+# where its first phase ends. ``best`` has these for all later months, the last first.
+BEST = f"""
+    transform(array(transform(sequence(i + {MIN_MONTHS}, n), e -> struct(
+        squares[e] - squares[i] - pow(sums[e] - sums[i], 2) / (e - i) + squares[n] * ln(n) / n + best[n - e].cost AS cost,
+        best[n - e].phases + 1 AS phases, e AS following
+    ))), ends -> transform(array(array_min(ends.cost)), least -> struct(
+        least AS cost,
+        array_min(transform(filter(ends, x -> x.cost <= least + {SAME_COST}D * squares[n]), x -> struct(x.phases, x.following))) AS first
+    ))[0])[0]
+"""
+
+
+def _cuts(series: DataFrame) -> DataFrame:
+    """Add ``cuts``, as ``phase_cuts`` finds them, to rows with ``hours``, an array."""
+    running = "aggregate({}, array(0D), (a, x) -> concat(a, array(element_at(a, -1) + x)))"
+    level = series.selectExpr("*", "size(hours) AS n", "aggregate(hours, 0D, (a, x) -> a + x) / size(hours) AS mean")
+    level = level.selectExpr("*", "transform(hours, x -> x - mean) AS level")
+    level = level.selectExpr("*", f"{running.format('level')} AS sums", f"{running.format('transform(level, x -> x * x)')} AS squares")
+    none = "struct(double('infinity') AS cost, 0 AS phases, 0 AS following)"
+    step = f"transform(array({BEST}), x -> struct(x.cost AS cost, x.first.phases AS phases, x.first.following AS following))[0]"
+    best = level.selectExpr("*", f"""
+        if(n < {2 * MIN_MONTHS} OR array_max(hours) - array_min(hours) <= {SAME_COST}D * array_max(transform(hours, x -> abs(x))), NULL,
+        aggregate(sequence(n - 1, 0, -1), array(struct(0D AS cost, 0 AS phases, n AS following)),
+            (best, i) -> concat(best, array(if(i + {MIN_MONTHS} > n, {none}, {step}))))) AS best
+    """)
+    later = "aggregate(slice(sequence(1, best[n].phases), 2, n), array(0), (a, x) -> concat(a, array(best[n - element_at(a, -1)].following)))"
+    return best.selectExpr("*", f"if(best IS NULL, array(0), {later}) AS cuts").drop("mean", "level", "sums", "squares", "best")
 
 
 def training_phases(activities: DataFrame) -> DataFrame:
@@ -71,9 +85,12 @@ def training_phases(activities: DataFrame) -> DataFrame:
     """
     monthly = activities.where("date IS NOT NULL").groupBy("athlete_id", F.expr("year * 12 + month - 1").alias("month")).agg(hours_sum().alias("hours"))
     series = monthly.groupBy("athlete_id").agg(F.array_sort(F.collect_list(F.struct("month", "hours"))).alias("series"))
-    find = F.pandas_udf(_phases, "array<struct<first_month: int, months: int, mean_hours: double, previous_mean_hours: double>>")
-    found = series.select("athlete_id", F.explode(find("series.month", "series.hours")).alias("phase"))
+    series = series.selectExpr("athlete_id", "map_from_entries(series) AS active", "series[0].month AS first", "element_at(series, -1).month AS last")
+    cuts = _cuts(series.selectExpr("athlete_id", "first", "transform(sequence(first, last), m -> coalesce(active[m], 0D)) AS hours"))
+    parts = cuts.selectExpr("*", "transform(cuts, (c, k) -> slice(hours, c + 1, coalesce(get(cuts, k + 1), n) - c)) AS parts")
+    means = parts.selectExpr("*", "transform(parts, p -> aggregate(p, 0D, (a, x) -> a + x) / size(p)) AS means")
+    found = means.selectExpr("athlete_id", "first", "cuts", "parts", "means", "explode(sequence(0, size(cuts) - 1)) AS k")
     return found.selectExpr(
-        "athlete_id", "make_date(phase.first_month div 12, phase.first_month % 12 + 1, 1) AS phase_start",
-        "phase.months", "phase.mean_hours", "phase.previous_mean_hours",
+        "athlete_id", "make_date(cast((first + cuts[k]) div 12 AS int), cast((first + cuts[k]) % 12 + 1 AS int), 1) AS phase_start",
+        "size(parts[k]) AS months", "means[k] AS mean_hours", "if(k > 0, means[k - 1], NULL) AS previous_mean_hours",
     )
